@@ -1,0 +1,159 @@
+"""DuckDB SQL that states what the jobs return, used to check them.
+
+Each constant is one query over views named ``weather_records``,
+``snapshot_files`` and ``city_zones``.  Shared steps are written once as
+common table expressions and composed into the per-job constants.
+
+Rounded means use integer arithmetic so they equal the exact decimal means
+the jobs compute: with ``S`` the sum of values in millionths and ``n`` their
+count, the mean to two decimals is ``sign(S) * ((2|S| + n*10^4) // (2n*10^4)) / 100``.
+"""
+
+from __future__ import annotations
+
+
+def rounded_mean_sql(expr: str) -> str:
+    """Exact mean of ``expr`` (NaN and NULL skipped) rounded half away from zero."""
+    units = f"CASE WHEN isnan(({expr})::DOUBLE) THEN NULL ELSE CAST(round(({expr})::DOUBLE * 1000000) AS HUGEINT) END"
+    s = f"sum({units})"
+    n = f"count({units})"
+    return (f"(CASE WHEN {n} > 0 THEN (sign({s}) * ((2 * abs({s}) + {n} * 10000) // (2 * {n} * 10000)))::DOUBLE / 100 END)")
+
+
+def rounded_value_sql(expr: str) -> str:
+    """One value rounded half away from zero to two decimals, exactly."""
+    units = f"CAST(round(({expr})::DOUBLE * 1000000) AS HUGEINT)"
+    return f"((sign({units}) * ((2 * abs({units}) + 10000) // 20000))::DOUBLE / 100)"
+
+
+KEY_TEXT = "replace(strftime(timezone('UTC', \"timestamp\"), '%Y-%m-%d %H:%M:%S.%f'), '.000000', '')"
+READING_KEY = f"md5(city || '|' || {KEY_TEXT})"
+ZONE = ("CASE WHEN city IN ('Brisbane', 'Sydney', 'Melbourne', 'Perth', 'Adelaide') "
+        "THEN 'Australia/' || city ELSE 'Australia/Sydney' END")
+LOCAL_TIME = f"timezone({ZONE}, \"timestamp\")"
+REPORTING_DAY = f"CAST({LOCAL_TIME} - INTERVAL 6 HOUR AS DATE)"
+UTC_HOUR = "date_trunc('hour', timezone('UTC', \"timestamp\"))"
+
+FLAG = """CASE
+    WHEN temperature < -50 OR temperature > 60 THEN 'invalid'
+    WHEN humidity < 0 OR humidity > 100 THEN 'invalid'
+    WHEN wind_speed < 0 THEN 'invalid'
+    WHEN temperature < -20 OR temperature > 50 THEN 'suspect'
+    ELSE 'valid' END"""
+NOTE = """CASE
+    WHEN temperature < -50 OR temperature > 60 THEN 'Temperature out of physical range'
+    WHEN humidity < 0 OR humidity > 100 THEN 'Humidity out of range'
+    WHEN wind_speed < 0 THEN 'Negative wind speed'
+    WHEN temperature < -20 OR temperature > 50 THEN 'Temperature suspect for Australian conditions'
+    END"""
+
+RAW = "city, country, temperature, feels_like, humidity, description, wind_speed, wind_direction, pressure, visibility, weather_category, \"timestamp\""
+
+CURRENT_FILES_CTE = """current_files AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY snapshot_date ORDER BY landed_at DESC, file_id DESC) AS rn
+    FROM snapshot_files) WHERE rn = 1
+)"""
+
+CURRENT_ROWS_CTE = CURRENT_FILES_CTE + """,
+current_rows AS (
+  SELECT r.* FROM weather_records r WHERE r.file_id IN (SELECT file_id FROM current_files)
+)"""
+
+BRONZE_HISTORY_CTE = CURRENT_ROWS_CTE + f""",
+keyed AS (
+  SELECT {READING_KEY} AS surrogate_key, {RAW}, snapshot_date FROM current_rows
+),
+bronze AS (
+  SELECT * EXCLUDE (latest) FROM (
+    SELECT *, max(snapshot_date) OVER (PARTITION BY surrogate_key) AS latest FROM keyed)
+  WHERE surrogate_key IS NULL OR snapshot_date = latest
+)"""
+
+SILVER_CTE = BRONZE_HISTORY_CTE + f""",
+flagged AS (
+  SELECT *, {FLAG} AS data_quality_flag, {NOTE} AS data_quality_notes, {UTC_HOUR} AS hour_start FROM bronze
+),
+silver AS (
+  SELECT * EXCLUDE (rn, hour_start) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY city, hour_start
+      ORDER BY "timestamp", temperature NULLS LAST, feels_like NULLS LAST, humidity NULLS LAST,
+               wind_speed NULLS LAST, pressure NULLS LAST, surrogate_key NULLS FIRST, country NULLS FIRST,
+               description NULLS FIRST, wind_direction NULLS FIRST, visibility NULLS FIRST,
+               weather_category NULLS FIRST, snapshot_date) AS rn
+    FROM flagged)
+  WHERE rn = 1
+)"""
+
+GOLD_CTE = SILVER_CTE + f""",
+valid_days AS (
+  SELECT *, {REPORTING_DAY} AS reporting_day FROM silver WHERE data_quality_flag = 'valid'
+),
+gold AS (
+  SELECT md5(city || '|' || strftime(reporting_day, '%Y-%m-%d')) AS surrogate_key,
+         city, country, reporting_day,
+         {rounded_mean_sql('temperature')} AS avg_temperature,
+         max(temperature) AS max_temperature,
+         min(temperature) AS min_temperature,
+         {rounded_mean_sql('feels_like')} AS avg_feels_like,
+         {rounded_mean_sql('humidity')} AS avg_humidity,
+         {rounded_mean_sql('wind_speed')} AS avg_wind_speed,
+         {rounded_mean_sql('pressure')} AS avg_pressure,
+         CAST(count(*) AS BIGINT) AS total_readings,
+         CAST(count_if(data_quality_flag = 'valid') AS BIGINT) AS valid_readings
+  FROM valid_days GROUP BY city, country, reporting_day
+)"""
+
+BI_CTE = GOLD_CTE + f""",
+bi AS (
+  SELECT *,
+    {rounded_value_sql('max_temperature - min_temperature')} AS temperature_range,
+    CASE WHEN avg_temperature < 10 THEN 'cold' WHEN avg_temperature < 20 THEN 'mild'
+         WHEN avg_temperature < 28 THEN 'warm' ELSE 'hot' END AS temperature_band,
+    CASE WHEN avg_humidity < 30 THEN 'dry' WHEN avg_humidity < 60 THEN 'comfortable'
+         WHEN avg_humidity < 80 THEN 'humid' ELSE 'very_humid' END AS humidity_band,
+    CAST(date_diff('day', reporting_day, DATE '2025-02-15') AS INTEGER) AS data_freshness_days
+  FROM gold
+)"""
+
+BRONZE_HISTORY_SQL = "WITH " + BRONZE_HISTORY_CTE + "\nSELECT * EXCLUDE (snapshot_date) FROM bronze"
+
+SILVER_SQL = "WITH " + SILVER_CTE + "\nSELECT * EXCLUDE (snapshot_date) FROM silver"
+
+GOLD_DAILY_SQL = "WITH " + GOLD_CTE + "\nSELECT * FROM gold"
+
+BI_DAILY_SQL = "WITH " + BI_CTE + "\nSELECT * FROM bi"
+
+CITY_SUMMARY_SQL = "WITH " + GOLD_CTE + f"""
+SELECT city, country,
+       {rounded_mean_sql('avg_temperature')} AS overall_avg_temp,
+       max(max_temperature) AS period_max_temp,
+       min(min_temperature) AS period_min_temp,
+       {rounded_mean_sql('avg_humidity')} AS overall_avg_humidity,
+       {rounded_mean_sql('avg_wind_speed')} AS overall_avg_wind,
+       CAST(sum(total_readings) AS BIGINT) AS total_readings,
+       min(reporting_day) AS period_start,
+       max(reporting_day) AS period_end,
+       CAST(count(*) AS BIGINT) AS days_of_data,
+       'city_summary' AS report_type
+FROM gold GROUP BY city, country"""
+
+
+def _weekly_sql(year_expr: str) -> str:
+    return "WITH " + GOLD_CTE + f"""
+SELECT city, country,
+       {year_expr} || '-W' || lpad(CAST(weekofyear(reporting_day) AS VARCHAR), 2, '0') AS year_week,
+       {rounded_mean_sql('avg_temperature')} AS weekly_avg_temp,
+       max(max_temperature) AS weekly_max_temp,
+       min(min_temperature) AS weekly_min_temp,
+       {rounded_mean_sql('avg_humidity')} AS weekly_avg_humidity,
+       CAST(sum(total_readings) AS BIGINT) AS weekly_readings,
+       CAST(count(*) AS BIGINT) AS days_in_week,
+       'weekly_rollup' AS report_type
+FROM gold GROUP BY ALL"""
+
+
+WEEKLY_ROLLUP_SQL = _weekly_sql("CAST(year(reporting_day) AS VARCHAR)")
+
+WEEKLY_ROLLUP_ISO_SQL = _weekly_sql("CAST(isoyear(reporting_day) AS VARCHAR)")
