@@ -56,3 +56,8 @@ def rounded_difference(a: Column, b: Column, digits: int = 2) -> Column:
     """``a - b`` computed on exact decimals and rounded half away from zero."""
     diff = finite(a).cast("decimal(20,6)") - finite(b).cast("decimal(20,6)")
     return F.round(diff, digits).cast("double")
+
+
+def rounded_mean_over(col: Column, window, digits: int = 2) -> Column:
+    """Window version of :func:`rounded_mean` over ``window``."""
+    return rounded_ratio(F.sum(decimal_units(col)).over(window), F.count(finite(col)).over(window), digits)
