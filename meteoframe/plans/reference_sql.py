@@ -62,7 +62,8 @@ current_rows AS (
 
 BRONZE_HISTORY_CTE = CURRENT_ROWS_CTE + f""",
 keyed AS (
-  SELECT {READING_KEY} AS surrogate_key, {RAW}, snapshot_date FROM current_rows
+  SELECT {READING_KEY} AS surrogate_key, {RAW}, 'weather_api_sql' AS source_system, snapshot_date
+  FROM current_rows
 ),
 bronze AS (
   SELECT * EXCLUDE (latest) FROM (
@@ -157,3 +158,197 @@ FROM gold GROUP BY ALL"""
 WEEKLY_ROLLUP_SQL = _weekly_sql("CAST(year(reporting_day) AS VARCHAR)")
 
 WEEKLY_ROLLUP_ISO_SQL = _weekly_sql("CAST(isoyear(reporting_day) AS VARCHAR)")
+
+
+# Jobs over every delivered reading row.
+
+READING_KEYS_SQL = f"""SELECT id, city, "timestamp", {READING_KEY} AS surrogate_key FROM weather_records"""
+
+DAY_KEYS_SQL = f"""
+SELECT city, reporting_day, md5(city || '|' || strftime(reporting_day, '%Y-%m-%d')) AS day_key,
+       CAST(count(*) AS BIGINT) AS readings
+FROM (SELECT city, {REPORTING_DAY} AS reporting_day FROM weather_records
+      WHERE city IS NOT NULL AND "timestamp" IS NOT NULL)
+GROUP BY city, reporting_day"""
+
+READING_FLAGS_SQL = f"""
+SELECT id, city, "timestamp", temperature, humidity, wind_speed,
+       {FLAG} AS data_quality_flag, {NOTE} AS data_quality_notes
+FROM weather_records"""
+
+FIRST_READING_PER_HOUR_SQL = f"""
+SELECT city, hour_start, "timestamp", id, temperature, humidity, wind_speed, readings_in_hour FROM (
+  SELECT *, row_number() OVER (PARTITION BY city, hour_start ORDER BY "timestamp", temperature NULLS LAST,
+           feels_like NULLS LAST, humidity NULLS LAST, wind_speed NULLS LAST, pressure NULLS LAST,
+           id NULLS LAST) AS rn,
+         CAST(count(*) OVER (PARTITION BY city, hour_start) AS BIGINT) AS readings_in_hour
+  FROM (SELECT *, {UTC_HOUR} AS hour_start FROM weather_records))
+WHERE rn = 1"""
+
+LOCAL_REPORTING_DAY_SQL = f"""
+SELECT id, city, "timestamp", {ZONE} AS time_zone, {LOCAL_TIME} AS local_time, {REPORTING_DAY} AS reporting_day
+FROM weather_records WHERE "timestamp" IS NOT NULL"""
+
+REPORTING_DAY_BY_ZONE_TABLE_SQL = """
+SELECT city, time_zone, CAST(timezone(time_zone, "timestamp") - INTERVAL 6 HOUR AS DATE) AS reporting_day,
+       CAST(count(*) AS BIGINT) AS readings
+FROM (SELECT r.city, r."timestamp", coalesce(z.time_zone, 'Australia/Sydney') AS time_zone
+      FROM weather_records r LEFT JOIN city_zones z ON r.city = z.city
+      WHERE r.city IS NOT NULL AND r."timestamp" IS NOT NULL)
+GROUP BY ALL"""
+
+HOURLY_COVERAGE_GAPS_SQL = f"""
+WITH hours AS (
+  SELECT DISTINCT city, {UTC_HOUR} AS h FROM weather_records WHERE city IS NOT NULL AND "timestamp" IS NOT NULL
+), steps AS (
+  SELECT city, h, date_diff('hour', lag(h) OVER (PARTITION BY city ORDER BY h), h) - 1 AS missing FROM hours
+)
+SELECT city, min(h) AS first_hour, max(h) AS last_hour, CAST(count(*) AS BIGINT) AS hours_with_data,
+       CAST(date_diff('hour', min(h), max(h)) + 1 - count(*) AS BIGINT) AS missing_hours,
+       CAST(coalesce(max(missing), 0) AS BIGINT) AS longest_gap_hours
+FROM steps GROUP BY city"""
+
+READING_CADENCE_SQL = """
+WITH inst AS (
+  SELECT city, "timestamp" AS ts, count(*) AS n FROM weather_records
+  WHERE city IS NOT NULL AND "timestamp" IS NOT NULL GROUP BY city, "timestamp"
+), gaps AS (
+  SELECT city, n, (epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY city ORDER BY ts))) / 1e6 AS gap FROM inst
+)
+SELECT city, CAST(sum(n) AS BIGINT) AS readings, CAST(count(*) AS BIGINT) AS distinct_instants,
+       min(gap) AS min_gap_seconds, max(gap) AS max_gap_seconds, avg(gap) AS mean_gap_seconds
+FROM gaps GROUP BY city"""
+
+UNMAPPED_CITY_SQL = """
+WITH cities AS (
+  SELECT city, CAST(count(*) AS BIGINT) AS readings, min("timestamp") AS first_seen, max("timestamp") AS last_seen
+  FROM weather_records WHERE city IS NOT NULL GROUP BY city
+), suggestions AS (
+  SELECT lower(regexp_replace(city, '^\\s+|\\s+$', '', 'g')) AS norm, min(city) AS suggested_city
+  FROM city_zones GROUP BY norm
+)
+SELECT c.city, c.readings, c.first_seen, c.last_seen, s.suggested_city
+FROM cities c LEFT JOIN suggestions s ON lower(regexp_replace(c.city, '^\\s+|\\s+$', '', 'g')) = s.norm
+WHERE c.city NOT IN (SELECT city FROM city_zones)"""
+
+# Audits of the delivered files.
+
+RECONCILE_FILE_ROW_COUNTS_SQL = """
+SELECT f.file_id, f.snapshot_date, f.file_path, f.row_count AS claimed_rows,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS actual_rows,
+       CASE WHEN f.row_count IS NULL THEN 'unknown' WHEN f.row_count = coalesce(c.n, 0) THEN 'match'
+            ELSE 'mismatch' END AS status
+FROM snapshot_files f LEFT JOIN (SELECT file_id, count(*) AS n FROM weather_records GROUP BY file_id) c
+  ON f.file_id = c.file_id"""
+
+DETECT_MISSING_SNAPSHOTS_SQL = """
+WITH delivered AS (SELECT DISTINCT CAST(snapshot_date AS DATE) AS d FROM snapshot_files),
+cal AS (SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS d FROM delivered),
+missing AS (
+  SELECT c.d, (SELECT min(x.d) FROM delivered x WHERE x.d > c.d) AS nxt FROM cal c
+  WHERE c.d NOT IN (SELECT d FROM delivered)
+)
+SELECT strftime(d, '%Y-%m-%d') AS snapshot_date, strftime(nxt, '%Y-%m-%d') AS next_delivered_date,
+       CAST(count(*) OVER (PARTITION BY nxt) AS INTEGER) AS days_missing_in_run
+FROM missing"""
+
+ROWS_PER_SOURCE_FILE_SQL = "WITH " + CURRENT_FILES_CTE + """
+SELECT c.file_id, f.file_path, f.snapshot_date, CAST(c.n AS BIGINT) AS "rows",
+       CASE WHEN f.file_id IS NULL THEN NULL ELSE f.file_id IN (SELECT file_id FROM current_files) END AS is_current
+FROM (SELECT file_id, count(*) AS n FROM weather_records GROUP BY file_id) c
+LEFT JOIN snapshot_files f ON c.file_id = f.file_id"""
+
+RESOLVE_REDELIVERED_SNAPSHOTS_SQL = "WITH " + CURRENT_FILES_CTE + """,
+sized AS (
+  SELECT f.file_id, f.snapshot_date, f.file_id IN (SELECT file_id FROM current_files) AS cur,
+         coalesce((SELECT count(*) FROM weather_records r WHERE r.file_id = f.file_id), 0) AS n
+  FROM snapshot_files f
+),
+verdict AS (
+  SELECT s.snapshot_date, bool_and(
+    (SELECT count(*) FROM (
+      (SELECT id, city, country, temperature, feels_like, humidity, description, wind_speed, wind_direction,
+              pressure, visibility, weather_category, "timestamp" FROM weather_records WHERE file_id = s.file_id
+       EXCEPT ALL
+       SELECT id, city, country, temperature, feels_like, humidity, description, wind_speed, wind_direction,
+              pressure, visibility, weather_category, "timestamp" FROM weather_records WHERE file_id = c.file_id)
+      UNION ALL
+      (SELECT id, city, country, temperature, feels_like, humidity, description, wind_speed, wind_direction,
+              pressure, visibility, weather_category, "timestamp" FROM weather_records WHERE file_id = c.file_id
+       EXCEPT ALL
+       SELECT id, city, country, temperature, feels_like, humidity, description, wind_speed, wind_direction,
+              pressure, visibility, weather_category, "timestamp" FROM weather_records WHERE file_id = s.file_id))) = 0
+  ) AS identical
+  FROM sized s JOIN current_files c ON s.snapshot_date = c.snapshot_date
+  WHERE NOT s.cur GROUP BY s.snapshot_date
+)
+SELECT s.snapshot_date, max(CASE WHEN cur THEN file_id END) AS current_file_id,
+       CAST(count(*) AS BIGINT) AS deliveries,
+       CAST(sum(CASE WHEN cur THEN n ELSE 0 END) AS BIGINT) AS current_rows,
+       CAST(sum(CASE WHEN cur THEN 0 ELSE n END) AS BIGINT) AS superseded_rows,
+       coalesce(any_value(v.identical), true) AS identical
+FROM sized s LEFT JOIN verdict v ON s.snapshot_date = v.snapshot_date
+GROUP BY s.snapshot_date"""
+
+LATE_ARRIVAL_REPORT_SQL = "WITH " + CURRENT_ROWS_CTE + """
+SELECT snapshot_date, CAST(count(*) AS BIGINT) AS "rows",
+       CAST(count_if(lateness > 0) AS BIGINT) AS late_rows,
+       CAST(max(lateness) AS INTEGER) AS max_lateness_days,
+       CAST(count_if("timestamp" IS NULL) AS BIGINT) AS null_timestamp_rows
+FROM (SELECT *, date_diff('day', CAST(timezone('UTC', "timestamp") AS DATE), CAST(snapshot_date AS DATE)) - 1
+             AS lateness FROM current_rows)
+GROUP BY snapshot_date"""
+
+AMBIGUOUS_KEY_CHECK_SQL = "WITH " + CURRENT_ROWS_CTE + f"""
+SELECT snapshot_date, surrogate_key, min(city) AS city, min("timestamp") AS "timestamp",
+       CAST(count(*) AS BIGINT) AS occurrences,
+       CAST(count(DISTINCT {{'c': country, 't': temperature, 'f': feels_like, 'h': humidity, 'd': description,
+             'w': wind_speed, 'wd': wind_direction, 'p': pressure, 'v': visibility, 'wc': weather_category}})
+            AS BIGINT) AS versions,
+       count(DISTINCT {{'c': country, 't': temperature, 'f': feels_like, 'h': humidity, 'd': description,
+             'w': wind_speed, 'wd': wind_direction, 'p': pressure, 'v': visibility, 'wc': weather_category}}) = 1
+            AS identical
+FROM (SELECT *, {READING_KEY} AS surrogate_key FROM current_rows)
+WHERE surrogate_key IS NOT NULL
+GROUP BY snapshot_date, surrogate_key HAVING count(*) > 1"""
+
+_VALUE_COLUMNS = ["country", "temperature", "feels_like", "humidity", "description", "wind_speed",
+                  "wind_direction", "pressure", "visibility", "weather_category"]
+
+READING_CHANGE_LOG_SQL = "WITH " + CURRENT_ROWS_CTE + f""",
+keyed AS (SELECT *, {READING_KEY} AS surrogate_key FROM current_rows),
+dup AS (SELECT DISTINCT surrogate_key FROM keyed WHERE surrogate_key IS NOT NULL
+         GROUP BY surrogate_key, snapshot_date HAVING count(*) > 1),
+versions AS (
+  SELECT * FROM keyed WHERE surrogate_key IS NOT NULL AND surrogate_key NOT IN (SELECT surrogate_key FROM dup)
+),
+chained AS (
+  SELECT *, lag(snapshot_date) OVER w AS from_snapshot,
+""" + ",\n".join(f"         lag({c}) OVER w AS prev_{c}" for c in _VALUE_COLUMNS) + """
+  FROM versions WINDOW w AS (PARTITION BY surrogate_key ORDER BY snapshot_date)
+),
+diffed AS (
+  SELECT *, list_sort(list_filter([""" + ", ".join(
+    f"CASE WHEN {c} IS NOT DISTINCT FROM prev_{c} THEN NULL ELSE '{c}' END" for c in _VALUE_COLUMNS) + """],
+    lambda x: x IS NOT NULL)) AS changed_columns
+  FROM chained WHERE from_snapshot IS NOT NULL
+)
+SELECT surrogate_key, city, "timestamp", from_snapshot, snapshot_date AS to_snapshot, changed_columns,
+       prev_temperature AS old_temperature, temperature AS new_temperature
+FROM diffed WHERE len(changed_columns) > 0"""
+
+UPSERT_CHANGE_SUMMARY_SQL = "WITH " + CURRENT_FILES_CTE + f""",
+t AS (SELECT {READING_KEY} AS k, {RAW} FROM weather_records
+      WHERE file_id = (SELECT file_id FROM current_files WHERE snapshot_date = '2024-04-07')),
+s AS (SELECT {READING_KEY} AS k, {RAW} FROM weather_records
+      WHERE file_id = (SELECT file_id FROM current_files WHERE snapshot_date = '2024-04-12')),
+outcomes AS (
+  SELECT CASE
+    WHEN s.k IS NULL OR NOT EXISTS (SELECT 1 FROM t WHERE t.k = s.k) THEN 'inserted'
+    WHEN EXISTS (SELECT 1 FROM t WHERE t.k = s.k AND NOT (""" + " AND ".join(
+    f"t.{c} IS NOT DISTINCT FROM s.{c}" for c in ["city"] + _VALUE_COLUMNS + ['"timestamp"']) + """)) THEN 'updated'
+    ELSE 'unchanged' END AS outcome FROM s
+  UNION ALL
+  SELECT 'untouched' FROM t WHERE t.k IS NULL OR t.k NOT IN (SELECT k FROM s WHERE k IS NOT NULL)
+)
+SELECT outcome, CAST(count(*) AS BIGINT) AS "rows" FROM outcomes GROUP BY outcome"""

@@ -25,7 +25,7 @@ def _cell(value):
     if isinstance(value, float):
         if math.isnan(value):
             return ("nan",)
-        return ("num", round(value, 6) + 0.0)
+        return ("num", float(f"{value:.9g}") + 0.0)
     if isinstance(value, bool):
         return ("bool", value)
     if isinstance(value, int):
