@@ -352,3 +352,172 @@ outcomes AS (
   SELECT 'untouched' FROM t WHERE t.k IS NULL OR t.k NOT IN (SELECT k FROM s WHERE k IS NOT NULL)
 )
 SELECT outcome, CAST(count(*) AS BIGINT) AS "rows" FROM outcomes GROUP BY outcome"""
+
+# Jobs over silver readings.
+
+_SILVER_PLACED = "SELECT * FROM silver WHERE data_quality_flag = 'valid' AND city IS NOT NULL AND \"timestamp\" IS NOT NULL"
+
+DAILY_VALID_SHARE_SQL = "WITH " + SILVER_CTE + f"""
+SELECT city, country, {REPORTING_DAY} AS reporting_day, CAST(count(*) AS BIGINT) AS total_readings,
+       CAST(count_if(data_quality_flag = 'valid') AS BIGINT) AS valid_readings,
+       CAST(count_if(data_quality_flag = 'suspect') AS BIGINT) AS suspect_readings,
+       CAST(count_if(data_quality_flag = 'invalid') AS BIGINT) AS invalid_readings,
+       count_if(data_quality_flag = 'valid') / count(*) AS valid_share
+FROM silver GROUP BY ALL"""
+
+DIURNAL_PROFILE_SQL = "WITH " + SILVER_CTE + f"""
+SELECT city, CAST(hour({LOCAL_TIME}) AS INTEGER) AS local_hour, CAST(count(*) AS BIGINT) AS readings,
+       {rounded_mean_sql('temperature')} AS avg_temperature
+FROM ({_SILVER_PLACED}) GROUP BY ALL"""
+
+WIND_ROSE_SQL = "WITH " + SILVER_CTE + """,
+winds AS (
+  SELECT city,
+         ['N', 'NE', 'E', 'SE', 'S', 'SW', 'W', 'NW'][CAST(floor((((wind_direction + 22.5) % 360) + 360) % 360 / 45) AS INTEGER) + 1] AS sector,
+         CASE WHEN wind_speed < 0.5 THEN 'calm' WHEN wind_speed < 5 THEN 'light'
+              WHEN wind_speed < 10 THEN 'moderate' ELSE 'strong' END AS speed_class
+  FROM silver
+  WHERE data_quality_flag = 'valid' AND city IS NOT NULL AND wind_direction IS NOT NULL
+    AND wind_speed IS NOT NULL AND NOT isnan(wind_speed)
+)
+SELECT city, sector, speed_class, CAST(count(*) AS BIGINT) AS readings,
+       count(*) / sum(count(*)) OVER (PARTITION BY city) AS share
+FROM winds GROUP BY city, sector, speed_class"""
+
+CONDITION_FREQUENCY_SQL = "WITH " + BRONZE_HISTORY_CTE + """
+SELECT weather_category,
+       lower(regexp_replace(regexp_replace(description, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')) AS description_norm,
+       CAST(count(*) AS BIGINT) AS readings, CAST(count(DISTINCT city) AS BIGINT) AS cities
+FROM bronze GROUP BY ALL"""
+
+EXTREME_READING_RECORDS_SQL = "WITH " + SILVER_CTE + f""",
+temps AS ({_SILVER_PLACED} AND temperature IS NOT NULL AND NOT isnan(temperature)),
+ranked AS (
+  SELECT city, 'max' AS kind, temperature, "timestamp", surrogate_key,
+         row_number() OVER (PARTITION BY city ORDER BY temperature DESC, "timestamp", surrogate_key) AS rn
+  FROM temps
+  UNION ALL
+  SELECT city, 'min' AS kind, temperature, "timestamp", surrogate_key,
+         row_number() OVER (PARTITION BY city ORDER BY temperature, "timestamp", surrogate_key) AS rn
+  FROM temps
+)
+SELECT city, kind, temperature, "timestamp", surrogate_key FROM ranked WHERE rn = 1"""
+
+QUALITY_TREND_MONTHLY_SQL = "WITH " + SILVER_CTE + """
+SELECT city, strftime(timezone('UTC', "timestamp"), '%Y-%m') AS month, CAST(count(*) AS BIGINT) AS readings,
+       CAST(count_if(data_quality_flag = 'valid') AS BIGINT) AS valid,
+       CAST(count_if(data_quality_flag = 'suspect') AS BIGINT) AS suspect,
+       CAST(count_if(data_quality_flag = 'invalid') AS BIGINT) AS invalid,
+       count_if(data_quality_flag = 'invalid') / count(*) AS invalid_share
+FROM silver WHERE "timestamp" IS NOT NULL GROUP BY ALL"""
+
+
+def day_hours_sql(day: str, zone: str) -> str:
+    """Elapsed hours from 06:00 local on ``day`` to 06:00 local the next day."""
+    start = f"timezone({zone}, CAST({day} AS TIMESTAMP) + INTERVAL 6 HOUR)"
+    end = f"timezone({zone}, CAST({day} AS TIMESTAMP) + INTERVAL 30 HOUR)"
+    return f"CAST(date_diff('hour', {start}, {end}) AS INTEGER)"
+
+
+REPORTING_DAY_COMPLETENESS_SQL = "WITH " + SILVER_CTE + f""",
+days AS (
+  SELECT city, {ZONE} AS zone, {REPORTING_DAY} AS reporting_day,
+         CAST(count(DISTINCT {UTC_HOUR}) AS BIGINT) AS hours_with_valid
+  FROM ({_SILVER_PLACED}) GROUP BY ALL
+)
+SELECT city, reporting_day, {day_hours_sql('reporting_day', 'zone')} AS day_hours, hours_with_valid,
+       hours_with_valid / {day_hours_sql('reporting_day', 'zone')} AS completeness
+FROM days"""
+
+# Jobs over gold rows.
+
+_DATED_GOLD = "(SELECT * FROM gold WHERE reporting_day IS NOT NULL)"
+_HOT_DAYS = "(SELECT * FROM gold WHERE city IS NOT NULL AND reporting_day IS NOT NULL AND max_temperature IS NOT NULL)"
+
+MONTHLY_CITY_CLIMATE_SQL = "WITH " + GOLD_CTE + f"""
+SELECT city, country, strftime(reporting_day, '%Y-%m') AS month,
+       {rounded_mean_sql('avg_temperature')} AS monthly_avg_temp,
+       max(max_temperature) AS monthly_max_temp, min(min_temperature) AS monthly_min_temp,
+       {rounded_mean_sql('avg_humidity')} AS monthly_avg_humidity,
+       CAST(count(*) AS BIGINT) AS days_of_data, CAST(sum(total_readings) AS BIGINT) AS readings
+FROM {_DATED_GOLD} GROUP BY ALL"""
+
+HOTTEST_DAYS_PER_CITY_SQL = "WITH " + GOLD_CTE + f"""
+SELECT city, CAST(rnk AS INTEGER) AS rank, country, reporting_day, max_temperature, avg_temperature FROM (
+  SELECT *, row_number() OVER (PARTITION BY city ORDER BY max_temperature DESC, reporting_day,
+                                country NULLS LAST) AS rnk
+  FROM {_HOT_DAYS}) WHERE rnk <= 5"""
+
+HOTTEST_DAYS_NATIONWIDE_SQL = "WITH " + GOLD_CTE + f"""
+SELECT CAST(rnk AS INTEGER) AS rank, city, country, reporting_day, max_temperature FROM (
+  SELECT *, row_number() OVER (ORDER BY max_temperature DESC, city COLLATE C, reporting_day,
+                                country NULLS LAST) AS rnk
+  FROM {_HOT_DAYS}) WHERE rnk <= 20"""
+
+HEATWAVE_STREAKS_SQL = "WITH " + GOLD_CTE + f""",
+hot AS (
+  SELECT *, reporting_day - CAST(row_number() OVER (PARTITION BY city, country ORDER BY reporting_day) AS INTEGER)
+         AS island
+  FROM {_DATED_GOLD} WHERE max_temperature >= 35
+)
+SELECT city, country, min(reporting_day) AS streak_start, max(reporting_day) AS streak_end,
+       CAST(count(*) AS INTEGER) AS days, max(max_temperature) AS peak_temperature
+FROM hot GROUP BY city, country, island HAVING count(*) >= 3"""
+
+DAY_OVER_DAY_CHANGE_SQL = "WITH " + GOLD_CTE + f"""
+SELECT city, country, reporting_day, avg_temperature, prev_day AS previous_day,
+       CAST(date_diff('day', prev_day, reporting_day) AS INTEGER) AS gap_days,
+       {rounded_value_sql('avg_temperature - prev_temp')} AS delta_avg_temperature
+FROM (SELECT *, lag(reporting_day) OVER w AS prev_day, lag(avg_temperature) OVER w AS prev_temp
+      FROM {_DATED_GOLD} WINDOW w AS (PARTITION BY city, country ORDER BY reporting_day))"""
+
+ROLLING_7DAY_MEAN_SQL = "WITH " + GOLD_CTE + f""",
+pairs AS (
+  SELECT a.city, a.country, a.reporting_day, b.avg_temperature
+  FROM {_DATED_GOLD} a JOIN {_DATED_GOLD} b
+    ON a.city IS NOT DISTINCT FROM b.city AND a.country IS NOT DISTINCT FROM b.country
+   AND b.reporting_day BETWEEN a.reporting_day - 6 AND a.reporting_day
+)
+SELECT city, country, reporting_day, CAST(count(*) AS BIGINT) AS days_in_window,
+       {rounded_mean_sql('avg_temperature')} AS rolling_avg_temp
+FROM pairs GROUP BY ALL"""
+
+_BAND_PAIRS = [f"{t}_{h}" for t in ("cold", "mild", "warm", "hot")
+               for h in ("dry", "comfortable", "humid", "very_humid")]
+
+BAND_MATRIX_PIVOT_SQL = "WITH " + BI_CTE + """
+SELECT city, """ + ", ".join(
+    f"CAST(count_if(temperature_band || '_' || humidity_band = '{p}') AS BIGINT) AS {p}" for p in _BAND_PAIRS) + """,
+       CAST(count(*) AS BIGINT) AS total_days
+FROM bi GROUP BY city"""
+
+BAND_COUNTS_ROLLUP_SQL = "WITH " + BI_CTE + """
+SELECT CASE grouping(month, temperature_band) WHEN 0 THEN 'band' WHEN 1 THEN 'month' ELSE 'all' END AS level,
+       month, temperature_band, CAST(count(*) AS BIGINT) AS days
+FROM (SELECT strftime(reporting_day, '%Y-%m') AS month, temperature_band FROM bi)
+GROUP BY ROLLUP (month, temperature_band)"""
+
+STATE_DAILY_STATS_SQL = "WITH " + GOLD_CTE + f"""
+SELECT coalesce(z.state, 'unknown') AS state, g.reporting_day, CAST(count(DISTINCT g.city) AS BIGINT) AS cities,
+       {rounded_mean_sql('g.avg_temperature')} AS state_avg_temp, max(g.max_temperature) AS state_max_temp,
+       CAST(sum(g.total_readings) AS BIGINT) AS readings
+FROM {_DATED_GOLD} g LEFT JOIN city_zones z ON g.city = z.city GROUP BY ALL"""
+
+GOLD_KEY_COLLISIONS_SQL = "WITH " + GOLD_CTE + """
+SELECT surrogate_key, min(city) AS city, min(reporting_day) AS reporting_day,
+       list_sort(list_distinct(list(country) FILTER (WHERE country IS NOT NULL))) AS countries,
+       bool_or(country IS NULL) AS has_null_country, CAST(count(*) AS BIGINT) AS "rows",
+       CAST(sum(total_readings) AS BIGINT) AS readings
+FROM gold WHERE surrogate_key IS NOT NULL GROUP BY surrogate_key HAVING count(*) > 1"""
+
+CITY_FRESHNESS_SQL = "WITH " + GOLD_CTE + f"""
+SELECT city, country, max(reporting_day) AS last_reporting_day,
+       CAST(date_diff('day', max(reporting_day), DATE '2025-02-15') AS INTEGER) AS data_freshness_days,
+       date_diff('day', max(reporting_day), DATE '2025-02-15') > 2 AS stale
+FROM {_DATED_GOLD} GROUP BY city, country"""
+
+DST_TRANSITION_DAYS_SQL = "WITH " + GOLD_CTE + f"""
+SELECT city, country, reporting_day, day_hours, total_readings, total_readings / day_hours AS readings_per_hour
+FROM (SELECT *, {day_hours_sql('reporting_day', ZONE)} AS day_hours
+      FROM gold WHERE city IS NOT NULL AND reporting_day IS NOT NULL)
+WHERE day_hours <> 24"""
