@@ -521,3 +521,52 @@ SELECT city, country, reporting_day, day_hours, total_readings, total_readings /
 FROM (SELECT *, {day_hours_sql('reporting_day', ZONE)} AS day_hours
       FROM gold WHERE city IS NOT NULL AND reporting_day IS NOT NULL)
 WHERE day_hours <> 24"""
+
+# Jobs that publish tables.
+
+LAND_SNAPSHOT_SQL = "WITH " + CURRENT_FILES_CTE + """
+SELECT r.id, r.city, r.country, r.temperature, r.feels_like, r.humidity, r.description, r.wind_speed,
+       r.wind_direction, r.pressure, r.visibility, r.weather_category, r."timestamp",
+       f.file_path AS source_file, '2024-07-15' AS run_date, 'loaded' AS load_status
+FROM weather_records r JOIN current_files f ON r.file_id = f.file_id
+WHERE f.snapshot_date = '2024-07-15'"""
+
+LOAD_BRONZE_UPSERT_SQL = "WITH " + CURRENT_FILES_CTE + f""",
+t AS (SELECT {READING_KEY} AS surrogate_key, {RAW}, 'weather_api_sql' AS source_system FROM weather_records
+      WHERE file_id = (SELECT file_id FROM current_files WHERE snapshot_date = '2024-04-07')),
+s AS (SELECT {READING_KEY} AS surrogate_key, {RAW}, 'weather_api_sql' AS source_system FROM weather_records
+      WHERE file_id = (SELECT file_id FROM current_files WHERE snapshot_date = '2024-04-12'))
+SELECT * FROM s
+UNION ALL
+SELECT * FROM t WHERE surrogate_key IS NULL
+   OR surrogate_key NOT IN (SELECT surrogate_key FROM s WHERE surrogate_key IS NOT NULL)"""
+
+FLAGGED_READINGS_SQL = "WITH " + BRONZE_HISTORY_CTE + f"""
+SELECT surrogate_key, city, "timestamp", temperature, humidity, wind_speed, flag AS data_quality_flag,
+       note AS data_quality_notes
+FROM (SELECT *, {FLAG} AS flag, {NOTE} AS note FROM bronze) WHERE flag <> 'valid'"""
+
+NULL_KEY_READINGS_SQL = "WITH " + CURRENT_ROWS_CTE + """
+SELECT id, city, "timestamp", snapshot_date, file_id,
+       CASE WHEN city IS NULL AND "timestamp" IS NULL THEN 'null_city_and_timestamp'
+            WHEN city IS NULL THEN 'null_city' ELSE 'null_timestamp' END AS reason
+FROM current_rows WHERE city IS NULL OR "timestamp" IS NULL"""
+
+EXPORT_GOLD_PARTITIONED_SQL = "WITH " + GOLD_CTE + """
+SELECT CAST(year(reporting_day) AS INTEGER) AS year, CAST(month(reporting_day) AS INTEGER) AS month,
+       CAST(count(*) AS BIGINT) AS "rows", CAST(count(DISTINCT city) AS BIGINT) AS cities
+FROM gold GROUP BY ALL"""
+
+LAYER_ROW_AUDIT_SQL = "WITH " + GOLD_CTE + """,
+summary AS (SELECT city, country, sum(total_readings) AS readings FROM gold GROUP BY city, country),
+weekly AS (
+  SELECT city, country, CAST(year(reporting_day) AS VARCHAR) || '-W' || lpad(CAST(weekofyear(reporting_day) AS VARCHAR), 2, '0') AS wk,
+         sum(total_readings) AS readings
+  FROM gold GROUP BY ALL
+)
+SELECT 'bronze' AS layer, CAST(count(*) AS BIGINT) AS "rows", CAST(NULL AS BIGINT) AS readings FROM bronze
+UNION ALL SELECT 'silver', count(*), NULL FROM silver
+UNION ALL SELECT 'gold', count(*), sum(total_readings) FROM gold
+UNION ALL SELECT 'bi', count(*), sum(total_readings) FROM gold
+UNION ALL SELECT 'city_summary', count(*), sum(readings) FROM summary
+UNION ALL SELECT 'weekly_rollup', count(*), sum(readings) FROM weekly"""
