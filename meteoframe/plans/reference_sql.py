@@ -570,3 +570,24 @@ UNION ALL SELECT 'gold', count(*), sum(total_readings) FROM gold
 UNION ALL SELECT 'bi', count(*), sum(total_readings) FROM gold
 UNION ALL SELECT 'city_summary', count(*), sum(readings) FROM summary
 UNION ALL SELECT 'weekly_rollup', count(*), sum(readings) FROM weekly"""
+
+# Streaming jobs, stated over the whole delivered table.
+
+STREAM_LAND_FILES_SQL = """
+SELECT r.id, r.city, r.country, r.temperature, r.feels_like, r.humidity, r.description, r.wind_speed,
+       r.wind_direction, r.pressure, r.visibility, r.weather_category, r."timestamp",
+       f.file_path AS source_file, r.snapshot_date AS run_date, 'loaded' AS load_status
+FROM weather_records r LEFT JOIN snapshot_files f ON r.file_id = f.file_id"""
+
+STREAM_LATE_ROW_ALERTS_SQL = """
+SELECT r.id, r.city, r."timestamp", r.file_id, f.landed_at,
+       CAST(floor((epoch_us(f.landed_at) - epoch_us(r."timestamp")) / 3600000000) AS BIGINT) AS delay_hours
+FROM weather_records r JOIN snapshot_files f ON r.file_id = f.file_id
+WHERE r."timestamp" IS NOT NULL AND epoch_us(f.landed_at) - epoch_us(r."timestamp") > 48 * 3600000000"""
+
+STREAM_CITY_HOUR_COUNTS_SQL = f"""
+SELECT city, timezone('UTC', h) AS window_start, timezone('UTC', h + INTERVAL 1 HOUR) AS window_end,
+       CAST(count(*) AS BIGINT) AS readings,
+       avg(CASE WHEN isnan(temperature) THEN NULL ELSE temperature END) AS avg_temperature
+FROM (SELECT *, {UTC_HOUR} AS h FROM weather_records WHERE city IS NOT NULL AND "timestamp" IS NOT NULL)
+GROUP BY city, h"""
