@@ -18,7 +18,7 @@ from meteoframe.streaming.jobs import (
     read_deliveries,
     upsert_bronze_stream,
 )
-from meteoframe.streaming.tables import VersionedTable
+from meteoframe.sources.versioned import VersionedTable
 
 __all__ = [
     "DELIVERED_SCHEMA", "city_hour_counts_stream", "daily_stats_watermark_stream",
