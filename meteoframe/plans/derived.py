@@ -54,9 +54,15 @@ class Layers:
     def silver(self) -> DataFrame:
         return stages.silver(self.bronze, self.now)
 
+    @cached_property
+    def silver_measures(self) -> DataFrame:
+        """Silver with only the measure columns (no descriptions or audit
+        columns), for jobs that aggregate or score readings."""
+        return stages.silver(self.bronze, self.now, columns=stages.MEASURE_COLUMNS)
+
     @cached_property
     def gold(self) -> DataFrame:
-        return stages.gold(self.silver, self.now)
+        return stages.gold(self.silver_measures, self.now)
 
     def bi(self, as_of: str = DEFAULT_AS_OF) -> DataFrame:
         return stages.bi(self.gold, as_of, self.now)

@@ -102,13 +102,16 @@ BAND_PAIRS = [f"{t}_{h}" for _, t in TEMPERATURE_BANDS for _, h in HUMIDITY_BAND
 
 
 def band_matrix_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days per city in each temperature-band and humidity-band pair."""
+    """Days per city in each temperature-band and humidity-band pair.
+
+    Bands are never NULL, so the sixteen counts of a city add up to its
+    days; the total is their sum rather than a second aggregate."""
     bi = Layers.open(spark, data_dir).bi()
     pairs = bi.withColumn("_pair", F.concat_ws("_", "temperature_band", "humidity_band"))
     matrix = pairs.groupBy("city").pivot("_pair", BAND_PAIRS).agg(F.count(F.lit(1))).na.fill(0, BAND_PAIRS)
-    totals = pairs.groupBy("city").agg(F.count(F.lit(1)).alias("total_days"))
-    return matrix.join(totals, matrix["city"].eqNullSafe(totals["city"])).select(
-        matrix["city"], *[matrix[p].cast("long").alias(p) for p in BAND_PAIRS], "total_days")
+    total = sum((F.col(p) for p in BAND_PAIRS[1:]), F.col(BAND_PAIRS[0]))
+    return matrix.select("city", *[F.col(p).cast("long").alias(p) for p in BAND_PAIRS],
+                         total.cast("long").alias("total_days"))
 
 
 def band_counts_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,7 +185,7 @@ def late_reading_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     on_time_rows = layers.current.where(
         F.col("timestamp").isNotNull()
         & (F.to_date("snapshot_date") <= F.date_add(F.to_date("timestamp"), 1)))
-    on_time = stages.gold(stages.silver(stages.bronze_history(on_time_rows, layers.now), layers.now), layers.now)
+    on_time = stages.gold_from_bronze(stages.bronze_history(on_time_rows, layers.now), layers.now)
     keys = ["city", "country", "reporting_day"]
     full = layers.gold.select(*keys, "total_readings", "avg_temperature")
     late = on_time.select(*keys, F.col("total_readings").alias("_on_readings"),

@@ -81,7 +81,7 @@ def impute_missing_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     held-out reading and every reading with a NULL temperature.
     """
     layers = Layers.open(spark, data_dir)
-    silver = layers.silver.where(F.col("city").isNotNull() & F.col("timestamp").isNotNull())
+    silver = layers.silver_measures.where(F.col("city").isNotNull() & F.col("timestamp").isNotNull())
     angle = _season_angle(F.col("timestamp"))
     rows = silver.select(
         "surrogate_key", "city", "timestamp", "data_quality_flag",
@@ -154,7 +154,7 @@ def detect_sensor_anomalies(spark: SparkSession, data_dir: str, threshold: float
     the score exceeds ``threshold`` in a cell with at least ``min_readings``
     readings.  Baselines are one row per cell, so the join back is cheap."""
     layers = Layers.open(spark, data_dir)
-    valid = keep_valid(layers.silver).where(F.col("city").isNotNull() & F.col("timestamp").isNotNull()
+    valid = keep_valid(layers.silver_measures).where(F.col("city").isNotNull() & F.col("timestamp").isNotNull()
                                             & F.col("temperature").isNotNull() & ~F.isnan("temperature"))
     placed = with_reporting_day(valid).withColumns({
         "season": _season(F.month("local_time")), "local_hour": F.hour("local_time")})

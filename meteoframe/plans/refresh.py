@@ -8,8 +8,10 @@ the layers:
   those hours (first reading per city and UTC hour) and merged into silver by
   key, so an earlier winner that loses its hour stays, as with a full
   recompute followed by a merge;
+* readings without a key (NULL city or timestamp) are never merged; the
+  quarantine job lists them;
 * gold: the business days whose silver rows changed are recomputed from all
-  valid silver rows of those days and merged into gold by key;
+  valid silver rows of those days and replace their gold rows;
 * bi and the reports are recomputed from gold.
 
 Only the rows a dump touches are re-decided, so a day's work grows with the
@@ -28,13 +30,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoframe.functions import hour_bucket
-from meteoframe.functions.quality import VALID
+from meteoframe.functions import day_key, hour_bucket
 from meteoframe.operators import first_per_group, upsert, with_reporting_day
 from meteoframe.plans import stages
 from meteoframe.plans.derived import DEFAULT_AS_OF, Layers
 from meteoframe.plans.stages import TIE_BREAK
-from meteoframe.schema import BRONZE_COLUMNS, SILVER_COLUMNS
+from meteoframe.schema import SILVER_COLUMNS
 from meteoframe.session import run_instant, scratch_root, use_utc
 from meteoframe.sources import current_files, load_tables, overwrite_layer
 from meteoframe.sources.versioned import VersionedTable
@@ -62,65 +63,58 @@ class Warehouse:
         return VersionedTable(f"{self.root}/{layer}")
 
 
-def _one_row_per_key(rows: DataFrame) -> DataFrame:
-    """Keep one row per non-NULL key (smallest measures first) so a dump that
-    repeats a key cannot make the merge ambiguous; NULL keys all stay."""
-    keyed = rows.where(F.col("surrogate_key").isNotNull())
-    chosen = first_per_group(keyed, ["surrogate_key"], [F.col(c) for c in TIE_BREAK])
-    return chosen.select(*rows.columns).unionByName(rows.where(F.col("surrogate_key").isNull()))
+RUN_DAY = "_run_day"  # run date that last wrote a row of a refresh table
+
+
+def day_source(dump: DataFrame, now: datetime, run_day) -> DataFrame:
+    """Bronze rows a dump contributes: one row per reading key (smallest
+    measures first, so a dump repeating a key cannot make the merge
+    ambiguous).  Rows without a key (NULL city or timestamp) can never be
+    merged and are left to the quarantine job instead of piling up."""
+    keyed = stages.bronze(dump, now, keep=(F.lit(run_day).cast("date").alias(RUN_DAY),)).where(
+        F.col("surrogate_key").isNotNull())
+    return first_per_group(keyed, ["surrogate_key", RUN_DAY], [F.col(c) for c in TIE_BREAK])
 
 
 def _bronze(spark, tables, warehouse: Warehouse, run_date: str, now: datetime, version: int) -> None:
     files = current_files(tables.files.where(F.col("snapshot_date") == run_date)).select("file_id")
     dump = tables.records.where(F.col("snapshot_date") == run_date).join(files, "file_id", "left_semi")
-    source = _one_row_per_key(stages.bronze(dump, now))
+    source = day_source(dump, now, run_date)
     table = warehouse.table("bronze")
     base = table.read(spark, table.latest_before(spark, version))
     merged = source if base is None else upsert(base, source, check=False)
-    table.write(merged.select(*BRONZE_COLUMNS), version)
+    table.write(merged, version)
 
 
 def _silver(spark, warehouse: Warehouse, run_date: str, now: datetime, version: int) -> None:
-    bronze_table, silver_table = warehouse.table("bronze"), warehouse.table("silver")
-    bronze = bronze_table.read(spark, version)
-    previous_bronze = bronze_table.read(spark, bronze_table.latest_before(spark, version))
-    with_hour = bronze.withColumn("_hour", hour_bucket(F.col("timestamp")))
-    if previous_bronze is None:
-        touched = with_hour
-    else:
-        changed = bronze.exceptAll(previous_bronze.select(*bronze.columns))
-        hours = changed.select("city", hour_bucket(F.col("timestamp")).alias("_hour")).distinct()
-        touched = with_hour.join(hours, (with_hour["city"].eqNullSafe(hours["city"]))
-                                 & (with_hour["_hour"].eqNullSafe(hours["_hour"])), "left_semi")
-    candidates = stages.silver(touched.drop("_hour"), now)
-    base = silver_table.read(spark, silver_table.latest_before(spark, version))
+    """Re-decide the hours the day's bronze rows fall in and merge the winners."""
+    bronze = warehouse.table("bronze").read(spark, version).withColumn("_hour", hour_bucket(F.col("timestamp")))
+    hours = bronze.where(F.col(RUN_DAY) == F.lit(run_date).cast("date")).select("city", "_hour").distinct()
+    touched = bronze.join(hours, ["city", "_hour"], "left_semi").drop("_hour")
+    decided = stages.silver(touched.drop(RUN_DAY), now)
+    candidates = decided.withColumn(RUN_DAY, F.lit(run_date).cast("date"))
+    table = warehouse.table("silver")
+    base = table.read(spark, table.latest_before(spark, version))
     merged = candidates if base is None else upsert(base, candidates, check=False)
-    silver_table.write(merged.select(*SILVER_COLUMNS), version)
-
-
-def _gold(spark, warehouse: Warehouse, now: datetime, version: int) -> None:
-    silver_table, gold_table = warehouse.table("silver"), warehouse.table("gold")
-    silver = silver_table.read(spark, version)
-    previous = silver_table.read(spark, silver_table.latest_before(spark, version))
-    keys = ["city", "country", "reporting_day"]
-    dayed = with_reporting_day(silver)
-    if previous is None:
-        touched = dayed
+    table.write(merged, version)
+
+
+def _gold(spark, warehouse: Warehouse, run_date: str, now: datetime, version: int) -> None:
+    """Recompute the city-days whose silver rows changed and replace their
+    gold rows (all countries of a changed city-day, since the key leaves
+    country out; a city-day left without valid readings loses its rows)."""
+    silver = with_reporting_day(warehouse.table("silver").read(spark, version))
+    days = silver.where(F.col(RUN_DAY) == F.lit(run_date).cast("date")).select("city", "reporting_day").distinct()
+    touched = silver.join(days, ["city", "reporting_day"], "left_semi").select(*SILVER_COLUMNS)
+    candidates = stages.gold(touched, now)
+    table = warehouse.table("gold")
+    base = table.read(spark, table.latest_before(spark, version))
+    if base is None:
+        merged = candidates
     else:
-        changed_keys = silver.exceptAll(previous.select(*silver.columns).drop("processed_at").withColumn(
-            "processed_at", F.lit(None).cast("timestamp")).select(*silver.columns)).select("surrogate_key")
-        old = with_reporting_day(previous).join(changed_keys, "surrogate_key", "left_semi").select(*keys)
-        new = dayed.join(changed_keys, "surrogate_key", "left_semi").select(*keys)
-        days = old.unionByName(new).distinct()
-        cond = None
-        for k in keys:
-            term = dayed[k].eqNullSafe(days[k])
-            cond = term if cond is None else cond & term
-        touched = dayed.join(days, cond, "left_semi")
-    candidates = stages.gold(touched.where(F.col("data_quality_flag") == VALID).select(*SILVER_COLUMNS), now)
-    base = gold_table.read(spark, gold_table.latest_before(spark, version))
-    merged = candidates if base is None else upsert(base, candidates, check=False)
-    gold_table.write(merged, version)
+        replaced = days.select(day_key(F.col("city"), F.col("reporting_day")).alias("surrogate_key"))
+        merged = base.join(replaced, "surrogate_key", "left_anti").unionByName(candidates)
+    table.write(merged, version)
 
 
 def daily_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse, run_date: str,
@@ -134,7 +128,7 @@ def daily_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse, run_
     steps = {
         "bronze": lambda: _bronze(spark, tables, warehouse, run_date, now, version),
         "silver": lambda: _silver(spark, warehouse, run_date, now, version),
-        "gold": lambda: _gold(spark, warehouse, now, version),
+        "gold": lambda: _gold(spark, warehouse, run_date, now, version),
     }
     for layer in LAYERS:
         if version in warehouse.table(layer).versions(spark):
@@ -145,10 +139,10 @@ def daily_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse, run_
             raise RefreshInterrupted(f"refresh of {run_date} stopped after {layer}")
 
 
-def publish(spark: SparkSession, warehouse: Warehouse, as_of: str) -> DataFrame:
-    """Write bi and both reports from the latest gold; returns gold."""
-    gold = warehouse.table("gold").read(spark)
+def publish_gold(spark: SparkSession, gold: DataFrame, root: str, as_of: str) -> DataFrame:
+    """Write bi and both reports from a gold table; returns gold."""
     now = run_instant()
+    warehouse = Warehouse(root)
     overwrite_layer(stages.bi(gold, as_of, now), f"{warehouse.root}/bi")
     summary, weekly = stages.reports(gold, now)
     overwrite_layer(summary, f"{warehouse.root}/city_summary")
@@ -156,36 +150,40 @@ def publish(spark: SparkSession, warehouse: Warehouse, as_of: str) -> DataFrame:
     return gold
 
 
+def publish(spark: SparkSession, warehouse: Warehouse, as_of: str) -> DataFrame:
+    """Write bi and both reports from the latest gold version; returns gold."""
+    return publish_gold(spark, warehouse.table("gold").read(spark), warehouse.root, as_of)
+
+
 def _run_dates(spark: SparkSession, data_dir: str) -> list[str]:
     files = load_tables(spark, data_dir).files
     return [r[0] for r in files.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
 
 
-def replay_daily_refresh(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
-                         root: str | None = None) -> DataFrame:
-    """Run the daily refresh for every delivered run date in order, then
-    publish bi and the reports; returns the final gold table.
+def replay_daily_refresh_loop(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
+                              root: str | None = None, until: str | None = None) -> DataFrame:
+    """Run the daily refresh for every delivered run date in order (up to
+    ``until``), then publish bi and the reports; returns the final gold.
 
-    The loop is over run dates (one small driver-side list), each refresh
-    being ordinary distributed jobs over that date's rows."""
+    This is the schedule itself, one date at a time.  ``meteoframe.plans.
+    replay`` reaches the same tables in one distributed pass."""
     warehouse = Warehouse(root or scratch_root(spark, "replay"))
     for run_date in _run_dates(spark, data_dir):
-        daily_refresh(spark, data_dir, warehouse, run_date)
+        if until is None or run_date <= until:
+            daily_refresh(spark, data_dir, warehouse, run_date)
     return publish(spark, warehouse, as_of)
 
 
-def seed_from_rebuild(spark: SparkSession, data_dir: str, warehouse: Warehouse, before: str) -> None:
-    """Start the layer tables from a one-pass rebuild of every run date
+def seed_from_replay(spark: SparkSession, data_dir: str, warehouse: Warehouse, before: str) -> None:
+    """Start the layer tables from a one-pass replay of every run date
     before ``before`` (written as the version of the day before it)."""
+    from meteoframe.plans.replay import replay_tables
+
     layers = Layers.open(spark, data_dir)
-    earlier = layers.current.where(F.col("snapshot_date") < before)
-    now = layers.now
     version = _version(before) - 1
-    bronze = stages.bronze_history(earlier, now)
-    warehouse.table("bronze").write(bronze, version)
-    silver = stages.silver(warehouse.table("bronze").read(spark, version), now)
-    warehouse.table("silver").write(silver, version)
-    warehouse.table("gold").write(stages.gold(warehouse.table("silver").read(spark, version), now), version)
+    bronze, silver, gold = replay_tables(layers, layers.current.where(F.col("snapshot_date") < before))
+    for name, table in (("bronze", bronze), ("silver", silver), ("gold", gold)):
+        warehouse.table(name).write(table, version)
 
 
 def restart_interrupted_refresh(spark: SparkSession, data_dir: str, run_date: str = "2024-07-15",
@@ -193,12 +191,12 @@ def restart_interrupted_refresh(spark: SparkSession, data_dir: str, run_date: st
     """Refresh ``run_date`` on top of every earlier date, stop it after the
     silver layer, resume it, and return the resulting gold table.
 
-    The tables of the earlier dates are built in one pass; the interrupted
+    The tables of the earlier dates are replayed in one pass; the interrupted
     run leaves bronze and silver of ``run_date`` written and gold not; the
     resumed run skips those layers and writes gold, so the tables end as if
     the run had completed once."""
     warehouse = Warehouse(root or scratch_root(spark, "restart"))
-    seed_from_rebuild(spark, data_dir, warehouse, run_date)
+    seed_from_replay(spark, data_dir, warehouse, run_date)
     try:
         daily_refresh(spark, data_dir, warehouse, run_date, stop_after="silver")
     except RefreshInterrupted as stopped:

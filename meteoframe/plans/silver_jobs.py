@@ -15,7 +15,7 @@ from meteoframe.plans.derived import Layers
 
 
 def _valid_placed(layers: Layers) -> DataFrame:
-    return keep_valid(layers.silver).where(F.col("city").isNotNull() & F.col("timestamp").isNotNull())
+    return keep_valid(layers.silver_measures).where(F.col("city").isNotNull() & F.col("timestamp").isNotNull())
 
 
 def _valid_temperatures(layers: Layers) -> DataFrame:
@@ -26,7 +26,7 @@ def daily_valid_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver readings per city, country and reporting day by quality flag."""
     layers = Layers.open(spark, data_dir)
     flag = F.col("data_quality_flag")
-    counts = with_reporting_day(layers.silver).groupBy("city", "country", "reporting_day").agg(
+    counts = with_reporting_day(layers.silver_measures).groupBy("city", "country", "reporting_day").agg(
         F.count(F.lit(1)).alias("total_readings"),
         F.count_if(flag == VALID).alias("valid_readings"),
         F.count_if(flag == SUSPECT).alias("suspect_readings"),
@@ -51,7 +51,7 @@ def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
     Counts are aggregated first; the per-city share is a window over at most
     32 aggregated rows per city."""
     layers = Layers.open(spark, data_dir)
-    winds = keep_valid(layers.silver).where(
+    winds = keep_valid(layers.silver_measures).where(
         F.col("city").isNotNull() & F.col("wind_direction").isNotNull()
         & F.col("wind_speed").isNotNull() & ~F.isnan("wind_speed"))
     counts = winds.groupBy(
@@ -96,7 +96,7 @@ def quality_trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly silver readings per quality flag for each city."""
     layers = Layers.open(spark, data_dir)
     flag = F.col("data_quality_flag")
-    counts = layers.silver.where(F.col("timestamp").isNotNull()).groupBy(
+    counts = layers.silver_measures.where(F.col("timestamp").isNotNull()).groupBy(
         "city", F.date_format("timestamp", "yyyy-MM").alias("month")).agg(
         F.count(F.lit(1)).alias("readings"),
         F.count_if(flag == VALID).alias("valid"),

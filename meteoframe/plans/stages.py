@@ -67,10 +67,11 @@ def bronze_history(current: DataFrame, now: datetime) -> DataFrame:
     ``current`` holds the current-delivery rows of every run date (with
     ``snapshot_date``).  For each non-NULL key only the rows of the latest run
     date holding it remain, as if the dates had been upserted in order;
-    NULL-key rows all remain.
+    NULL-key rows all remain.  The run date is compared as a date, a
+    fixed-width value the hash aggregate can keep.
     """
-    keyed = bronze(current, now, keep=("snapshot_date",))
-    return latest_version(keyed, "surrogate_key", "snapshot_date").select(*BRONZE_COLUMNS)
+    keyed = bronze(current, now, keep=(F.to_date("snapshot_date").alias("_run_day"),))
+    return latest_version(keyed, "surrogate_key", "_run_day").select(*BRONZE_COLUMNS)
 
 
 def flagged(bronze_rows: DataFrame, now: datetime, rules=DEFAULT_RULES) -> DataFrame:
@@ -84,13 +85,26 @@ def flagged(bronze_rows: DataFrame, now: datetime, rules=DEFAULT_RULES) -> DataF
     )
 
 
-def silver(bronze_rows: DataFrame, now: datetime, rules=DEFAULT_RULES) -> DataFrame:
+def silver(bronze_rows: DataFrame, now: datetime, rules=DEFAULT_RULES, columns=None) -> DataFrame:
     """Flag every reading, then keep the earliest reading per exact city and
-    UTC hour whatever its flag (ties broken on the measures, NULLs last)."""
-    flags = flagged(bronze_rows, now, rules).withColumn("_hour", hour_bucket(F.col("timestamp")))
+    UTC hour whatever its flag (ties broken on the measures, NULLs last).
+
+    ``columns`` narrows the carried columns to a subset of the silver ones
+    (the chosen row travels through the shuffle as one struct, which Spark
+    cannot prune afterwards, so a consumer that needs only the measures says
+    so here and the scan reads only those)."""
+    flags = flagged(bronze_rows, now, rules)
+    if columns is not None:
+        flags = flags.select(*[c for c in SILVER_COLUMNS if c in columns])
+    flags = flags.withColumn("_hour", hour_bucket(F.col("timestamp")))
     order = [F.col("timestamp")] + [F.col(c) for c in TIE_BREAK]
     first = first_per_group(flags, ["city", "_hour"], order)
-    return first.select(*SILVER_COLUMNS)
+    return first.select(*[c for c in SILVER_COLUMNS if columns is None or c in columns])
+
+
+# Silver columns the daily statistics and the reading analytics use.
+MEASURE_COLUMNS = ("surrogate_key", "city", "country", "temperature", "feels_like", "humidity", "wind_speed",
+                   "wind_direction", "pressure", "timestamp", "data_quality_flag")
 
 
 def gold(silver_rows: DataFrame, now: datetime) -> DataFrame:
@@ -99,6 +113,12 @@ def gold(silver_rows: DataFrame, now: datetime) -> DataFrame:
     return daily_stats(keep_valid(silver_rows), now)
 
 
+def gold_from_bronze(bronze_rows: DataFrame, now: datetime) -> DataFrame:
+    """Gold straight from bronze, carrying only the measure columns through
+    the hourly choice."""
+    return gold(silver(bronze_rows, now, columns=MEASURE_COLUMNS), now)
+
+
 def bi(gold_rows: DataFrame, as_of: date | str, now: datetime) -> DataFrame:
     """Gold rows with range, bands and freshness for BI use."""
     return bi_rows(gold_rows, as_of, now)
