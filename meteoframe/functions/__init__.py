@@ -12,6 +12,7 @@ from meteoframe.functions.stats import (
 from meteoframe.functions.timezone import (
     city_zone,
     day_hours,
+    freshness_days,
     hour_bucket,
     local_time,
     reporting_day,
@@ -34,7 +35,7 @@ from meteoframe.functions.bands import (
 __all__ = [
     "day_key", "reading_key", "timestamp_text",
     "finite", "rounded_difference", "rounded_mean", "rounded_mean_over", "rounded_ratio", "decimal_units",
-    "city_zone", "day_hours", "hour_bucket", "local_time", "reporting_day", "year_week",
+    "city_zone", "day_hours", "freshness_days", "hour_bucket", "local_time", "reporting_day", "year_week",
     "DEFAULT_RULES", "QualityRule", "quality_flag", "quality_notes",
     "HUMIDITY_BANDS", "TEMPERATURE_BANDS", "band", "compass_sector", "wind_speed_class",
 ]

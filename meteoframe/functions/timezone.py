@@ -63,3 +63,10 @@ def year_week(day: Column, iso_year: bool = False) -> Column:
     """
     year = F.extract(F.lit("YEAROFWEEK"), day) if iso_year else F.year(day)
     return F.concat(year.cast("string"), F.lit("-W"), F.lpad(F.weekofyear(day).cast("string"), 2, "0"))
+
+
+def freshness_days(day: Column, as_of=None) -> Column:
+    """Days from a reporting day to ``as_of`` (default: the session's current
+    date); negative when the day is later."""
+    reference = F.current_date() if as_of is None else F.lit(as_of).cast("date")
+    return F.datediff(reference, day).cast("int")

@@ -13,6 +13,7 @@ from meteoframe.functions import (
     band,
     city_zone,
     day_key,
+    freshness_days,
     local_time,
     reporting_day,
     rounded_difference,
@@ -71,13 +72,12 @@ def daily_stats(valid: DataFrame, now: datetime) -> DataFrame:
 
 def bi_rows(gold: DataFrame, as_of: date | str, now: datetime) -> DataFrame:
     """Gold rows with temperature range, bands, freshness and a stamp."""
-    as_of_col = F.lit(as_of).cast("date")
     return gold.select(
         *[F.col(c) for c in GOLD_COLUMNS],
         rounded_difference(F.col("max_temperature"), F.col("min_temperature")).alias("temperature_range"),
         band(F.col("avg_temperature"), TEMPERATURE_BANDS).alias("temperature_band"),
         band(F.col("avg_humidity"), HUMIDITY_BANDS).alias("humidity_band"),
-        F.datediff(as_of_col, F.col("reporting_day")).cast("int").alias("data_freshness_days"),
+        freshness_days(F.col("reporting_day"), as_of).alias("data_freshness_days"),
         F.lit(now).alias("created_at"),
     ).select(*BI_COLUMNS)
 

@@ -19,7 +19,6 @@ from pyspark.sql import types as T
 from meteoframe.functions.quality import VALID
 from meteoframe.plans import stages
 from meteoframe.plans.derived import DEFAULT_AS_OF, Layers
-from meteoframe.schema import BRONZE_COLUMNS
 from meteoframe.session import run_instant, scratch_root, use_utc
 from meteoframe.sources import (
     WriteAudit,

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meteoframe.functions import (
-    city_zone,
     day_key,
     hour_bucket,
     local_time,
@@ -172,5 +171,3 @@ def validate_snapshot_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     records = _records(spark, data_dir)
     return spark.createDataFrame(schema_report(records), SCHEMA_REPORT_SCHEMA)
 
-
-__all__ = [n for n in dir() if not n.startswith("_") and n[0].islower()] + ["city_zone"]

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meteoframe.functions import compass_sector, day_hours, finite, hour_bucket, rounded_mean, wind_speed_class
+from meteoframe.functions import compass_sector, day_hours, hour_bucket, rounded_mean, wind_speed_class
 from meteoframe.functions.quality import INVALID, SUSPECT, VALID
 from meteoframe.operators import keep_valid, with_reporting_day
 from meteoframe.operators.clip import sigma_clip
@@ -143,5 +143,3 @@ def interpolate_hourly_gaps(spark: SparkSession, data_dir: str, max_gap_hours: f
     temps = _valid_temperatures(layers).select("city", "timestamp", "temperature")
     return interpolate_hourly(temps, "city", "timestamp", "temperature", max_gap_hours=max_gap_hours)
 
-
-__all__ = ["finite"]

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meteoframe.schema import RAW_FIELDS, RAW_SCHEMA, simple_type_name
+from meteoframe.schema import RAW_FIELDS, simple_type_name
 
 
 @dataclass(frozen=True)
@@ -125,5 +125,3 @@ def require_raw_schema(df: DataFrame) -> DataFrame:
         raise SchemaMismatch(f"raw readings do not match the declared schema: {detail}")
     return df
 
-
-__all__ = ["RAW_SCHEMA"]
