@@ -22,8 +22,9 @@ KEY_SEPARATOR = "|"
 
 def timestamp_text(ts: Column) -> Column:
     """UTC instant as ``yyyy-MM-dd HH:mm:ss.ffffff``, fraction dropped when zero."""
-    full = F.date_format(ts, "yyyy-MM-dd HH:mm:ss.SSSSSS")
-    return F.regexp_replace(full, r"\.000000$", "")
+    whole_second = F.pmod(F.unix_micros(ts), F.lit(1_000_000)) == 0
+    return F.when(whole_second, F.date_format(ts, "yyyy-MM-dd HH:mm:ss")).otherwise(
+        F.date_format(ts, "yyyy-MM-dd HH:mm:ss.SSSSSS"))
 
 
 def reading_key(city: Column, ts: Column) -> Column:

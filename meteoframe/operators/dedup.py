@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -10,28 +10,32 @@ def first_per_group(df: DataFrame, keys: list[str], order: list[Column], count_a
     """Keep the first row of every group of ``keys`` by ``order`` (ascending,
     NULLs last in every order column); NULL key values form their own groups.
 
-    Rows still tied on every order column are broken on the whole row, so the
-    choice is the same on any partitioning.  ``count_as`` adds the number of
-    rows of the group.
-
-    The choice is an aggregate (``min`` of a struct that leads with the order
-    values), so Spark combines partial results before the shuffle: a group of
-    any size, even one holding a large share of the table, costs one row per
-    map task on the wire.
+    Rows still tied on every order column are broken on the remaining
+    columns, so the choice is the same on any partitioning and on a retried
+    task.
+
+    Without ``count_as`` this is ``row_number() == 1`` over the group, which
+    Spark plans as a window group limit: each task keeps only its first row
+    per group before the shuffle, so a group holding a large share of the
+    table costs one row per task on the wire.  With ``count_as`` (the number
+    of rows of the group is wanted too) it is one aggregate, ``min`` of a
+    struct that leads with the order values plus a count, which Spark also
+    combines before the shuffle.
     """
+    ranked = [c.asc_nulls_last() for c in order]
+    ranked += [F.col(c).asc_nulls_last() for c in df.columns if c not in keys]
+    if count_as is None:
+        window = Window.partitionBy(*keys).orderBy(*ranked)
+        return df.withColumn("_rank", F.row_number().over(window)).where(F.col("_rank") == 1).drop("_rank")
     ranking = []
     for i, c in enumerate(order):
         ranking += [c.isNull().alias(f"_null{i}"), c.alias(f"_value{i}")]
     row = F.struct(*[F.col(c) for c in df.columns]).alias("_row")
-    aggregates = [F.min(F.struct(*ranking, row)).alias("_first")]
-    if count_as:
-        aggregates.append(F.count(F.lit(1)).alias(count_as))
-    grouped = df.groupBy(*keys).agg(*aggregates)
+    grouped = df.groupBy(*keys).agg(F.min(F.struct(*ranking, row)).alias("_first"),
+                                    F.count(F.lit(1)).alias(count_as))
     extra_keys = [k for k in keys if k not in df.columns]
     out = [F.col(k) for k in extra_keys] + [F.col(f"_first._row.{c}").alias(c) for c in df.columns]
-    if count_as:
-        out.append(F.col(count_as))
-    return grouped.select(*out)
+    return grouped.select(*out, F.col(count_as))
 
 
 def latest_version(df: DataFrame, key: str, version: str) -> DataFrame:

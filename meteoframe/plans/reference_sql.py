@@ -80,9 +80,9 @@ silver AS (
     SELECT *, row_number() OVER (
       PARTITION BY city, hour_start
       ORDER BY "timestamp", temperature NULLS LAST, feels_like NULLS LAST, humidity NULLS LAST,
-               wind_speed NULLS LAST, pressure NULLS LAST, surrogate_key NULLS FIRST, country NULLS FIRST,
-               description NULLS FIRST, wind_direction NULLS FIRST, visibility NULLS FIRST,
-               weather_category NULLS FIRST, snapshot_date) AS rn
+               wind_speed NULLS LAST, pressure NULLS LAST, surrogate_key NULLS LAST, country NULLS LAST,
+               description NULLS LAST, wind_direction NULLS LAST, visibility NULLS LAST,
+               weather_category NULLS LAST) AS rn
     FROM flagged)
   WHERE rn = 1
 )"""
