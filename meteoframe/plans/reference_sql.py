@@ -591,3 +591,31 @@ SELECT city, timezone('UTC', h) AS window_start, timezone('UTC', h + INTERVAL 1
        avg(CASE WHEN isnan(temperature) THEN NULL ELSE temperature END) AS avg_temperature
 FROM (SELECT *, {UTC_HOUR} AS h FROM weather_records WHERE city IS NOT NULL AND "timestamp" IS NOT NULL)
 GROUP BY city, h"""
+
+
+def _renamed_chain(prefix: str, rows: str) -> str:
+    """The bronze-to-gold CTE chain reading ``rows`` instead of the current
+    rows, with every CTE name prefixed."""
+    import re
+
+    chain = GOLD_CTE[len(CURRENT_ROWS_CTE):]
+    for name in ("keyed", "bronze", "flagged", "silver", "valid_days", "gold"):
+        chain = re.sub(rf"\b{name} AS \(", f"{prefix}{name} AS (", chain)
+        chain = re.sub(rf"FROM {name}\b", f"FROM {prefix}{name}", chain)
+    return chain.replace("FROM current_rows", f"FROM {rows}")
+
+
+LATE_READING_IMPACT_SQL = "WITH " + GOLD_CTE + """,
+on_time_rows AS (
+  SELECT * FROM current_rows
+  WHERE "timestamp" IS NOT NULL
+    AND CAST(snapshot_date AS DATE) <= CAST(timezone('UTC', "timestamp") AS DATE) + 1
+)""" + _renamed_chain("on_time_", "on_time_rows") + """
+SELECT f.city, f.country, f.reporting_day, f.total_readings AS full_readings,
+       CAST(coalesce(o.total_readings, 0) AS BIGINT) AS on_time_readings,
+       f.avg_temperature AS full_avg_temp, o.avg_temperature AS on_time_avg_temp
+FROM gold f LEFT JOIN on_time_gold o
+  ON f.city IS NOT DISTINCT FROM o.city AND f.country IS NOT DISTINCT FROM o.country
+ AND f.reporting_day IS NOT DISTINCT FROM o.reporting_day
+WHERE o.total_readings IS NULL OR f.total_readings <> o.total_readings
+   OR f.avg_temperature IS DISTINCT FROM o.avg_temperature"""

@@ -60,6 +60,7 @@ CASES = {
     "gold_key_collisions": (gold_jobs.gold_key_collisions, sql.GOLD_KEY_COLLISIONS_SQL),
     "city_freshness": (gold_jobs.city_freshness, sql.CITY_FRESHNESS_SQL),
     "dst_transition_days": (gold_jobs.dst_transition_days, sql.DST_TRANSITION_DAYS_SQL),
+    "late_reading_impact": (gold_jobs.late_reading_impact, sql.LATE_READING_IMPACT_SQL),
 }
 
 
