@@ -198,3 +198,30 @@ def upsert_change_summary(spark: SparkSession, data_dir: str, target_date: str =
     source, _ = snapshot_rows(tables, source_date)
     return upsert_outcomes(stages.bronze(target, now), stages.bronze(source, now), "surrogate_key",
                            READING_COLUMNS)
+
+
+def file_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every delivered file before it is loaded: rows, readings
+    that cannot be keyed, missing measures and rows breaking a quality rule.
+
+    One aggregate over the readings grouped by file (partial counts are
+    combined before the shuffle), joined to the delivery log."""
+    from meteoframe.functions import quality_flag
+    from meteoframe.functions.quality import INVALID, SUSPECT
+
+    tables = _tables(spark, data_dir)
+    flag = quality_flag()
+    counts = tables.records.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("city").isNull() | F.col("timestamp").isNull()).alias("unkeyed_rows"),
+        F.count_if(F.col("temperature").isNull() | F.isnan("temperature")).alias("missing_temperature"),
+        F.count_if(F.col("humidity").isNull()).alias("missing_humidity"),
+        F.count_if(F.col("wind_speed").isNull() | F.isnan("wind_speed")).alias("missing_wind_speed"),
+        F.count_if(flag == INVALID).alias("invalid_rows"),
+        F.count_if(flag == SUSPECT).alias("suspect_rows"),
+    )
+    listed = _is_current(tables.files).select("file_id", "snapshot_date", "is_current")
+    return counts.join(listed, "file_id", "left").select(
+        "file_id", "snapshot_date", "is_current", "rows", "unkeyed_rows", "missing_temperature",
+        "missing_humidity", "missing_wind_speed", "invalid_rows", "suspect_rows",
+        (F.col("invalid_rows") / F.col("rows")).alias("invalid_share"))

@@ -619,3 +619,40 @@ FROM gold f LEFT JOIN on_time_gold o
  AND f.reporting_day IS NOT DISTINCT FROM o.reporting_day
 WHERE o.total_readings IS NULL OR f.total_readings <> o.total_readings
    OR f.avg_temperature IS DISTINCT FROM o.avg_temperature"""
+
+# Jobs added beside the published ones.
+
+FILE_QUALITY_SCORECARD_SQL = "WITH " + CURRENT_FILES_CTE + f"""
+SELECT c.file_id, f.snapshot_date,
+       CASE WHEN f.file_id IS NULL THEN NULL ELSE f.file_id IN (SELECT file_id FROM current_files) END AS is_current,
+       c."rows", c.unkeyed_rows, c.missing_temperature, c.missing_humidity, c.missing_wind_speed,
+       c.invalid_rows, c.suspect_rows, c.invalid_rows / c."rows" AS invalid_share
+FROM (
+  SELECT file_id, CAST(count(*) AS BIGINT) AS "rows",
+         CAST(count_if(city IS NULL OR "timestamp" IS NULL) AS BIGINT) AS unkeyed_rows,
+         CAST(count_if(temperature IS NULL OR isnan(temperature)) AS BIGINT) AS missing_temperature,
+         CAST(count_if(humidity IS NULL) AS BIGINT) AS missing_humidity,
+         CAST(count_if(wind_speed IS NULL OR isnan(wind_speed)) AS BIGINT) AS missing_wind_speed,
+         CAST(count_if(({FLAG}) = 'invalid') AS BIGINT) AS invalid_rows,
+         CAST(count_if(({FLAG}) = 'suspect') AS BIGINT) AS suspect_rows
+  FROM weather_records GROUP BY file_id) c
+LEFT JOIN snapshot_files f ON c.file_id = f.file_id"""
+
+PRESSURE_TENDENCY_SQL = "WITH " + SILVER_CTE + f""",
+hourly AS (
+  SELECT city, timezone('UTC', {UTC_HOUR}) AS hour_start, pressure
+  FROM ({_SILVER_PLACED}) WHERE pressure IS NOT NULL
+)
+SELECT a.city, a.hour_start, a.pressure, b.pressure AS pressure_before, a.pressure - b.pressure AS change_hpa,
+       CASE WHEN a.pressure - b.pressure > 1 THEN 'rising' WHEN a.pressure - b.pressure < -1 THEN 'falling'
+            ELSE 'steady' END AS tendency
+FROM hourly a JOIN hourly b ON a.city = b.city AND a.hour_start = b.hour_start + INTERVAL 3 HOUR"""
+
+FEELS_LIKE_OFFSET_MONTHLY_SQL = "WITH " + SILVER_CTE + f"""
+SELECT city, strftime(timezone('UTC', "timestamp"), '%Y-%m') AS month, CAST(count(*) AS BIGINT) AS readings,
+       {rounded_mean_sql('CAST(feels_like AS DECIMAL(20,6)) - CAST(temperature AS DECIMAL(20,6))')} AS avg_offset,
+       {rounded_mean_sql('temperature')} AS avg_temperature,
+       {rounded_mean_sql('feels_like')} AS avg_feels_like
+FROM ({_SILVER_PLACED}) WHERE temperature IS NOT NULL AND NOT isnan(temperature)
+  AND feels_like IS NOT NULL AND NOT isnan(feels_like)
+GROUP BY ALL"""

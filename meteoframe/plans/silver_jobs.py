@@ -143,3 +143,39 @@ def interpolate_hourly_gaps(spark: SparkSession, data_dir: str, max_gap_hours: f
     temps = _valid_temperatures(layers).select("city", "timestamp", "temperature")
     return interpolate_hourly(temps, "city", "timestamp", "temperature", max_gap_hours=max_gap_hours)
 
+
+
+def pressure_tendency(spark: SparkSession, data_dir: str, hours: int = 3, steady_hpa: float = 1.0) -> DataFrame:
+    """Three-hour pressure tendency of valid hourly readings per city.
+
+    Each valid silver reading is paired with the valid reading of the same
+    city ``hours`` UTC hours earlier (silver holds one reading per city and
+    hour, so this is an equi-join on city and hour with one partner at
+    most).  ``tendency`` is rising, falling or steady (a change within
+    ``steady_hpa``)."""
+    layers = Layers.open(spark, data_dir)
+    valid = _valid_placed(layers).where(F.col("pressure").isNotNull()).select(
+        "city", hour_bucket(F.col("timestamp")).alias("hour_start"), "pressure")
+    earlier = valid.select("city", (F.col("hour_start") + F.make_dt_interval(hours=F.lit(hours))).alias("hour_start"),
+                           F.col("pressure").alias("pressure_before"))
+    paired = valid.join(earlier, ["city", "hour_start"])
+    change = F.col("pressure") - F.col("pressure_before")
+    tendency = (F.when(change > steady_hpa, "rising").when(change < -steady_hpa, "falling").otherwise("steady"))
+    return paired.select("city", "hour_start", "pressure", "pressure_before", change.alias("change_hpa"),
+                         tendency.alias("tendency"))
+
+
+def feels_like_offset_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean gap between apparent and air temperature per city and UTC month
+    (wind chill below zero, humidity above), from valid silver readings."""
+    layers = Layers.open(spark, data_dir)
+    both = _valid_placed(layers).where(
+        F.col("temperature").isNotNull() & ~F.isnan("temperature")
+        & F.col("feels_like").isNotNull() & ~F.isnan("feels_like"))
+    offset = F.col("feels_like").cast("decimal(20,6)") - F.col("temperature").cast("decimal(20,6)")
+    return both.groupBy("city", F.date_format("timestamp", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        rounded_mean(offset.cast("double")).alias("avg_offset"),
+        rounded_mean(F.col("temperature")).alias("avg_temperature"),
+        rounded_mean(F.col("feels_like")).alias("avg_feels_like"),
+    )

@@ -61,6 +61,9 @@ CASES = {
     "city_freshness": (gold_jobs.city_freshness, sql.CITY_FRESHNESS_SQL),
     "dst_transition_days": (gold_jobs.dst_transition_days, sql.DST_TRANSITION_DAYS_SQL),
     "late_reading_impact": (gold_jobs.late_reading_impact, sql.LATE_READING_IMPACT_SQL),
+    "file_quality_scorecard": (deliveries.file_quality_scorecard, sql.FILE_QUALITY_SCORECARD_SQL),
+    "pressure_tendency": (silver_jobs.pressure_tendency, sql.PRESSURE_TENDENCY_SQL),
+    "feels_like_offset_monthly": (silver_jobs.feels_like_offset_monthly, sql.FEELS_LIKE_OFFSET_MONTHLY_SQL),
 }
 
 
