@@ -88,6 +88,6 @@ def write_partitioned(df: DataFrame, path: str, columns: list[str]) -> None:
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        df.write.mode("overwrite").partitionBy(*columns).parquet(path)
+        df.hint("rebalance", *columns).write.mode("overwrite").partitionBy(*columns).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)

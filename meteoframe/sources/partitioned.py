@@ -1,0 +1,55 @@
+"""Merging changed rows into a Parquet table partition by partition.
+
+A table partitioned by event day only needs the partitions a batch of
+changes falls in rewritten: late readings touch a handful of days, not the
+whole history.  The touched partitions are read (partition pruning), merged
+with the changes, checkpointed, then written back with a dynamic partition
+overwrite.  The merge functions used with it are
+idempotent (the newest version of a key wins, or a group's latest state
+replaces the old one), so re-running a batch after a failure part-way
+through the overwrite gives the same table.
+"""
+
+from __future__ import annotations
+
+from typing import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from meteoframe.session import checkpoint_dir
+from meteoframe.sources.layers import _exists
+
+
+def merge_into_partitions(spark: SparkSession, table: str, changes: DataFrame, partition: str,
+                          merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
+    """Rewrite the partitions of ``table`` that ``changes`` falls in.
+
+    ``changes`` carries the ``partition`` column; ``merge(base, changes)``
+    returns the new rows of the touched partitions (``base`` is None when
+    the table does not exist yet).  The merged rows are checkpointed to the
+    session's reliable checkpoint folder before the partitions are
+    overwritten, so the write never reads the table it replaces."""
+    if not _exists(spark, table):
+        _by_partition(merge(None, changes), partition).write.partitionBy(partition).mode("errorifexists").parquet(table)
+        return
+    checkpoint_dir(spark)
+    touched = [r[0] for r in changes.select(partition).distinct().collect()]
+    base = spark.read.parquet(table)
+    wanted = F.col(partition).isin([v for v in touched if v is not None])
+    if None in touched:
+        wanted = wanted | F.col(partition).isNull()
+    merged = merge(base.where(wanted), changes).checkpoint(eager=True)
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        _by_partition(merged, partition).write.partitionBy(partition).mode("overwrite").parquet(table)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
+def _by_partition(df: DataFrame, partition: str) -> DataFrame:
+    """Group rows of one partition value into few tasks before a partitioned
+    write (a rebalance: adaptive execution merges small groups and splits a
+    large one), so each partition gets a few files rather than one per task."""
+    return df.hint("rebalance", partition)

@@ -16,12 +16,12 @@ from meteoframe.streaming.jobs import (
     land_files_stream,
     late_row_alerts_stream,
     read_deliveries,
+    read_stream_table,
     upsert_bronze_stream,
 )
-from meteoframe.sources.versioned import VersionedTable
 
 __all__ = [
     "DELIVERED_SCHEMA", "city_hour_counts_stream", "daily_stats_watermark_stream",
     "hourly_first_reading_stream", "land_files_stream", "late_row_alerts_stream", "read_deliveries",
-    "upsert_bronze_stream", "VersionedTable",
+    "read_stream_table", "upsert_bronze_stream",
 ]
