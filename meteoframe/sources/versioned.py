@@ -1,10 +1,11 @@
-"""A table kept as numbered versions, written once per micro-batch.
-
-Plain Parquet cannot update rows in place, so a streaming upsert writes the
-merged table of micro-batch ``n`` to ``<root>/v=<n>``.  Spark only marks a
-folder complete (``_SUCCESS``) when its write finished, and a micro-batch
-that is replayed after a failure rewrites the same version from the last
-version before it, so the result is the same however often a batch runs.
+"""A table kept as numbered versions, one per refresh run.
+
+Plain Parquet cannot update rows in place, so the daily refresh writes the
+merged table of run ``n`` to ``<root>/v=<n>``.  Spark only marks a folder
+complete (``_SUCCESS``) when its write finished, and a run that is repeated
+after a failure rewrites the same version from the last version before it,
+so the result is the same however often a run is repeated, and a reader
+always sees a complete version.
 """
 
 from __future__ import annotations
