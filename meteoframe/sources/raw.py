@@ -13,6 +13,7 @@ is its file with the latest ``landed_at`` (larger ``file_id`` on a tie).
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -90,12 +91,15 @@ class SnapshotMissing(RuntimeError):
     """No dump file was delivered for the requested run date."""
 
 
-def snapshot_rows(tables: Tables, run_date: str):
-    """Rows of the current dump of ``run_date`` and its delivery row.
+def snapshot_rows(tables: Tables, run_date: str | None = None):
+    """Rows of the current dump of ``run_date`` (default: today's UTC date)
+    and its delivery row.
 
     Raises :class:`SnapshotMissing` when the date has no file.  The filter on
     ``snapshot_date`` and ``file_id`` is pushed into the Parquet scan.
     """
+    if run_date is None:
+        run_date = datetime.now(timezone.utc).strftime("%Y-%m-%d")
     delivered = snapshot_file(tables.files, run_date)
     if delivered is None:
         raise SnapshotMissing(f"no dump file delivered for run date {run_date}")
