@@ -9,6 +9,7 @@ recompute the pipeline and a lost executor cannot lose it.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -171,10 +172,17 @@ def rebuild(spark: SparkSession, data_dir: str, root: str, as_of: str = DEFAULT_
     silver = write("silver", stages.silver(bronze, now),
                    valid=F.count_if(F.col("data_quality_flag") == VALID))
     gold = write("gold", stages.gold(silver, now), readings=F.sum("total_readings"))
-    write("bi", stages.bi(gold, as_of, now), readings=F.sum("total_readings"))
+    # bi and the two reports depend on gold only, so they run as concurrent
+    # Spark jobs once gold is stored.
     summary, weekly = stages.reports(gold, now)
-    write("city_summary", summary, readings=F.sum("total_readings"))
-    write("weekly_rollup", weekly, readings=F.sum("weekly_readings"))
+    downstream = [
+        ("bi", stages.bi(gold, as_of, now), {"readings": F.sum("total_readings")}),
+        ("city_summary", summary, {"readings": F.sum("total_readings")}),
+        ("weekly_rollup", weekly, {"readings": F.sum("weekly_readings")}),
+    ]
+    with ThreadPoolExecutor(max_workers=len(downstream)) as pool:
+        for done in [pool.submit(write, name, df, **metrics) for name, df, metrics in downstream]:
+            done.result()
     return Rebuild(root, audit)
 
 
