@@ -4,7 +4,7 @@ tables and on a copy full of NULLs, repeated rows and repeated keys."""
 import pytest
 
 from meteoframe.plans import deliveries, gold_jobs, pipeline, readings, silver_jobs
-from meteoframe.plans import reference_sql as sql
+from meteoframe.plans import result_sql as sql
 from oracle import assert_same_rows, duckdb_over
 
 PROCESSING_INSTANTS = {"ingested_at", "processed_at", "aggregated_at", "created_at", "generated_at", "loaded_at"}
