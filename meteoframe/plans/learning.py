@@ -145,17 +145,27 @@ def _season(month):
 
 
 def detect_sensor_anomalies(spark: SparkSession, data_dir: str, threshold: float = 3.0,
-                            min_readings: int = 5) -> DataFrame:
-    """Score every valid reading against its city, season and local hour.
-
-    The baseline of a (city, southern-hemisphere season, local hour) cell is
-    the mean and standard deviation of its valid temperatures; a reading's
-    score is its distance from the mean in deviations, and it is flagged when
-    the score exceeds ``threshold`` in a cell with at least ``min_readings``
-    readings.  Baselines are one row per cell, so the join back is cheap."""
+                            min_readings: int = 5, stuck_after: int = 4, drift_days: int = 7,
+                            drift_threshold: float = 1.5) -> DataFrame:
+    """Score every valid reading for how unusual it is, and flag stuck and
+    drifting sensors.
+
+    * ``score``: distance of the temperature from the mean of its (city,
+      southern-hemisphere season, local hour) cell in standard deviations;
+      ``is_anomaly`` when it exceeds ``threshold`` in a cell with at least
+      ``min_readings`` readings.  Cells are one row each, so the join back is
+      cheap.
+    * ``stuck_run``: length of the run of identical consecutive temperatures
+      the reading belongs to in its city's series; ``is_stuck`` from
+      ``stuck_after`` readings on.  Silver holds at most one reading per
+      city and hour, so a city's series is bounded by the time span.
+    * ``drift_score``: mean score of the city over the ``drift_days`` UTC days
+      ending on the reading's day; ``is_drifting`` when its size exceeds
+      ``drift_threshold`` (a sensor reading persistently warm or cold).
+    """
     layers = Layers.open(spark, data_dir)
     valid = keep_valid(layers.silver_measures).where(F.col("city").isNotNull() & F.col("timestamp").isNotNull()
-                                            & F.col("temperature").isNotNull() & ~F.isnan("temperature"))
+                                                     & F.col("temperature").isNotNull() & ~F.isnan("temperature"))
     placed = with_reporting_day(valid).withColumns({
         "season": _season(F.month("local_time")), "local_hour": F.hour("local_time")})
     cells = ["city", "season", "local_hour"]
@@ -166,9 +176,22 @@ def detect_sensor_anomalies(spark: SparkSession, data_dir: str, threshold: float
     scored = placed.join(baseline, cells).withColumn(
         "score", F.when(F.col("baseline_std") > 0,
                         (F.col("temperature") - F.col("baseline_mean")) / F.col("baseline_std")))
-    return scored.select(
+
+    series = Window.partitionBy("city").orderBy("timestamp")
+    changed = F.when(F.col("temperature") == F.lag("temperature").over(series), 0).otherwise(1)
+    runs = scored.withColumn("_run", F.sum(changed).over(series.rowsBetween(Window.unboundedPreceding, 0)))
+    runs = runs.withColumn("stuck_run", F.count(F.lit(1)).over(Window.partitionBy("city", "_run")))
+
+    daily = scored.groupBy("city", F.to_date("timestamp").alias("_day")).agg(F.avg("score").alias("_day_score"))
+    trailing = Window.partitionBy("city").orderBy(F.unix_date("_day")).rangeBetween(-(drift_days - 1), 0)
+    drift = daily.withColumn("drift_score", F.avg("_day_score").over(trailing)).drop("_day_score")
+    flagged = runs.withColumn("_day", F.to_date("timestamp")).join(drift, ["city", "_day"], "left")
+    return flagged.select(
         "surrogate_key", "city", "timestamp", "temperature", "season", "local_hour",
         F.round("baseline_mean", 2).alias("baseline_mean"), F.round("baseline_std", 3).alias("baseline_std"),
         "baseline_readings", F.round("score", 3).alias("score"),
         ((F.abs(F.col("score")) > threshold) & (F.col("baseline_readings") >= min_readings)).alias("is_anomaly"),
+        "stuck_run", (F.col("stuck_run") >= stuck_after).alias("is_stuck"),
+        F.round("drift_score", 3).alias("drift_score"),
+        (F.abs(F.col("drift_score")) > drift_threshold).alias("is_drifting"),
     )
