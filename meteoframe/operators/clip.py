@@ -16,7 +16,7 @@ short and a lost executor only repeats the current pass.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from meteoframe.functions import decimal_units, rounded_ratio
@@ -41,12 +41,14 @@ def sigma_clip(df: DataFrame, keys: list[str], value: str, k: float = 3.0, max_p
         )
         marked = state.join(stats, keys, "left").withColumn(
             "_drop", F.col("_kept") & (F.abs(F.col(value) - F.col("_mean")) > F.lit(k) * F.col("_sd")))
+        dropped = Observation()
         stepped = marked.withColumns({
             "_kept": F.col("_kept") & ~F.col("_drop"),
             "_passes": F.col("_passes") + F.max(F.col("_drop").cast("int")).over(group),
-        }).select(*keys, value, "_n", "_kept", "_passes", "_drop").checkpoint(eager=True)
-        state = stepped.drop("_drop")
-        if not stepped.where("_drop").take(1):
+        }).observe(dropped, F.count_if(F.col("_drop")).alias("dropped")).select(
+            *keys, value, "_n", "_kept", "_passes").checkpoint(eager=True)
+        state = stepped
+        if dropped.get["dropped"] == 0:
             break
     units = decimal_units(F.col(value))
     return state.groupBy(*keys).agg(
