@@ -44,6 +44,10 @@ def test_first_reading_per_hour_combines_before_the_shuffle(spark, small_dir):
     assert plan.count("Aggregate") >= 2
 
 
+def test_first_reading_per_hour_of_silver_limits_before_the_shuffle(spark, small_dir):
+    assert "WindowGroupLimit" in _plan(Layers.open(spark, small_dir).silver)
+
+
 def test_top_k_per_city_limits_before_the_shuffle(spark, small_dir):
     plan = _plan(gold_jobs.hottest_days_per_city_topk(spark, small_dir))
     assert "WindowGroupLimit" in plan
