@@ -36,6 +36,15 @@ log = logging.getLogger("meteoframe")
 DEFAULT_RUN_DATE = "2024-07-15"
 
 
+LANDING_AUDIT_SCHEMA = T.StructType([
+    T.StructField("run_date", T.StringType()),
+    T.StructField("source_file", T.StringType()),
+    T.StructField("rows_in_file", T.LongType()),
+    T.StructField("rows_read", T.LongType()),
+    T.StructField("rows_written", T.LongType()),
+])
+
+
 @dataclass
 class LandingReport:
     run_date: str
@@ -48,7 +57,8 @@ class LandingReport:
 def land(spark: SparkSession, data_dir: str, run_date: str, path: str, now: datetime | None = None) -> LandingReport:
     """Land the current dump of ``run_date`` into the staging table at ``path``,
     replacing its rows and schema.  Fails, writing nothing, when the date has
-    no dump file."""
+    no dump file.  Rows read, rows written (both counted during the write)
+    and rows per source file are logged and appended to ``<path>_audit``."""
     use_utc(spark)
     now = now or run_instant()
     tables = load_tables(spark, data_dir)
@@ -62,6 +72,9 @@ def land(spark: SparkSession, data_dir: str, run_date: str, path: str, now: date
     report = LandingReport(run_date, path, audit.result("read")["rows"], audit.result("written")["rows"], per_file)
     log.info("landed %s: %d rows read, %d written, per file %s", run_date, report.rows_read,
              report.rows_written, per_file)
+    audit_rows = [(run_date, source, int(rows), report.rows_read, report.rows_written)
+                  for source, rows in sorted(per_file.items())]
+    spark.createDataFrame(audit_rows, LANDING_AUDIT_SCHEMA).write.mode("append").parquet(f"{path}_audit")
     return report
 
 

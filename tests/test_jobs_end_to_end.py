@@ -35,3 +35,11 @@ def test_command_line_runner_writes_the_result(spark, small_dir, tmp_path):
     main(["gold_jobs.city_freshness", small_dir, out])
     written = spark.read.parquet(out)
     assert written.count() == gold_jobs.city_freshness(spark, small_dir).count() > 0
+
+
+def test_landing_appends_its_counts_to_an_audit_table(spark, small_dir, tmp_path):
+    root = str(tmp_path / "land")
+    staged = pipeline.land_snapshot(spark, small_dir, run_date="2024-07-15", root=root)
+    audit = spark.read.parquet(f"{root}/staging_audit").collect()
+    assert len(audit) == 1
+    assert audit[0]["rows_read"] == audit[0]["rows_written"] == audit[0]["rows_in_file"] == staged.count()
