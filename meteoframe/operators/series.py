@@ -152,3 +152,15 @@ def interpolate_hourly(df: DataFrame, entity: str, ts: str, value: str, max_gap_
     filled = F.when(close, F.round(linear.cast("decimal(38,12)"), digits).cast("double"))
     interpolated = gaps.select(entity, "hour_start", filled.alias(value), F.lit(True).alias("interpolated"))
     return observed.unionByName(interpolated)
+
+
+def value_runs(df: DataFrame, entity: str, ts: str, value: str, alias: str = "run_length") -> DataFrame:
+    """Length of the run of identical consecutive ``value`` readings each row
+    belongs to, in its entity's series ordered by ``ts``.
+
+    Meant for series with at most one row per entity and hour (silver), so an
+    entity's window is bounded by the time span."""
+    series = Window.partitionBy(entity).orderBy(ts)
+    changed = F.when(F.col(value) == F.lag(value).over(series), 0).otherwise(1)
+    runs = df.withColumn("_run", F.sum(changed).over(series.rowsBetween(Window.unboundedPreceding, 0)))
+    return runs.withColumn(alias, F.count(F.lit(1)).over(Window.partitionBy(entity, "_run"))).drop("_run")

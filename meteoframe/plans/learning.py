@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from meteoframe.functions import finite
 from meteoframe.operators import keep_valid, with_reporting_day
+from meteoframe.operators.series import value_runs
 from meteoframe.plans.derived import Layers
 
 FORECAST_TEST_START = "2024-12-01"
@@ -177,10 +178,7 @@ def detect_sensor_anomalies(spark: SparkSession, data_dir: str, threshold: float
         "score", F.when(F.col("baseline_std") > 0,
                         (F.col("temperature") - F.col("baseline_mean")) / F.col("baseline_std")))
 
-    series = Window.partitionBy("city").orderBy("timestamp")
-    changed = F.when(F.col("temperature") == F.lag("temperature").over(series), 0).otherwise(1)
-    runs = scored.withColumn("_run", F.sum(changed).over(series.rowsBetween(Window.unboundedPreceding, 0)))
-    runs = runs.withColumn("stuck_run", F.count(F.lit(1)).over(Window.partitionBy("city", "_run")))
+    runs = value_runs(scored, "city", "timestamp", "temperature", alias="stuck_run")
 
     daily = scored.groupBy("city", F.to_date("timestamp").alias("_day")).agg(F.avg("score").alias("_day_score"))
     trailing = Window.partitionBy("city").orderBy(F.unix_date("_day")).rangeBetween(-(drift_days - 1), 0)

@@ -146,3 +146,20 @@ def test_schema_report_lists_every_declared_column(spark, small_dir):
                                  learning.cluster_cities_by_climate, learning.detect_sensor_anomalies])
 def test_jobs_run_on_odd_tables(spark, odd_dir, job):
     assert job(spark, odd_dir).count() > 0
+
+
+def test_value_runs_match_brute_force(spark):
+    from meteoframe.operators.series import value_runs
+
+    series = {"A": [1.0, 1.0, 1.0, 2.0, 1.0, 1.0, 3.0, 3.0, 3.0, 3.0], "B": [5.0], "C": [4.0, 4.0]}
+    rows = [(c, i, v) for c, vs in series.items() for i, v in enumerate(vs)]
+    got = {(r["c"], r["i"]): r["run_length"]
+           for r in value_runs(spark.createDataFrame(rows, "c string, i int, v double"), "c", "i", "v").collect()}
+    for c, vs in series.items():
+        for i in range(len(vs)):
+            j, k = i, i
+            while j > 0 and vs[j - 1] == vs[i]:
+                j -= 1
+            while k + 1 < len(vs) and vs[k + 1] == vs[i]:
+                k += 1
+            assert got[(c, i)] == k - j + 1, (c, i)
