@@ -58,21 +58,18 @@ def registered_domain(host: Column) -> Column:
     return F.when(country & second.isin(*SECOND_LEVEL), F.substring_index(host, ".", -3)).otherwise(F.substring_index(host, ".", -2))
 
 
-def holding(groups: DataFrame) -> float:
-    """Prior outcomes that a group's estimate should weigh as, from the spread of the groups' shares.
+def holding(groups: DataFrame, prior: Column) -> float:
+    """Outcomes that the prior should weigh as, from how far the groups' shares lie from it.
 
     ``groups`` has the outcomes ``n`` and the ``blocked`` ones of each group.
-    Equal shares give a strong prior, shares of 0 and 1 a weak one.
+    Shares no further away than chance allows give a strong prior.
     """
-    r = groups.where("n > 0").agg(
-        F.count(F.lit(1)).alias("k"), F.sum("n").alias("n"), F.sum("blocked").alias("b"), F.sum(F.col("blocked") * F.col("blocked") / F.col("n")).alias("s")
+    n, chance = F.col("n"), prior * (1 - prior)
+    found = groups.where("n > 0").agg(
+        F.sum(n * (F.col("blocked") / n - prior) ** 2).alias("far"), F.sum(chance).alias("chance"), F.sum((n - 1) * chance).alias("more")
     ).first()
-    if not r["n"] or r["n"] <= r["k"] or not 0 < r["b"] < r["n"]:
-        return 10.0
-    share = r["b"] / r["n"]
-    chance = (r["k"] - 1) / r["n"]
-    alike = ((r["s"] / r["n"] - share**2) / (share * (1 - share)) - chance) / (1 - chance)
-    return 1 / min(max(alike, 0.001), 0.9) - 1
+    alike = (found["far"] - found["chance"]) / found["more"] if found["more"] else 0.1
+    return 1 / min(max(alike, 0.001), 0.5) - 1
 
 
 def reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
@@ -90,7 +87,7 @@ def reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
     overall = total["b"] / total["n"] if total["n"] else 0.5
 
     def shrunk(df: DataFrame, prior: Column, name: str) -> DataFrame:
-        weight = holding(df)
+        weight = holding(df, prior)
         return df.withColumn(name, (F.col("blocked") + weight * prior) / (F.col("n") + weight)).withColumn("weight", F.col("n") + weight)
 
     suffixes = shrunk(suffixes, F.lit(float(overall)), "of_suffix").select("suffix", "of_suffix")

@@ -34,15 +34,19 @@ class Kind(NamedTuple):
     repeats: int
 
 
-def dominated(filling: tuple[int, ...], waste: int, lengths: list[int]) -> bool:
-    """Whether one longer piece could stand for a piece of the filling, or for two of them, within its room."""
-    held = sorted(set(filling))
-    swaps = held + [a + b for i, a in enumerate(filling) for b in filling[i + 1 :]]
-    single = len(held)
-    for i, total in enumerate(swaps):
+def dominated(filling: tuple[int, ...], waste: int, counts: dict[int, int], lengths: list[int]) -> bool:
+    """Whether a longer piece could stand for one of the filling, or one as long or longer for two of them.
+
+    Such a piece must fit and be left over, and the filling is then no better.
+    """
+    singles = [(n, n + 1) for n in set(filling)]
+    pairs = [(a + b, a + b) for i, a in enumerate(filling) for b in filling[i + 1 :]]
+    for total, least in singles + pairs:
         at = bisect_right(lengths, total + waste) - 1
-        if at >= 0 and (lengths[at] > total or i >= single and lengths[at] == total):
-            return True
+        while at >= 0 and lengths[at] >= least:
+            if counts[lengths[at]] > filling.count(lengths[at]):
+                return True
+            at -= 1
     return False
 
 
@@ -73,7 +77,7 @@ def fillings(room: int, counts: dict[int, int], lengths: list[int], width: int,
         chosen, left = trail[-1][:2]
         found.append((left, chosen))
     found.sort(key=lambda x: (x[0], len(x[1])))
-    good = [x for waste, x in found[: 4 * width] if not dominated(x, waste, lengths)]
+    good = [x for waste, x in found[: 8 * width] if x and not dominated(x, waste, counts, lengths)]
     return (good or [found[0][1]])[:width]
 
 
