@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 #: Text bytes worked on at once; one longer text is still taken whole.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 
 
 def slices(batch: pa.RecordBatch, text: str, limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
