@@ -38,5 +38,7 @@ def add_columns(df: DataFrame, text: str, fields: StructType, compute: Callable[
             for part in slices(batch, text):
                 new = [x if isinstance(x, pa.Array) else pa.array(x) for x in compute(part.column(text))]
                 yield pa.RecordBatch.from_arrays([part.column(f.name) for f in kept] + new, names)
+                del new
+                pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, StructType(kept + fields.fields))

@@ -22,7 +22,7 @@ from meteoframe.llm.batches import add_columns
 from meteoframe.llm.words import split_words, take_runs
 
 #: Different words remembered by a worker before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 
 #: Letters that lower-casing and composing treat alone, then marks that start no contraction.
 PLAIN = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!-&(-/:-@\[-`{-~]*)$"
