@@ -39,15 +39,12 @@ def first_per_group(df: DataFrame, keys: list[str], order: list[Column], count_a
 
 
 def latest_version(df: DataFrame, key: str, version: str) -> DataFrame:
-    """Keep, for every non-NULL ``key``, the rows with its largest ``version``
-    (several rows when the latest version repeats); keep every NULL-key row.
+    """Keep, for every ``key``, the rows with its largest ``version`` (several
+    rows when the latest version repeats).
 
-    The latest version per key is a partial-then-final aggregate over just the
-    key and version columns, then a semi join on (key, version).  NULL keys
-    never enter the aggregate or the join, so they cannot pile up in one task,
-    and a key with very many rows is split by adaptive skew-join handling.
+    One shuffle by key: Spark plans the rank as a window group limit, so each
+    task first drops the older versions it holds itself.  Rows without a key
+    would all meet in one task, so the caller passes keyed rows only.
     """
-    keyed = df.where(F.col(key).isNotNull())
-    newest = keyed.groupBy(key).agg(F.max(version).alias(version))
-    kept = keyed.join(newest, [key, version], "left_semi")
-    return kept.unionByName(df.where(F.col(key).isNull()))
+    newest_first = Window.partitionBy(key).orderBy(F.col(version).desc())
+    return df.withColumn("_rank", F.rank().over(newest_first)).where(F.col("_rank") == 1).drop("_rank")

@@ -50,6 +50,18 @@ def upsert(target: DataFrame, source: DataFrame, key: str = "surrogate_key", che
     return untouched.unionByName(source.select(*target.columns))
 
 
+def replace_keys(target: DataFrame, source: DataFrame, key: str = "surrogate_key") -> DataFrame:
+    """Merge in which one key may stand for several rows, as a city-day under
+    two country spellings does: all target rows of a key that ``source`` holds
+    give way to the source's rows of that key.  NULL counts as a key here, so
+    repeating a merge changes nothing.  Store ``source`` first; it is read
+    three times."""
+    kept = target.join(source.select(key).where(F.col(key).isNotNull()), key, "left_anti")
+    if not source.where(F.col(key).isNull()).isEmpty():
+        kept = kept.where(F.col(key).isNotNull())
+    return kept.unionByName(source.select(*target.columns))
+
+
 def upsert_outcomes(target: DataFrame, source: DataFrame, key: str, compared: list[str]) -> DataFrame:
     """What an upsert would do, one row per outcome with a row count.
 

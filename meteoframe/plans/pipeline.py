@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meteoframe.functions.quality import VALID
+from meteoframe.operators.upsert import replace_keys
 from meteoframe.plans import stages
 from meteoframe.plans.derived import DEFAULT_AS_OF, Layers
 from meteoframe.session import run_instant, scratch_root, use_utc
@@ -30,6 +31,7 @@ from meteoframe.sources import (
     snapshot_rows,
     write_partitioned,
 )
+from meteoframe.sources.versioned import VersionedTable
 
 log = logging.getLogger("meteoframe")
 
@@ -54,13 +56,14 @@ class LandingReport:
     rows_per_file: dict = field(default_factory=dict)
 
 
-def land(spark: SparkSession, data_dir: str, run_date: str, path: str, now: datetime | None = None) -> LandingReport:
-    """Land the current dump of ``run_date`` into the staging table at ``path``,
+def land(spark: SparkSession, data_dir: str, run_date: str | None, path: str, now: datetime | None = None) -> LandingReport:
+    """Land the current dump of ``run_date`` (None: today, UTC) into the staging table at ``path``,
     replacing its rows and schema.  Fails, writing nothing, when the date has
     no dump file.  Rows read, rows written (both counted during the write)
     and rows per source file are logged and appended to ``<path>_audit``."""
     use_utc(spark)
     now = now or run_instant()
+    run_date = run_date or now.strftime("%Y-%m-%d")
     tables = load_tables(spark, data_dir)
     raw, delivered = snapshot_rows(tables, run_date)
     audit = WriteAudit()
@@ -78,7 +81,7 @@ def land(spark: SparkSession, data_dir: str, run_date: str, path: str, now: date
     return report
 
 
-def land_snapshot(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN_DATE,
+def land_snapshot(spark: SparkSession, data_dir: str, run_date: str | None = DEFAULT_RUN_DATE,
                   root: str | None = None) -> DataFrame:
     """Land one run date's dump into staging with lineage columns; returns the
     staging table."""
@@ -103,12 +106,26 @@ def load_bronze_upsert(spark: SparkSession, data_dir: str, target_date: str = "2
     return create_or_upsert(stages.bronze(second, now), f"{root}/bronze-1", f"{root}/bronze-2")
 
 
+def _merge_into(spark: SparkSession, source: DataFrame, root: str, name: str) -> DataFrame:
+    """Create the layer table ``name`` under ``root``, or merge ``source`` into
+    its latest version by key; writes a new version and returns it."""
+    table = VersionedTable(f"{root}/{name}")
+    done = table.versions(spark)
+    version = done[-1] + 1 if done else 0
+    if done:
+        incoming = VersionedTable(f"{root}/{name}_incoming")
+        incoming.write(source, version)
+        source = replace_keys(table.read(spark, done[-1]), incoming.read(spark, version))
+    table.write(source, version)
+    return table.read(spark, version)
+
+
 def clean_silver(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Quality-flag the bronze history and keep the first reading per city and
     UTC hour; writes and returns the silver table."""
     layers = Layers.open(spark, data_dir)
     root = root or scratch_root(spark, "silver")
-    return create_or_upsert(layers.silver, f"{root}/silver-previous", f"{root}/silver")
+    return _merge_into(spark, layers.silver, root, "silver")
 
 
 def build_gold_daily(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -116,7 +133,7 @@ def build_gold_daily(spark: SparkSession, data_dir: str, root: str | None = None
     returns the gold table."""
     layers = Layers.open(spark, data_dir)
     root = root or scratch_root(spark, "gold")
-    return create_or_upsert(layers.gold, f"{root}/gold-previous", f"{root}/gold")
+    return _merge_into(spark, layers.gold, root, "gold")
 
 
 def publish_bi_daily(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
@@ -124,7 +141,7 @@ def publish_bi_daily(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS
     """Gold rows with range, bands and freshness; writes and returns bi."""
     layers = Layers.open(spark, data_dir)
     root = root or scratch_root(spark, "bi")
-    return create_or_upsert(layers.bi(as_of), f"{root}/bi-previous", f"{root}/bi")
+    return _merge_into(spark, layers.bi(as_of), root, "bi")
 
 
 def _report(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:

@@ -165,9 +165,8 @@ SCHEMA_REPORT_SCHEMA = T.StructType([
 def validate_snapshot_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered reading columns checked against the declared raw schema.
 
-    Only the Parquet footers are read.  Loaders call
-    ``meteoframe.sources.require_raw_schema`` to stop on a missing or
-    mistyped column."""
-    records = _records(spark, data_dir)
+    Only the Parquet footers are read.  Every other job refuses readings with
+    a missing or mistyped column."""
+    records = load_tables(use_utc(spark), data_dir, check=False).records
     return spark.createDataFrame(schema_report(records), SCHEMA_REPORT_SCHEMA)
 

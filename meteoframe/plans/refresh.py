@@ -1,31 +1,33 @@
 """The scheduled daily refresh, replayed over time or resumed after a stop.
 
-A refresh of run date ``d`` lands that date's dump and upserts it through
-the layers:
+A refresh takes the current dump of a run date and merges it into the latest
+state of every layer, whatever dates were refreshed before it:
 
-* bronze: the dump's keyed rows are merged into bronze by reading key;
+* bronze: the dump's keyed rows are merged into bronze by reading key; its
+  readings without a key (NULL city or timestamp) replace those that an
+  earlier delivery of the same date left;
 * silver: the hours the dump touched are re-decided from all bronze rows of
   those hours (first reading per city and UTC hour) and merged into silver by
   key, so an earlier winner that loses its hour stays, as with a full
   recompute followed by a merge;
-* readings without a key (NULL city or timestamp) are never merged; the
-  quarantine job lists them;
 * gold: the business days whose silver rows changed are recomputed from all
   valid silver rows of those days and replace their gold rows;
+* the few silver and gold rows without a key are recomputed each time;
 * bi and the reports are recomputed from gold.
 
-Only the rows a dump touches are re-decided, so a day's work grows with the
-dump, not with the whole history.  Every layer of run date ``d`` is written
-as version ``d`` of its table; a layer whose version already exists is not
-run again, so a refresh that stopped between layers resumes where it stopped
-and ends with the tables a single complete run gives.
+Only the rows a dump touches are re-decided, but as Parquet tables are
+written whole, every refresh rewrites each layer.  Refreshes are numbered in
+the order they run, and ``runs`` records which delivered file each number
+belongs to: a delivery that is complete is not run again, a new delivery of a
+date is, and a refresh that stopped between layers is resumed first, with the
+tables a single complete run gives.
 """
 
 from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +39,7 @@ from meteoframe.plans.derived import DEFAULT_AS_OF, Layers
 from meteoframe.plans.stages import TIE_BREAK
 from meteoframe.schema import SILVER_COLUMNS
 from meteoframe.session import run_instant, scratch_root, use_utc
-from meteoframe.sources import current_files, load_tables, overwrite_layer
+from meteoframe.sources import load_tables, overwrite_layer, snapshot_rows
 from meteoframe.sources.versioned import VersionedTable
 
 log = logging.getLogger("meteoframe")
@@ -49,10 +51,6 @@ class RefreshInterrupted(RuntimeError):
     """Raised when a refresh is told to stop after a layer."""
 
 
-def _version(run_date: str) -> int:
-    return date.fromisoformat(run_date).toordinal()
-
-
 @dataclass(frozen=True)
 class Warehouse:
     """Layer tables of the daily refresh under one root folder."""
@@ -69,64 +67,112 @@ RUN_DAY = "_run_day"  # run date that last wrote a row of a refresh table
 def day_source(dump: DataFrame, now: datetime, run_day) -> DataFrame:
     """Bronze rows a dump contributes: one row per reading key (smallest
     measures first, so a dump repeating a key cannot make the merge
-    ambiguous).  Rows without a key (NULL city or timestamp) can never be
-    merged and are left to the quarantine job instead of piling up."""
+    ambiguous)."""
     keyed = stages.bronze(dump, now, keep=(F.lit(run_day).cast("date").alias(RUN_DAY),)).where(
         F.col("surrogate_key").isNotNull())
     return first_per_group(keyed, ["surrogate_key", RUN_DAY], [F.col(c) for c in TIE_BREAK])
 
 
-def _bronze(spark, tables, warehouse: Warehouse, run_date: str, now: datetime, version: int) -> None:
-    files = current_files(tables.files.where(F.col("snapshot_date") == run_date)).select("file_id")
-    dump = tables.records.where(F.col("snapshot_date") == run_date).join(files, "file_id", "left_semi")
-    source = day_source(dump, now, run_date)
+def keyless_source(dump: DataFrame, now: datetime, run_day) -> DataFrame:
+    """Bronze rows of a dump that have no key, as they were delivered."""
+    rows = dump.where(F.col("city").isNull() | F.col("timestamp").isNull())
+    return stages.bronze(rows, now, keep=(F.lit(run_day).cast("date").alias(RUN_DAY),))
+
+
+def keyless_silver(bronze: DataFrame, now: datetime) -> DataFrame:
+    """Silver rows of all bronze rows without a key, which form hours of their own."""
+    rows = stages.silver(bronze.where(F.col("surrogate_key").isNull()).drop(RUN_DAY), now)
+    return rows.withColumn(RUN_DAY, F.lit(None).cast("date"))
+
+
+def _keyed(df: DataFrame) -> DataFrame:
+    return df.where(F.col("surrogate_key").isNotNull())
+
+
+def _before(spark: SparkSession, table: VersionedTable, version: int) -> DataFrame | None:
+    """The state of a table that a refresh starts from; None for the first one."""
+    earlier = table.latest_before(spark, version)
+    return None if earlier is None else table.read(spark, earlier)
+
+
+def _bronze(spark, tables, warehouse: Warehouse, run_date: str, file_id: int, now: datetime, version: int) -> None:
+    dump = tables.records.where((F.col("snapshot_date") == run_date) & (F.col("file_id") == F.lit(file_id)))
+    keyed, keyless = day_source(dump, now, run_date), keyless_source(dump, now, run_date)
     table = warehouse.table("bronze")
-    base = table.read(spark, table.latest_before(spark, version))
-    merged = source if base is None else upsert(base, source, check=False)
-    table.write(merged, version)
+    base = _before(spark, table, version)
+    if base is not None:
+        keyed = upsert(_keyed(base), keyed, check=False)
+        others = F.col("surrogate_key").isNull() & (F.col(RUN_DAY) != F.lit(run_date).cast("date"))
+        keyless = base.where(others).unionByName(keyless)
+    table.write(keyed.unionByName(keyless), version)
 
 
 def _silver(spark, warehouse: Warehouse, run_date: str, now: datetime, version: int) -> None:
     """Re-decide the hours the day's bronze rows fall in and merge the winners."""
-    bronze = warehouse.table("bronze").read(spark, version).withColumn("_hour", hour_bucket(F.col("timestamp")))
+    stored = warehouse.table("bronze").read(spark, version)
+    bronze = _keyed(stored).withColumn("_hour", hour_bucket(F.col("timestamp")))
     hours = bronze.where(F.col(RUN_DAY) == F.lit(run_date).cast("date")).select("city", "_hour").distinct()
     touched = bronze.join(hours, ["city", "_hour"], "left_semi").drop("_hour")
     decided = stages.silver(touched.drop(RUN_DAY), now)
     candidates = decided.withColumn(RUN_DAY, F.lit(run_date).cast("date"))
     table = warehouse.table("silver")
-    base = table.read(spark, table.latest_before(spark, version))
-    merged = candidates if base is None else upsert(base, candidates, check=False)
-    table.write(merged, version)
+    base = _before(spark, table, version)
+    merged = candidates if base is None else upsert(_keyed(base), candidates, check=False)
+    table.write(merged.unionByName(keyless_silver(stored, now)), version)
 
 
 def _gold(spark, warehouse: Warehouse, run_date: str, now: datetime, version: int) -> None:
     """Recompute the city-days whose silver rows changed and replace their
     gold rows (all countries of a changed city-day, since the key leaves
     country out; a city-day left without valid readings loses its rows)."""
-    silver = with_reporting_day(warehouse.table("silver").read(spark, version))
+    stored = warehouse.table("silver").read(spark, version)
+    silver = with_reporting_day(_keyed(stored))
     days = silver.where(F.col(RUN_DAY) == F.lit(run_date).cast("date")).select("city", "reporting_day").distinct()
     touched = silver.join(days, ["city", "reporting_day"], "left_semi").select(*SILVER_COLUMNS)
-    candidates = stages.gold(touched, now)
+    keyless = stored.where(F.col("surrogate_key").isNull()).select(*SILVER_COLUMNS)
+    candidates = stages.gold(touched.unionByName(keyless), now)
     table = warehouse.table("gold")
-    base = table.read(spark, table.latest_before(spark, version))
-    if base is None:
-        merged = candidates
-    else:
+    base = _before(spark, table, version)
+    if base is not None:
         replaced = days.select(day_key(F.col("city"), F.col("reporting_day")).alias("surrogate_key"))
-        merged = base.join(replaced, "surrogate_key", "left_anti").unionByName(candidates)
-    table.write(merged, version)
+        candidates = _keyed(base).join(replaced, "surrogate_key", "left_anti").unionByName(candidates)
+    table.write(candidates, version)
+
+
+def _runs(spark: SparkSession, warehouse: Warehouse) -> dict[int, tuple[str, int]]:
+    """Run date and delivered file of every refresh begun so far, by number."""
+    table = warehouse.table("runs")
+    return {n: tuple(table.read(spark, n).first()) for n in table.versions(spark)}
 
 
 def daily_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse, run_date: str,
                   stop_after: str | None = None) -> None:
-    """Refresh bronze, silver and gold for one run date, skipping layers whose
-    version for this date is already written."""
+    """Refresh bronze, silver and gold with the current dump of one run date.
+
+    Does nothing if that very file is merged already.  A refresh that stopped
+    earlier, of this or another date, is completed first.  Raises
+    ``SnapshotMissing`` if the date has no dump."""
     use_utc(spark)
     tables = load_tables(spark, data_dir)
+    delivered = snapshot_rows(tables, run_date)[1]
+    runs = _runs(spark, warehouse)
+    asked = (run_date, delivered["file_id"])
+    if asked not in runs.values():
+        number = 1 + max([0, *runs, *warehouse.table("bronze").versions(spark)])
+        warehouse.table("runs").write(spark.createDataFrame([asked], "run_date string, file_id long"), number)
+        runs[number] = asked
+    complete = set(warehouse.table("gold").versions(spark))
+    for number, (date, file_id) in sorted(runs.items()):
+        if number not in complete:
+            _refresh(spark, tables, warehouse, date, file_id, number, stop_after if (date, file_id) == asked else None)
+
+
+def _refresh(spark, tables, warehouse: Warehouse, run_date: str, file_id: int, version: int,
+             stop_after: str | None) -> None:
+    """Write the layers of one refresh that are not written yet."""
     now = run_instant()
-    version = _version(run_date)
     steps = {
-        "bronze": lambda: _bronze(spark, tables, warehouse, run_date, now, version),
+        "bronze": lambda: _bronze(spark, tables, warehouse, run_date, file_id, now, version),
         "silver": lambda: _silver(spark, warehouse, run_date, now, version),
         "gold": lambda: _gold(spark, warehouse, run_date, now, version),
     }
@@ -176,14 +222,13 @@ def replay_daily_refresh_loop(spark: SparkSession, data_dir: str, as_of: str = D
 
 def seed_from_replay(spark: SparkSession, data_dir: str, warehouse: Warehouse, before: str) -> None:
     """Start the layer tables from a one-pass replay of every run date
-    before ``before`` (written as the version of the day before it)."""
+    before ``before`` (written as version 0)."""
     from meteoframe.plans.replay import replay_tables
 
     layers = Layers.open(spark, data_dir)
-    version = _version(before) - 1
     bronze, silver, gold = replay_tables(layers, layers.current.where(F.col("snapshot_date") < before))
     for name, table in (("bronze", bronze), ("silver", silver), ("gold", gold)):
-        warehouse.table(name).write(table, version)
+        warehouse.table(name).write(table, 0)
 
 
 def restart_interrupted_refresh(spark: SparkSession, data_dir: str, run_date: str = "2024-07-15",

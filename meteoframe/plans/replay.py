@@ -12,6 +12,7 @@ a few Spark jobs per date.  The tables it ends with can be stated directly:
   dates; silver keeps every key that ever won, in the version it had on the
   last date it won (an earlier winner that lost its hour stays, as merges
   never delete);
+* readings without a key are kept as delivered and form hours of their own;
 * gold is the daily statistics of the valid silver rows (each changed
   city-day is recomputed from all of its rows).
 
@@ -29,7 +30,7 @@ from meteoframe.functions import hour_bucket, quality_flag, quality_notes
 from meteoframe.operators import first_per_group
 from meteoframe.plans import stages
 from meteoframe.plans.derived import DEFAULT_AS_OF, Layers
-from meteoframe.plans.refresh import RUN_DAY, Warehouse, day_source, publish_gold
+from meteoframe.plans.refresh import RUN_DAY, Warehouse, day_source, keyless_silver, keyless_source, publish_gold
 from meteoframe.schema import BRONZE_COLUMNS, SILVER_COLUMNS
 from meteoframe.session import scratch_root
 
@@ -63,8 +64,9 @@ def replay_tables(layers: Layers, current: DataFrame) -> tuple[DataFrame, DataFr
         quality_notes().alias("data_quality_notes"),
         F.col("_last_win").alias(RUN_DAY),
     )
-    gold = stages.gold(silver.select(*SILVER_COLUMNS), now)
-    return bronze, silver, gold
+    keyless = keyless_source(current, now, F.to_date("snapshot_date"))
+    bronze, silver = bronze.unionByName(keyless), silver.unionByName(keyless_silver(keyless, now))
+    return bronze, silver, stages.gold(silver.select(*SILVER_COLUMNS), now)
 
 
 def replay_daily_refresh(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,

@@ -67,11 +67,13 @@ def bronze_history(current: DataFrame, now: datetime) -> DataFrame:
     ``current`` holds the current-delivery rows of every run date (with
     ``snapshot_date``).  For each non-NULL key only the rows of the latest run
     date holding it remain, as if the dates had been upserted in order;
-    NULL-key rows all remain.  The run date is compared as a date, a
-    fixed-width value the hash aggregate can keep.
+    NULL-key rows all remain.  Rows without a key are told by their city and
+    timestamp, a filter that reaches the scan.
     """
-    keyed = bronze(current, now, keep=(F.to_date("snapshot_date").alias("_run_day"),))
-    return latest_version(keyed, "surrogate_key", "_run_day").select(*BRONZE_COLUMNS)
+    has_key = F.col("city").isNotNull() & F.col("timestamp").isNotNull()
+    keyed = bronze(current.where(has_key), now, keep=(F.to_date("snapshot_date").alias("_run_day"),))
+    latest = latest_version(keyed, "surrogate_key", "_run_day").select(*BRONZE_COLUMNS)
+    return latest.unionByName(bronze(current.where(~has_key), now))
 
 
 def flagged(bronze_rows: DataFrame, now: datetime, rules=DEFAULT_RULES) -> DataFrame:

@@ -34,24 +34,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A large table already arrives in many file splits and is left alone; a
-    table stored as a few large row groups would otherwise run all of its
-    per-row work (keys, zones, flags) in a few tasks.  Spark's round-robin
-    repartition sorts rows first, so a retried task gets the same rows."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
+def load_tables(spark: SparkSession, data_dir: str, check: bool = True) -> Tables:
+    """Lazily open ``weather_records``, ``snapshot_files`` and ``city_zones``.
 
-def load_tables(spark: SparkSession, data_dir: str) -> Tables:
-    """Lazily open ``weather_records``, ``snapshot_files`` and ``city_zones``."""
+    Readings that lack a declared column or have one mistyped are refused, so
+    no job loads them; only a report on the schema turns ``check`` off."""
     read = spark.read.parquet
+    records = read(table_path(data_dir, "weather_records"))
     return Tables(
-        records=spread(read(table_path(data_dir, "weather_records"))),
+        records=require_raw_schema(records) if check else records,
         files=read(table_path(data_dir, "snapshot_files")),
         zones=read(table_path(data_dir, "city_zones")),
     )

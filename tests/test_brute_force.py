@@ -2,6 +2,7 @@
 brute-force computation, a tolerance or held-out accuracy."""
 
 import math
+from fractions import Fraction
 import os
 from datetime import datetime, timedelta
 
@@ -17,14 +18,14 @@ from meteoframe.session import use_utc
 
 
 def _clip_by_hand(values, k=3.0):
-    kept = list(values)
+    kept = [Fraction(str(v)) for v in values]
     passes = 0
     while True:
         passes += 1
         n = len(kept)
         mean = sum(kept) / n
-        sd = math.sqrt(max(sum(v * v for v in kept) / n - mean * mean, 0.0))
-        keep = [v for v in kept if abs(v - mean) <= k * sd]
+        variance = sum((v - mean) ** 2 for v in kept) / n
+        keep = [v for v in kept if (v - mean) ** 2 <= Fraction(k) ** 2 * variance]
         if len(keep) == len(kept):
             return len(kept), len(values) - len(kept), passes
         kept = keep
@@ -36,6 +37,8 @@ def test_sigma_clip_matches_brute_force(spark):
         "one_outlier": [20.0] * 20 + [45.0],
         "two_passes": [10.0] * 30 + [11.0] * 30 + [18.0, 19.5, 40.0],
         "single": [12.5],
+        "equal_tenths": [0.1] * 3,
+        "exactly_three_deviations": [0.1] * 9 + [0.7],
     }
     rows = [(g, v) for g, vs in groups.items() for v in vs]
     got = {r["g"]: r for r in sigma_clip(spark.createDataFrame(rows, "g string, t double"), ["g"], "t").collect()}

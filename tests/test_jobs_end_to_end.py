@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from meteoframe.__main__ import main
 from meteoframe.operators import AmbiguousMatch
 from meteoframe.plans import gold_jobs, pipeline
+from meteoframe.sources.raw import SnapshotMissing
 
 
 def _copy_tables(spark, source_dir, target_dir, records):
@@ -43,3 +44,10 @@ def test_landing_appends_its_counts_to_an_audit_table(spark, small_dir, tmp_path
     audit = spark.read.parquet(f"{root}/staging_audit").collect()
     assert len(audit) == 1
     assert audit[0]["rows_read"] == audit[0]["rows_written"] == audit[0]["rows_in_file"] == staged.count()
+
+
+def test_command_line_sets_the_run_date(spark, small_dir, tmp_path):
+    main(["pipeline.land_snapshot", small_dir, str(tmp_path / "landed"), "--set", "run_date=2024-03-10"])
+    assert {r["run_date"] for r in spark.read.parquet(str(tmp_path / "landed")).collect()} == {"2024-03-10"}
+    with pytest.raises(SnapshotMissing):  # today has no dump
+        main(["pipeline.land_snapshot", small_dir, str(tmp_path / "today")])
