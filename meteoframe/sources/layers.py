@@ -84,10 +84,5 @@ def create_or_upsert(source: DataFrame, current_path: str | None, out_path: str,
 def write_partitioned(df: DataFrame, path: str, columns: list[str]) -> None:
     """Write ``df`` partitioned by ``columns``; only the partitions present in
     ``df`` are replaced (dynamic partition overwrite)."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.hint("rebalance", *columns).write.mode("overwrite").partitionBy(*columns).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    writer = df.hint("rebalance", *columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*columns).parquet(path)

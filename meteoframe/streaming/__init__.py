@@ -1,27 +1,31 @@
 """Structured Streaming versions of landing, upserting and hourly state.
 
 Delivered dump files arrive in a landing folder; each file holds raw reading
-rows plus their ``file_id`` and ``snapshot_date``.  The delivery log
-(``snapshot_files``) is a static table joined to the stream for lineage and
-landing instants.  Every query keeps its progress in a checkpoint folder, so
-it can be stopped and restarted at any point without losing or repeating a
-file's rows.
+rows plus their ``file_id`` and ``snapshot_date``.  Path and landing instant
+come from the delivery log (``snapshot_files``), read anew for every
+micro-batch.  Every query keeps its progress in a checkpoint folder, so it can
+be stopped and restarted at any point without losing or repeating a file's
+rows.
 """
 
 from meteoframe.streaming.jobs import (
     DELIVERED_SCHEMA,
+    bronze_table,
     city_hour_counts_stream,
     daily_stats_watermark_stream,
+    first_reading_table,
+    hour_counts_table,
     hourly_first_reading_stream,
     land_files_stream,
+    late_row_alerts,
     late_row_alerts_stream,
     read_deliveries,
-    read_stream_table,
+    staging_history,
     upsert_bronze_stream,
 )
 
 __all__ = [
-    "DELIVERED_SCHEMA", "city_hour_counts_stream", "daily_stats_watermark_stream",
-    "hourly_first_reading_stream", "land_files_stream", "late_row_alerts_stream", "read_deliveries",
-    "read_stream_table", "upsert_bronze_stream",
+    "DELIVERED_SCHEMA", "bronze_table", "city_hour_counts_stream", "daily_stats_watermark_stream",
+    "first_reading_table", "hour_counts_table", "hourly_first_reading_stream", "land_files_stream",
+    "late_row_alerts", "late_row_alerts_stream", "read_deliveries", "staging_history", "upsert_bronze_stream",
 ]
