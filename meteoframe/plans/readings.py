@@ -132,7 +132,7 @@ def approx_heavy_cities(spark: SparkSession, data_dir: str, share: float = 0.01)
         "city", "approx_readings", (F.col("approx_readings") / F.lit(float(total))).alias("share"))
 
 
-def _normalised_name(col):
+def normalised_name(col):
     trimmed = F.regexp_replace(col, r"(?U)^\s+|\s+$", "")
     return F.lower(trimmed)
 
@@ -148,9 +148,9 @@ def unmapped_city_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("timestamp").alias("last_seen"),
     )
     unmapped = cities.join(tables.zones.select("city"), "city", "left_anti")
-    suggestions = tables.zones.groupBy(_normalised_name(F.col("city")).alias("_norm")).agg(
+    suggestions = tables.zones.groupBy(normalised_name(F.col("city")).alias("_norm")).agg(
         F.min("city").alias("suggested_city"))
-    return unmapped.withColumn("_norm", _normalised_name(F.col("city"))).join(
+    return unmapped.withColumn("_norm", normalised_name(F.col("city"))).join(
         suggestions, "_norm", "left").select("city", "readings", "first_seen", "last_seen", "suggested_city")
 
 

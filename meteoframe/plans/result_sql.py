@@ -124,6 +124,16 @@ SILVER_SQL = "WITH " + SILVER_CTE + "\nSELECT * EXCLUDE (snapshot_date) FROM sil
 
 GOLD_DAILY_SQL = "WITH " + GOLD_CTE + "\nSELECT * FROM gold"
 
+REPAIRED_GOLD_SQL = """WITH alike AS (
+  SELECT lower(regexp_replace(city, '^\\s+|\\s+$', '', 'g')) AS name, min(city) AS city FROM city_zones GROUP BY name
+), named AS (
+  SELECT r.* REPLACE (CASE WHEN r.city IN (SELECT city FROM city_zones) THEN r.city ELSE coalesce(a.city, r.city) END AS city)
+  FROM weather_records r LEFT JOIN alike a ON lower(regexp_replace(r.city, '^\\s+|\\s+$', '', 'g')) = a.name
+), repaired AS (
+  SELECT n.* REPLACE (CASE WHEN z.city IS NULL THEN n.country ELSE z.country END AS country)
+  FROM named n LEFT JOIN city_zones z ON n.city = z.city
+), """ + GOLD_CTE.replace("FROM weather_records r", "FROM repaired r") + "\nSELECT * FROM gold"
+
 BI_DAILY_SQL = "WITH " + BI_CTE + "\nSELECT * FROM bi"
 
 CITY_SUMMARY_SQL = "WITH " + GOLD_CTE + f"""

@@ -3,7 +3,7 @@ tables and on a copy full of NULLs, repeated rows and repeated keys."""
 
 import pytest
 
-from meteoframe.plans import deliveries, gold_jobs, pipeline, readings, silver_jobs
+from meteoframe.plans import deliveries, gold_jobs, pipeline, readings, repair, silver_jobs
 from meteoframe.plans import result_sql as sql
 from oracle import assert_same_rows, duckdb_over
 
@@ -12,6 +12,7 @@ PROCESSING_INSTANTS = {"ingested_at", "processed_at", "aggregated_at", "created_
 CASES = {
     "clean_silver": (pipeline.clean_silver, sql.SILVER_SQL),
     "build_gold_daily": (pipeline.build_gold_daily, sql.GOLD_DAILY_SQL),
+    "repair_city_names": (repair.repair_city_names, sql.REPAIRED_GOLD_SQL),
     "rebuild_all_layers": (pipeline.rebuild_all_layers, sql.GOLD_DAILY_SQL),
     "publish_bi_daily": (pipeline.publish_bi_daily, sql.BI_DAILY_SQL),
     "report_city_summary": (pipeline.report_city_summary, sql.CITY_SUMMARY_SQL),
@@ -73,7 +74,7 @@ def test_small_tables(spark, small_dir, name):
     assert_same_rows(job(spark, small_dir), duckdb_over(small_dir), statement, ignore=PROCESSING_INSTANTS)
 
 
-ODD_CASES = ["clean_silver", "build_gold_daily", "publish_bi_daily", "report_city_summary",
+ODD_CASES = ["clean_silver", "repair_city_names", "build_gold_daily", "publish_bi_daily", "report_city_summary",
              "first_reading_per_hour", "reading_change_log", "resolve_redelivered_snapshots",
              "ambiguous_key_check", "unmapped_city_report", "condition_frequency", "upsert_change_summary"]
 

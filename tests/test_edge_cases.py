@@ -185,3 +185,12 @@ def test_rows_schema_check_stops_a_bad_load(spark):
                                                            T.StructField("city", T.StringType())]))
     with pytest.raises(SchemaMismatch):
         require_raw_schema(bad)
+
+
+def test_misspelled_cities_take_the_listed_name_and_country(spark):
+    from meteoframe.plans.repair import with_listed_city
+    zones = spark.createDataFrame([("Perth", "AU"), ("PERTH", "NZ"), ("Hobart", "AU")], "city string, country string")
+    given = [("Perth", "x"), (" perth ", None), ("PERTH", "x"), ("hobart\t", "au"), ("Elsewhere", "x"), (None, "x")]
+    rows = with_listed_city(spark.createDataFrame(given, "city string, country string"), zones).collect()
+    assert sorted(map(tuple, rows), key=str) == sorted(
+        [("Perth", "AU"), ("PERTH", "NZ"), ("PERTH", "NZ"), ("Hobart", "AU"), ("Elsewhere", "x"), (None, "x")], key=str)
