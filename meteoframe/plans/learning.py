@@ -3,7 +3,7 @@ anomaly scores.
 
 Models are Spark ML estimators fitted on DataFrames, so training and scoring
 run on the executors; features come from window and group-by expressions
-over the gold and silver layers.
+over the gold and silver layers, stored before the first fit.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from meteoframe.functions import finite
 from meteoframe.operators import keep_valid, with_reporting_day
 from meteoframe.operators.series import value_runs
 from meteoframe.plans.derived import Layers
+from meteoframe.plans.pipeline import build_gold_daily
+from meteoframe.session import scratch_root
 
 FORECAST_TEST_START = "2024-12-01"
 
@@ -38,8 +40,7 @@ def forecast_next_day_temperature(spark: SparkSession, data_dir: str,
     the season.  A linear model is fitted on days before ``test_start`` that
     follow a day with data; it is scored on later days that follow one.
     """
-    layers = Layers.open(spark, data_dir)
-    gold = layers.gold.where(F.col("city").isNotNull() & F.col("reporting_day").isNotNull()
+    gold = build_gold_daily(spark, data_dir).where(F.col("city").isNotNull() & F.col("reporting_day").isNotNull()
                              & F.col("avg_temperature").isNotNull())
     day_number = F.unix_date(F.col("reporting_day"))
     entity = Window.partitionBy("city", "country")
@@ -90,6 +91,9 @@ def impute_missing_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
         *[finite(F.col(c)).cast("double").alias(c) for c in IMPUTE_FEATURES],
         F.sin(angle).alias("season_sin"), F.cos(angle).alias("season_cos"),
     )
+    path = f"{scratch_root(spark, 'impute')}/features"  # stored, as fitting and scoring both read them
+    rows.write.parquet(path)
+    rows = spark.read.parquet(path)
     known = (F.col("data_quality_flag") == "valid") & F.col("actual").isNotNull() & ~F.isnan("actual")
     holdout = F.col("surrogate_key").endswith("0")
     labelled = rows.withColumn("_known", known).withColumn("holdout", F.col("_known") & holdout)
@@ -114,8 +118,7 @@ def cluster_cities_by_climate(spark: SparkSession, data_dir: str, k: int = 4, se
     A city's profile is its mean daily temperature and humidity in each
     calendar month (12 + 12 values; a month without data takes the city's
     overall mean), standardised and clustered with k-means."""
-    layers = Layers.open(spark, data_dir)
-    gold = layers.gold.where(F.col("city").isNotNull() & F.col("reporting_day").isNotNull())
+    gold = build_gold_daily(spark, data_dir).where(F.col("city").isNotNull() & F.col("reporting_day").isNotNull())
     months = list(range(1, 13))
     by_month = gold.withColumn("_month", F.month("reporting_day"))
     profile = by_month.groupBy("city").pivot("_month", months).agg(
