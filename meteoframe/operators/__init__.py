@@ -10,9 +10,11 @@ from meteoframe.operators.daily import (
     weekly_rollup,
     with_reporting_day,
 )
+from meteoframe.operators.nearby import nearest_places
 
 __all__ = [
     "AmbiguousMatch", "ambiguous_keys", "upsert", "upsert_outcomes",
     "first_per_group", "latest_version",
     "bi_rows", "city_summary", "daily_stats", "keep_valid", "weekly_rollup", "with_reporting_day",
+    "nearest_places",
 ]

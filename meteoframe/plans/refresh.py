@@ -223,12 +223,10 @@ def replay_daily_refresh_loop(spark: SparkSession, data_dir: str, as_of: str = D
 def seed_from_replay(spark: SparkSession, data_dir: str, warehouse: Warehouse, before: str) -> None:
     """Start the layer tables from a one-pass replay of every run date
     before ``before`` (written as version 0)."""
-    from meteoframe.plans.replay import replay_tables
+    from meteoframe.plans.replay import store_replay
 
     layers = Layers.open(spark, data_dir)
-    bronze, silver, gold = replay_tables(layers, layers.current.where(F.col("snapshot_date") < before))
-    for name, table in (("bronze", bronze), ("silver", silver), ("gold", gold)):
-        warehouse.table(name).write(table, 0)
+    store_replay(layers, layers.current.where(F.col("snapshot_date") < before), warehouse)
 
 
 def restart_interrupted_refresh(spark: SparkSession, data_dir: str, run_date: str = "2024-07-15",
@@ -248,3 +246,38 @@ def restart_interrupted_refresh(spark: SparkSession, data_dir: str, run_date: st
         log.info("%s; resuming", stopped)
     daily_refresh(spark, data_dir, warehouse, run_date)
     return publish(spark, warehouse, as_of)
+
+
+def seed_from_rebuild(spark: SparkSession, data_dir: str, warehouse: Warehouse, without: str) -> None:
+    """Start the layer tables from a clean rebuild of every run date but
+    ``without`` (written as version 0)."""
+    layers = Layers.open(spark, data_dir)
+    now, others = layers.now, layers.current.where(F.col("snapshot_date") != without)
+
+    def write(name: str, df: DataFrame) -> DataFrame:
+        warehouse.table(name).write(df, 0)
+        return warehouse.table(name).read(spark, 0)
+
+    bronze = write("bronze", stages.bronze_history(others, now, keep=(F.to_date("snapshot_date").alias(RUN_DAY),)))
+    silver = write("silver", stages.silver(bronze, now).withColumn(RUN_DAY, F.lit(None).cast("date")))
+    write("gold", stages.gold(silver.select(*SILVER_COLUMNS), now))
+
+
+def backfill_run_date(spark: SparkSession, data_dir: str, run_date: str = "2024-07-15",
+                      as_of: str = DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
+    """Refresh one missed run date onto tables that already hold newer dates;
+    overwrites bi and both reports and returns bi.
+
+    The run merged last wins: readings that a newer date delivered too take
+    the values of the missed file.  A ``root`` that holds layer tables is
+    refreshed as it is; an empty one starts from a rebuild of all other run
+    dates.  Raises ``SnapshotMissing``, writing nothing, if the date has no
+    dump.  Running it again merges nothing new."""
+    use_utc(spark)
+    snapshot_rows(load_tables(spark, data_dir), run_date)
+    warehouse = Warehouse(root or scratch_root(spark, "backfill"))
+    if not warehouse.table("gold").versions(spark):
+        seed_from_rebuild(spark, data_dir, warehouse, run_date)
+    daily_refresh(spark, data_dir, warehouse, run_date)
+    publish(spark, warehouse, as_of)
+    return spark.read.parquet(f"{warehouse.root}/bi")

@@ -30,8 +30,9 @@ from meteoframe.functions import hour_bucket, quality_flag, quality_notes
 from meteoframe.operators import first_per_group
 from meteoframe.plans import stages
 from meteoframe.plans.derived import DEFAULT_AS_OF, Layers
+from meteoframe.plans.pipeline import build_gold_daily
 from meteoframe.plans.refresh import RUN_DAY, Warehouse, day_source, keyless_silver, keyless_source, publish_gold
-from meteoframe.schema import BRONZE_COLUMNS, SILVER_COLUMNS
+from meteoframe.schema import BRONZE_COLUMNS, GOLD_COLUMNS, SILVER_COLUMNS
 from meteoframe.session import scratch_root
 
 
@@ -40,9 +41,9 @@ def _newest(df: DataFrame) -> DataFrame:
     return first_per_group(df, ["surrogate_key"], [-F.unix_date(F.col(RUN_DAY))])
 
 
-def replay_tables(layers: Layers, current: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Bronze, silver and gold after refreshing every run date of
-    ``current`` (current-delivery rows with ``snapshot_date``) in order."""
+def replay_tables(layers: Layers, current: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Bronze and silver after refreshing every run date of ``current``
+    (current-delivery rows with ``snapshot_date``) in order."""
     now = layers.now
     events = day_source(current, now, F.to_date("snapshot_date")).withColumn(
         "_hour", hour_bucket(F.col("timestamp")))
@@ -65,8 +66,18 @@ def replay_tables(layers: Layers, current: DataFrame) -> tuple[DataFrame, DataFr
         F.col("_last_win").alias(RUN_DAY),
     )
     keyless = keyless_source(current, now, F.to_date("snapshot_date"))
-    bronze, silver = bronze.unionByName(keyless), silver.unionByName(keyless_silver(keyless, now))
-    return bronze, silver, stages.gold(silver.select(*SILVER_COLUMNS), now)
+    return bronze.unionByName(keyless), silver.unionByName(keyless_silver(keyless, now))
+
+
+def store_replay(layers: Layers, current: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Write the replayed tables as the warehouse's first version and return gold.
+
+    Gold is computed from the stored silver, so silver is built once."""
+    for name, table in zip(("bronze", "silver"), replay_tables(layers, current)):
+        warehouse.table(name).write(table, 0)
+    silver = warehouse.table("silver").read(layers.spark, 0).select(*SILVER_COLUMNS)
+    warehouse.table("gold").write(stages.gold(silver, layers.now), 0)
+    return warehouse.table("gold").read(layers.spark, 0)
 
 
 def replay_daily_refresh(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
@@ -75,7 +86,33 @@ def replay_daily_refresh(spark: SparkSession, data_dir: str, as_of: str = DEFAUL
     writes bronze, silver, gold, bi and the reports and returns gold."""
     layers = Layers.open(spark, data_dir)
     warehouse = Warehouse(root or scratch_root(spark, "replay"))
-    bronze, silver, gold = replay_tables(layers, layers.current)
-    for name, table in (("bronze", bronze), ("silver", silver), ("gold", gold)):
-        warehouse.table(name).write(table, 0)
-    return publish_gold(spark, warehouse.table("gold").read(spark, 0), warehouse.root, as_of)
+    return publish_gold(spark, store_replay(layers, layers.current, warehouse), warehouse.root, as_of)
+
+
+def refresh_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold rows where the daily refresh has drifted from a clean rebuild.
+
+    A merge never deletes, so readings that lost their hour to an earlier one
+    go on counting in the refreshed table.  One row per city, country and
+    business day that differs: ``leftover`` if a rebuild has no such row, else
+    ``changed``, with the readings and the mean temperature of both tables.
+    Many rows, or large differences, say that a rebuild is due."""
+    layers = Layers.open(spark, data_dir)
+    refreshed = store_replay(layers, layers.current, Warehouse(scratch_root(spark, "drift")))
+    return gold_drift(refreshed, build_gold_daily(spark, data_dir))
+
+
+def gold_drift(refreshed: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Rows of one gold table that another lacks or states differently; NULL equals NULL."""
+    keys = ["city", "country", "reporting_day"]
+    values = [c for c in GOLD_COLUMNS if c not in (*keys, "surrogate_key", "aggregated_at")]
+    old = refreshed.select(*keys, F.struct(*values).alias("_refreshed"))
+    new = rebuilt.select(*[F.col(c).alias(f"_{c}") for c in keys], F.struct(*values).alias("_rebuilt"))
+    same_day = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys]
+    readings = lambda side: F.coalesce(f"{side}.total_readings", F.lit(0)).cast("long")
+    return old.join(new, same_day, "left").where(~F.col("_refreshed").eqNullSafe(F.col("_rebuilt"))).select(
+        *keys,
+        F.when(F.col("_rebuilt").isNull(), "leftover").otherwise("changed").alias("difference"),
+        readings("_refreshed").alias("refreshed_readings"), readings("_rebuilt").alias("rebuilt_readings"),
+        F.col("_refreshed.avg_temperature").alias("refreshed_avg_temp"),
+        F.col("_rebuilt.avg_temperature").alias("rebuilt_avg_temp"))

@@ -666,3 +666,83 @@ SELECT city, strftime(timezone('UTC', "timestamp"), '%Y-%m') AS month, CAST(coun
 FROM ({_SILVER_PLACED}) WHERE temperature IS NOT NULL AND NOT isnan(temperature)
   AND feels_like IS NOT NULL AND NOT isnan(feels_like)
 GROUP BY ALL"""
+
+def _distance(a: str, b: str) -> str:
+    """Distance of two places along a straight line, on a sphere of radius 1."""
+    axes = ("cos(radians({0}.latitude)) * cos(radians({0}.longitude))",
+            "cos(radians({0}.latitude)) * sin(radians({0}.longitude))", "sin(radians({0}.latitude))")
+    return "round(sqrt(" + " + ".join(f"pow({x.format(a)} - {x.format(b)}, 2)" for x in axes) + "), 12)"
+
+
+NEIGHBOUR_STATION_CHECK_SQL = "WITH " + SILVER_CTE + f""",
+daily AS (
+  SELECT city, {REPORTING_DAY} AS reporting_day, {rounded_mean_sql('temperature')} AS avg_temperature
+  FROM ({_SILVER_PLACED}) WHERE temperature IS NOT NULL AND NOT isnan(temperature)
+    AND city IN (SELECT city FROM city_zones)
+  GROUP BY ALL
+),
+departures AS (
+  SELECT d.*, {rounded_value_sql('avg_temperature - usual')} AS departure
+  FROM daily d JOIN (SELECT city, {rounded_mean_sql('avg_temperature')} AS usual FROM daily GROUP BY city) u USING (city)
+),
+places AS (SELECT * FROM city_zones WHERE city IN (SELECT city FROM daily)),
+neighbours AS (
+  SELECT a.city, b.city AS neighbour FROM places a JOIN places b ON a.city <> b.city
+  QUALIFY row_number() OVER (PARTITION BY a.city ORDER BY {_distance('a', 'b')}, b.city) <= 5
+),
+around AS (
+  SELECT n.city, d.reporting_day, count(*) AS neighbours, {rounded_mean_sql('departure')} AS neighbour_departure
+  FROM neighbours n JOIN departures d ON d.city = n.neighbour GROUP BY ALL
+)
+SELECT d.city, d.reporting_day, d.avg_temperature, d.departure,
+       CAST(coalesce(a.neighbours, 0) AS BIGINT) AS neighbours, a.neighbour_departure,
+       {rounded_value_sql('departure - neighbour_departure')} AS excess
+FROM departures d LEFT JOIN around a ON a.city = d.city AND a.reporting_day = d.reporting_day"""
+
+
+def _latest_of(table: str, new: str, same: str) -> str:
+    """Rows of ``new``, and those of ``table`` whose key it does not hold."""
+    return f"""
+  SELECT {same} FROM {new}
+  UNION ALL
+  SELECT {same} FROM {table} WHERE surrogate_key IS NOT NULL
+    AND surrogate_key NOT IN (SELECT surrogate_key FROM {new} WHERE surrogate_key IS NOT NULL)"""
+
+
+def backfill_sql(run_date: str) -> str:
+    """BI rows after ``run_date`` was merged into tables built from all other run dates.
+
+    ``late_`` tables are the rebuild without the date; ``merged_`` ones are
+    decided anew over bronze with the date's file merged last."""
+    order = ("temperature", "feels_like", "humidity", "wind_speed", "pressure", "country", "description",
+             "wind_direction", "visibility", "weather_category")
+    ranked = ", ".join(f"{c} NULLS LAST" for c in order)
+    merged = _renamed_chain("merged_", "unused")
+    hours, days = merged.index("merged_flagged AS ("), merged.index("merged_valid_days AS (")
+    decided = merged[hours:days].replace("merged_silver AS (", "decided AS (")
+    recomputed = merged[days:].replace("merged_gold AS (", "recomputed AS (")
+    columns = f"surrogate_key, {RAW}, data_quality_flag"
+    return "".join((
+        "WITH ", CURRENT_ROWS_CTE, f""",
+other_rows AS (SELECT * FROM current_rows WHERE snapshot_date <> '{run_date}')""",
+        _renamed_chain("late_", "other_rows"), f""",
+missed AS (
+  SELECT {READING_KEY} AS surrogate_key, {RAW}, 'weather_api_sql' AS source_system, snapshot_date
+  FROM current_rows WHERE snapshot_date = '{run_date}'
+  QUALIFY surrogate_key IS NULL OR row_number() OVER (PARTITION BY surrogate_key ORDER BY {ranked}) = 1
+),
+merged_bronze AS (
+  SELECT * FROM missed
+  UNION ALL
+  SELECT * FROM late_bronze WHERE surrogate_key IS NULL
+    OR surrogate_key NOT IN (SELECT surrogate_key FROM missed WHERE surrogate_key IS NOT NULL)
+),
+""", decided, f"""merged_silver AS ({_latest_of('late_silver', 'decided', columns)}
+),
+""", recomputed, f""",
+gold AS ({_latest_of('late_gold', 'recomputed', '*')}
+)""", BI_CTE[len(GOLD_CTE):], """
+SELECT * FROM bi"""))
+
+
+BACKFILL_SQL = backfill_sql("2024-07-15")

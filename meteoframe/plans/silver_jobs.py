@@ -6,12 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meteoframe.functions import compass_sector, day_hours, hour_bucket, rounded_mean, wind_speed_class
+from meteoframe.functions import compass_sector, day_hours, hour_bucket, rounded_difference, rounded_mean, wind_speed_class
 from meteoframe.functions.quality import INVALID, SUSPECT, VALID
-from meteoframe.operators import keep_valid, with_reporting_day
+from meteoframe.operators import keep_valid, nearest_places, with_reporting_day
 from meteoframe.operators.clip import sigma_clip
 from meteoframe.operators.series import interpolate_hourly
 from meteoframe.plans.derived import Layers
+from meteoframe.session import scratch_root
 
 
 def _valid_placed(layers: Layers) -> DataFrame:
@@ -179,3 +180,32 @@ def feels_like_offset_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
         rounded_mean(F.col("temperature")).alias("avg_temperature"),
         rounded_mean(F.col("feels_like")).alias("avg_feels_like"),
     )
+
+
+def neighbour_station_check(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Each city's daily temperature departure beside that of its ``k`` nearest cities.
+
+    A day's departure is its mean temperature less the city's mean over all
+    its days.  Weather is shared with the surroundings, so a large ``excess``
+    over the neighbours' mean departure points at the station.  Covers valid
+    readings of cities in the city lookup; neighbours are chosen among the
+    cities that have such readings on any day."""
+    layers = Layers.open(spark, data_dir)
+    listed = layers.tables.zones.groupBy("city").agg(F.min(F.struct("latitude", "longitude")).alias("_at"))
+    readings = with_reporting_day(_valid_temperatures(layers)).join(listed, "city", "left_semi")
+    daily = readings.groupBy("city", "reporting_day").agg(rounded_mean(F.col("temperature")).alias("avg_temperature"))
+    path = f"{scratch_root(spark, 'neighbours')}/daily"  # stored, as it is read several times
+    daily.write.parquet(path)
+    daily = spark.read.parquet(path)
+    usual = daily.groupBy("city").agg(rounded_mean(F.col("avg_temperature")).alias("_usual"))
+    departures = daily.join(usual, "city").withColumn(
+        "departure", rounded_difference(F.col("avg_temperature"), F.col("_usual"))).drop("_usual")
+    places = listed.join(usual, "city", "left_semi").select("city", "_at.*")
+    beside = nearest_places(places, k).join(
+        departures.select(F.col("city").alias("neighbour"), "reporting_day", "departure"), "neighbour")
+    around = beside.groupBy("city", "reporting_day").agg(
+        F.count(F.lit(1)).alias("neighbours"), rounded_mean(F.col("departure")).alias("neighbour_departure"))
+    return departures.join(around, ["city", "reporting_day"], "left").select(
+        "city", "reporting_day", "avg_temperature", "departure",
+        F.coalesce("neighbours", F.lit(0)).cast("long").alias("neighbours"), "neighbour_departure",
+        rounded_difference(F.col("departure"), F.col("neighbour_departure")).alias("excess"))

@@ -61,19 +61,19 @@ def bronze(staged: DataFrame, now: datetime, keep: tuple[str, ...] = ()) -> Data
     )
 
 
-def bronze_history(current: DataFrame, now: datetime) -> DataFrame:
+def bronze_history(current: DataFrame, now: datetime, keep: tuple = ()) -> DataFrame:
     """Bronze history of many run dates at once.
 
     ``current`` holds the current-delivery rows of every run date (with
     ``snapshot_date``).  For each non-NULL key only the rows of the latest run
     date holding it remain, as if the dates had been upserted in order;
     NULL-key rows all remain.  Rows without a key are told by their city and
-    timestamp, a filter that reaches the scan.
+    timestamp, a filter that reaches the scan.  ``keep`` carries extra columns.
     """
     has_key = F.col("city").isNotNull() & F.col("timestamp").isNotNull()
-    keyed = bronze(current.where(has_key), now, keep=(F.to_date("snapshot_date").alias("_run_day"),))
-    latest = latest_version(keyed, "surrogate_key", "_run_day").select(*BRONZE_COLUMNS)
-    return latest.unionByName(bronze(current.where(~has_key), now))
+    keyed = bronze(current.where(has_key), now, keep=(F.to_date("snapshot_date").alias("_delivered"), *keep))
+    latest = latest_version(keyed, "surrogate_key", "_delivered").drop("_delivered")
+    return latest.unionByName(bronze(current.where(~has_key), now, keep=keep))
 
 
 def flagged(bronze_rows: DataFrame, now: datetime, rules=DEFAULT_RULES) -> DataFrame:

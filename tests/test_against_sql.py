@@ -3,7 +3,7 @@ tables and on a copy full of NULLs, repeated rows and repeated keys."""
 
 import pytest
 
-from meteoframe.plans import deliveries, gold_jobs, pipeline, readings, repair, silver_jobs
+from meteoframe.plans import deliveries, gold_jobs, pipeline, readings, refresh, repair, silver_jobs
 from meteoframe.plans import result_sql as sql
 from oracle import assert_same_rows, duckdb_over
 
@@ -64,6 +64,8 @@ CASES = {
     "late_reading_impact": (gold_jobs.late_reading_impact, sql.LATE_READING_IMPACT_SQL),
     "file_quality_scorecard": (deliveries.file_quality_scorecard, sql.FILE_QUALITY_SCORECARD_SQL),
     "pressure_tendency": (silver_jobs.pressure_tendency, sql.PRESSURE_TENDENCY_SQL),
+    "neighbour_station_check": (silver_jobs.neighbour_station_check, sql.NEIGHBOUR_STATION_CHECK_SQL),
+    "backfill_run_date": (refresh.backfill_run_date, sql.BACKFILL_SQL),
     "feels_like_offset_monthly": (silver_jobs.feels_like_offset_monthly, sql.FEELS_LIKE_OFFSET_MONTHLY_SQL),
 }
 
@@ -76,7 +78,8 @@ def test_small_tables(spark, small_dir, name):
 
 ODD_CASES = ["clean_silver", "repair_city_names", "build_gold_daily", "publish_bi_daily", "report_city_summary",
              "first_reading_per_hour", "reading_change_log", "resolve_redelivered_snapshots",
-             "ambiguous_key_check", "unmapped_city_report", "condition_frequency", "upsert_change_summary"]
+             "ambiguous_key_check", "unmapped_city_report", "condition_frequency", "upsert_change_summary",
+             "neighbour_station_check", "backfill_run_date"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)

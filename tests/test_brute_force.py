@@ -2,6 +2,7 @@
 brute-force computation, a tolerance or held-out accuracy."""
 
 import math
+import random
 from fractions import Fraction
 import os
 from datetime import datetime, timedelta
@@ -10,6 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from meteoframe.operators import nearest_places
 from meteoframe.operators.clip import sigma_clip
 from meteoframe.operators.series import interpolate_hourly
 from meteoframe.plans import learning, readings, silver_jobs
@@ -166,3 +168,77 @@ def test_value_runs_match_brute_force(spark):
             while k + 1 < len(vs) and vs[k + 1] == vs[i]:
                 k += 1
             assert got[(c, i)] == k - j + 1, (c, i)
+
+
+def test_nearest_places_match_brute_force(spark):
+    rng = random.Random(4)
+    places = [(f"town {i}", rng.gauss(-33, 2), rng.gauss(150, 2)) for i in range(150)]
+    places += [(f"far {i}", rng.uniform(-90, 90), rng.uniform(-180, 180)) for i in range(60)]
+    places += [("b", 0.0, 1.0), ("a", 0.0, -1.0), ("middle", 0.0, 0.0), ("twin", 0.0, 0.0), ("date line", 0.0, 180.0),
+               ("nowhere", None, 5.0)]
+
+    def apart(p, q):
+        (u, v), (x, y) = [[math.radians(c) for c in z[1:]] for z in (p, q)]
+        chord = math.sin((u - x) / 2) ** 2 + math.cos(u) * math.cos(x) * math.sin((v - y) / 2) ** 2
+        return round(2 * math.sqrt(chord), 11)
+
+    located = [p for p in places if p[1] is not None]
+    expected = {p[0]: {q[0] for q in sorted((q for q in located if q is not p), key=lambda q: (apart(p, q), q[0]))[:3]}
+                for p in located}
+    schema = "city string, latitude double, longitude double"
+    got = {}
+    for r in nearest_places(spark.createDataFrame(places, schema), 3).collect():
+        got.setdefault(r["city"], set()).add(r["neighbour"])
+    assert got == expected
+    few = nearest_places(spark.createDataFrame(places[:2], schema), 3)
+    assert sorted(tuple(r) for r in few.collect()) == [("town 0", "town 1"), ("town 1", "town 0")]
+    assert nearest_places(spark.createDataFrame([], schema), 3).count() == 0
+
+
+def _made_up_readings(spark, folder, series):
+    """A data folder with hourly readings (city, hour, temperature, humidity) made up for the test."""
+    start = datetime(2024, 1, 1, 0, 30)
+    rows = [(1, city, "AU", float(t), float(t), int(h), "rain", 1.0, 1, 1000, 100, "Rain", start + timedelta(hours=hour),
+             "2024-12-31", 1) for city, hour, t, h in series]
+    spark.createDataFrame(rows, """id long, city string, country string, temperature double, feels_like double,
+        humidity int, description string, wind_speed double, wind_direction int, pressure int, visibility int,
+        weather_category string, timestamp timestamp, snapshot_date string, file_id long""").write.parquet(
+        f"{folder}/weather_records.parquet")
+    spark.createDataFrame([(1, "2024-12-31", "/in/1", start, 1)], """file_id long, snapshot_date string,
+        file_path string, landed_at timestamp, row_count long""").write.parquet(f"{folder}/snapshot_files.parquet")
+    spark.createDataFrame([("Perth", "AU", "WA", "Australia/Perth", -32.0, 116.0, 5)], """city string, country string,
+        state string, time_zone string, latitude double, longitude double, elevation_m int""").write.parquet(
+        f"{folder}/city_zones.parquet")
+
+
+def test_cities_of_one_climate_share_a_cluster(spark, tmp_path):
+    use_utc(spark)
+    climates = {"hot": (35, 20), "cold": (2, 60), "humid": (24, 95), "mild": (18, 45)}
+    _made_up_readings(spark, str(tmp_path), [
+        (f"{name} {i}", 24 * 10 * day, t + i * 0.3 + day % 3, h + i % 2)
+        for name, (t, h) in climates.items() for i in range(5) for day in range(36)])
+    groups = {}
+    for r in learning.cluster_cities_by_climate(spark, str(tmp_path)).collect():
+        groups.setdefault(r["city"].split()[0], set()).add(r["cluster"])
+    assert sorted(len(g) for g in groups.values()) == [1, 1, 1, 1]
+    assert len(set.union(*groups.values())) == 4
+
+
+def test_stuck_drifting_and_odd_readings_are_flagged(spark, tmp_path):
+    use_utc(spark)
+    rng = random.Random(8)
+    normal = lambda hour: round(20 + 5 * math.sin(hour * math.pi / 12) + rng.gauss(0, 0.5), 2)
+    hours = range(24 * 60)
+    series = [("healthy", h, normal(h), 50) for h in hours]
+    series += [("spike", h, 45 if h == 700 else normal(h), 50) for h in hours]
+    series += [("stuck", h, 21.5 if 600 <= h < 612 else normal(h), 50) for h in hours]
+    series += [("drifting", h, normal(h) + (8 if h >= 24 * 50 else 0), 50) for h in hours]
+    _made_up_readings(spark, str(tmp_path), series)
+    found = learning.detect_sensor_anomalies(spark, str(tmp_path)).toPandas()
+    found["hour"] = (found.timestamp - pd.Timestamp(2024, 1, 1)) // pd.Timedelta(hours=1)
+    at = lambda flag, city: set(found[found[flag].fillna(False).astype(bool) & (found.city == city)].hour)
+    assert at("is_anomaly", "spike") >= {700}
+    assert at("is_stuck", "stuck") == set(range(600, 612))
+    assert not at("is_stuck", "healthy") and not at("is_drifting", "healthy")
+    drifting = at("is_drifting", "drifting")
+    assert drifting and min(drifting) >= 24 * 50 and max(hours) in drifting

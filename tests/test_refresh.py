@@ -10,6 +10,7 @@ from meteoframe.plans import pipeline, refresh, replay
 from meteoframe.plans.derived import Layers
 from meteoframe.session import scratch_root
 from meteoframe.sources import SchemaMismatch
+from meteoframe.sources.raw import SnapshotMissing
 
 PROCESSING = ["ingested_at", "processed_at", "aggregated_at", "created_at"]
 
@@ -26,9 +27,10 @@ def test_replay_in_one_pass_equals_refreshing_date_by_date(spark, odd_dir):
     for run_date in dates:
         refresh.daily_refresh(spark, odd_dir, warehouse, run_date)
     layers = Layers.open(spark, odd_dir)
-    tables = replay.replay_tables(layers, layers.current.where(F.col("snapshot_date") <= dates[-1]))
-    for name, table in zip(("bronze", "silver", "gold"), tables):
-        assert _same(table, warehouse.table(name).read(spark)), name
+    replayed = refresh.Warehouse(scratch_root(spark, "replayed"))
+    replay.store_replay(layers, layers.current.where(F.col("snapshot_date") <= dates[-1]), replayed)
+    for name in refresh.LAYERS:
+        assert _same(replayed.table(name).read(spark), warehouse.table(name).read(spark)), name
 
 
 def test_resumed_refresh_equals_one_complete_run(spark, small_dir):
@@ -45,8 +47,8 @@ description string, wind_speed double, wind_direction int, pressure int, visibil
 timestamp timestamp, snapshot_date string, file_id long"""
 
 
-def _reading(city, hour, temperature, run_date, file_id, country="AU"):
-    at = None if hour is None else datetime(2024, 1, 20 + hour // 24, hour % 24, 30, tzinfo=timezone.utc)
+def _reading(city, hour, temperature, run_date, file_id, country="AU", minute=30):
+    at = None if hour is None else datetime(2024, 1, 20 + hour // 24, hour % 24, minute, tzinfo=timezone.utc)
     return (1, city, country, temperature, 1.0, 50, "rain", 1.0, 1, 1000, 100, "Rain", at, run_date, file_id)
 
 
@@ -123,3 +125,28 @@ def test_mistyped_readings_are_refused_before_any_write(spark, tmp_path):
         with pytest.raises(SchemaMismatch):
             load()
     assert not root.exists()
+
+
+def test_missed_date_is_merged_onto_newer_ones(spark, tmp_path):
+    folder, root = str(tmp_path / "in"), tmp_path / "out"
+    readings = [_reading("Perth", 1, 10.0, "2024-01-22", 1), _reading("Perth", 49, 20.0, "2024-01-24", 2),
+                _reading("Perth", 1, 12.0, "2024-01-24", 2), _reading("Perth", 25, 15.0, "2024-01-23", 3),
+                _reading("Perth", 1, 14.0, "2024-01-23", 3)]
+    _write(spark, folder, readings, [(1, "2024-01-22", 1), (2, "2024-01-24", 2), (3, "2024-01-23", 3)])
+    with pytest.raises(SnapshotMissing):
+        refresh.backfill_run_date(spark, folder, "2024-01-25", root=str(root))
+    assert not root.exists()
+    for _ in range(2):
+        bi = refresh.backfill_run_date(spark, folder, "2024-01-23", root=str(root))
+        assert sorted(r["avg_temperature"] for r in bi.collect()) == [14.0, 15.0, 20.0]
+
+
+def test_drift_audit_finds_readings_that_lost_their_hour(spark, tmp_path):
+    folder = str(tmp_path / "in")
+    readings = [_reading("Perth", 1, 10.0, "2024-01-22", 1), _reading("Perth", 1, 20.0, "2024-01-23", 2, minute=5),
+                _reading("Hobart", 1, 10.0, "2024-01-22", 1), _reading("Hobart", 1, 99.0, "2024-01-23", 2, minute=5),
+                _reading("Sydney", 1, 10.0, "2024-01-22", 1), _reading("Sydney", 1, 11.0, "2024-01-23", 2),
+                _reading(None, 1, 10.0, "2024-01-22", 1)]
+    _write(spark, folder, readings, [(1, "2024-01-22", 1), (2, "2024-01-23", 2)])
+    found = {r["city"]: tuple(r)[3:] for r in replay.refresh_drift_audit(spark, folder).collect()}
+    assert found == {"Perth": ("changed", 2, 1, 15.0, 20.0), "Hobart": ("leftover", 1, 0, 10.0, None)}
