@@ -145,27 +145,35 @@ def _keyed_current(tables) -> DataFrame:
 
 
 def ambiguous_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reading keys repeated within one run date's current dump."""
+    """Reading keys repeated within one run date's current dump.
+
+    Repeated keys are found on the keys alone; only their rows are then read
+    with all values and compared."""
     tables = _tables(spark, data_dir)
     keyed = _keyed_current(tables)
-    grouped = keyed.groupBy("snapshot_date", "surrogate_key").agg(
+    key = ["snapshot_date", "surrogate_key"]
+    repeated = keyed.groupBy(*key).agg(F.count(F.lit(1)).alias("occurrences")).where(F.col("occurrences") > 1)
+    compared = keyed.join(repeated, key).groupBy(*key).agg(
         F.min("city").alias("city"),
         F.min("timestamp").alias("timestamp"),
-        F.count(F.lit(1)).alias("occurrences"),
+        F.first("occurrences").alias("occurrences"),
         F.count_distinct(F.struct(*VALUE_COLUMNS)).alias("versions"),
     )
-    return grouped.where(F.col("occurrences") > 1).withColumn("identical", F.col("versions") == 1)
+    return compared.withColumn("identical", F.col("versions") == 1)
 
 
 def reading_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corrections of readings: consecutive run dates re-sending a key with
     different values.  Keys repeated within a run date are left out.
 
-    Versions are first reduced to one row per key and run date, so a key's
-    window holds at most one row per run date."""
+    Keys that two or more run dates hold are found on the keys alone, and only
+    their rows are read with all values.  These are reduced to one row per key
+    and run date, so a key's window holds at most one row per run date."""
     tables = _tables(spark, data_dir)
     keyed = _keyed_current(tables)
-    versions = keyed.groupBy("surrogate_key", "snapshot_date").agg(
+    sent_again = keyed.groupBy("surrogate_key").agg(
+        F.min("snapshot_date").alias("_first"), F.max("snapshot_date").alias("_last")).where("_first < _last")
+    versions = keyed.join(sent_again, "surrogate_key", "left_semi").groupBy("surrogate_key", "snapshot_date").agg(
         F.count(F.lit(1)).alias("_n"),
         F.min(F.struct("city", "timestamp", *VALUE_COLUMNS)).alias("_v"),
     )
