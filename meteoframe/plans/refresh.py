@@ -39,7 +39,7 @@ from meteoframe.plans.derived import DEFAULT_AS_OF, Layers
 from meteoframe.plans.stages import TIE_BREAK
 from meteoframe.schema import SILVER_COLUMNS
 from meteoframe.session import run_instant, scratch_root, use_utc
-from meteoframe.sources import load_tables, overwrite_layer, snapshot_rows
+from meteoframe.sources import load_tables, snapshot_rows
 from meteoframe.sources.versioned import VersionedTable
 
 log = logging.getLogger("meteoframe")
@@ -186,13 +186,14 @@ def _refresh(spark, tables, warehouse: Warehouse, run_date: str, file_id: int, v
 
 
 def publish_gold(spark: SparkSession, gold: DataFrame, root: str, as_of: str) -> DataFrame:
-    """Write bi and both reports from a gold table; returns gold."""
+    """Write bi and both reports from a gold table; returns gold.
+
+    Each is written as a new version, so a stop halfway leaves the last one whole."""
     now = run_instant()
-    warehouse = Warehouse(root)
-    overwrite_layer(stages.bi(gold, as_of, now), f"{warehouse.root}/bi")
     summary, weekly = stages.reports(gold, now)
-    overwrite_layer(summary, f"{warehouse.root}/city_summary")
-    overwrite_layer(weekly, f"{warehouse.root}/weekly_rollup")
+    for name, rows in (("bi", stages.bi(gold, as_of, now)), ("city_summary", summary), ("weekly_rollup", weekly)):
+        table = Warehouse(root).table(name)
+        table.write(rows, 1 + max(table.versions(spark), default=-1))
     return gold
 
 
@@ -266,7 +267,7 @@ def seed_from_rebuild(spark: SparkSession, data_dir: str, warehouse: Warehouse,
 def backfill_run_date(spark: SparkSession, data_dir: str, run_date: str = "2024-07-15",
                       as_of: str = DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
     """Refresh one missed run date onto tables that already hold newer dates;
-    overwrites bi and both reports and returns bi.
+    publishes bi and both reports anew and returns bi.
 
     The run merged last wins: readings that a newer date delivered too take
     the values of the missed file.  A ``root`` that holds layer tables is
@@ -280,4 +281,4 @@ def backfill_run_date(spark: SparkSession, data_dir: str, run_date: str = "2024-
         seed_from_rebuild(spark, data_dir, warehouse, run_date)
     daily_refresh(spark, data_dir, warehouse, run_date)
     publish(spark, warehouse, as_of)
-    return spark.read.parquet(f"{warehouse.root}/bi")
+    return warehouse.table("bi").read(spark)
