@@ -1,12 +1,19 @@
-"""Approximate nearest neighbours by cosine over balanced posting lists.
+"""Nearest neighbours by cosine over balanced posting lists.
 
 Centroids of a bounded sample cut the space into lists of like size.  A
 vector near a boundary is posted to several lists.  Centroids are searched
-through an in-memory graph of their neighbours, and a query visits the lists
-whose centroids are not much further than its nearest one.  Lists longer
-than a block are compared block by block, so a crowded region is shared by
-many tasks and nothing is left out.  Candidates are scored exactly, in
-double precision, on the original vectors.
+through an in-memory graph of their neighbours, and a query first visits the
+lists whose centroids are not much further than its nearest one.
+
+The answers found there bound the angle within which better ones can lie.  By
+the triangle inequality this rules out lists that are too far away for their
+width; the query is compared with all others, however many there are, so the
+answers are those of a comparison with every vector.  Well separated vectors
+leave few lists; evenly spread ones leave nearly all.
+
+Lists longer than a block are compared block by block, so a crowded region is
+shared by many tasks and nothing is left out.  Candidates are scored exactly,
+in double precision, on the original vectors.
 """
 
 from __future__ import annotations
@@ -17,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StructField, StructType
 
 from meteoframe.llm.storage import stored
 
@@ -30,9 +37,11 @@ class Settings(NamedTuple):
     sample_per_list: int = 32  # vectors that centroids are fitted on, for each list
     copies: int = 2  # lists that one vector is posted to at most
     boundary: float = 1.15  # distance, over the nearest, within which it is posted again
-    probes: int = 80  # lists that a query visits at most
-    reach: float = 3.0  # distance, over the nearest, within which it visits lists
-    block: int = 8192  # candidates compared at once
+    probes: int = 80  # lists that a query visits at most for its first answers
+    reach: float = 3.0  # distance, over the nearest, within which it visits these
+    block: int = 8192  # vectors of one list compared in one task
+    regions: int = 64  # groups of lists that the rest of the search is shared out by, at least
+    region_size: int = 65536  # vectors of one region compared in one task
 
 
 class Graph(NamedTuple):
@@ -127,7 +136,8 @@ def post(vectors: DataFrame, graph: Graph, most: int, ratio: float, spread: bool
 
     These are up to ``most`` lists within ``ratio`` times the distance of the
     nearest.  With ``spread``, a list is passed over if its centroid is
-    nearer to that of a list already taken than to the vector.
+    nearer to that of a list already taken than to the vector.  ``home``
+    marks the nearest list, ``distance`` is that to the list's centroid.
     """
     kept = vectors.columns
 
@@ -143,9 +153,39 @@ def post(vectors: DataFrame, graph: Graph, most: int, ratio: float, spread: bool
                         taken[:, j] &= ~((between < distance[:, j : j + 1]) & taken[:, :j]).any(1) & (taken[:, :j].sum(1) < most)
                 row, at = np.nonzero(taken)
                 columns = [part.column(c).take(pa.array(row)) for c in kept]
-                yield pa.RecordBatch.from_arrays([pa.array(found[row, at].astype(np.int32)), *columns], ["list", *kept])
+                made = [pa.array(found[row, at].astype(np.int32)), pa.array(at == 0), pa.array(distance[row, at].astype(np.float64))]
+                yield pa.RecordBatch.from_arrays([*made, *columns], ["list", "home", "distance", *kept])
 
-    return vectors.mapInArrow(run, StructType([StructField("list", IntegerType()), *vectors.schema.fields]))
+    made = [StructField("list", IntegerType()), StructField("home", BooleanType()), StructField("distance", DoubleType())]
+    return vectors.mapInArrow(run, StructType([*made, *vectors.schema.fields]))
+
+
+def angle(cosine: np.ndarray) -> np.ndarray:
+    """The angles of cosines that rounding may have moved out of range."""
+    return np.arccos(np.clip(cosine, -1, 1))
+
+
+def visit_open(queries: DataFrame, centroids: np.ndarray, width: np.ndarray, region: np.ndarray) -> DataFrame:
+    """One row per region (as ``list``) that may hold an answer to each query (id, vector, least).
+
+    ``width`` is the largest angle between a list's centroid and its vectors,
+    ``least`` the score that an answer must reach.
+    """
+    slack = 0.005  # far above the rounding of angles from single precision
+    order = np.argsort(region, kind="stable")
+    numbers, starts = np.unique(region[order], return_index=True)
+
+    def run(batches):
+        for batch in batches:
+            for start in range(0, batch.num_rows, 512):
+                part = batch.slice(start, 512)
+                within = angle(part.column("least").to_numpy())[:, None] + width + slack
+                is_open = angle(unit(matrix(part.column("vector"))) @ centroids.T) <= within
+                row, at = np.nonzero(np.logical_or.reduceat(is_open[:, order], starts, axis=1))
+                columns = [part.column(c).take(pa.array(row)) for c in ("id", "vector")]
+                yield pa.RecordBatch.from_arrays([pa.array(numbers[at].astype(np.int32)), *columns], ["list", "id", "vector"])
+
+    return queries.mapInArrow(run, StructType([StructField("list", IntegerType()), queries.schema["id"], queries.schema["vector"]]))
 
 
 def compare(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
@@ -156,8 +196,9 @@ def compare(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
         there = matrix(candidates["vector"].combine_chunks())
         there_length = np.sqrt((there * there).sum(1))
         scaled = there / there_length[:, None]
-        for start in range(0, queries.num_rows, 256):
-            part = queries.slice(start, 256)
+        step = max(1, (1 << 21) // len(ids))  # bounds the scores held at once
+        for start in range(0, queries.num_rows, step):
+            part = queries.slice(start, step)
             own = part["id"].to_numpy()
             here = matrix(part["vector"].combine_chunks())
             length = np.sqrt((here * here).sum(1))
@@ -172,10 +213,25 @@ def compare(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     return pa.table({c: np.concatenate([np.empty(0, kinds[c]), *x]) for c, x in made.items()})
 
 
+def best(posted: DataFrame, visits: DataFrame, k: int, block: int) -> DataFrame:
+    """(query_id, rank, vec_id, score) of the best ``k`` vectors among those posted to the lists that each query visits."""
+    blocks = lambda df, name: df.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / block).alias(name))
+    grid = F.broadcast(blocks(posted, "posted_blocks").join(blocks(visits, "visit_blocks"), "list"))
+    own = lambda count: F.pmod(F.xxhash64("id"), F.col(count))
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    cell = ["list", "p", "v"]
+    there = posted.join(grid, "list").select("list", own("posted_blocks").alias("p"), every("visit_blocks").alias("v"), "id", "vector")
+    here = visits.join(grid, "list").select("list", every("posted_blocks").alias("p"), own("visit_blocks").alias("v"), "id", "vector")
+    found = here.groupBy(*cell).cogroup(there.groupBy(*cell)).applyInArrow(lambda a, b: compare(a, b, k), "query_id long, vec_id long, score double")
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    return once.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
 def nearest(
     vectors: DataFrame, is_query: Column, k: int = 5, vec_id: str = "vec_id", vector: str = "embedding", settings: Settings = Settings()
 ) -> DataFrame:
-    """(query_id, rank, vec_id, score) of the ``k`` nearest vectors found for each query.
+    """(query_id, rank, vec_id, score) of the ``k`` nearest vectors of each query.
 
     Ties go to the smaller id.  Vectors that are null or zero, hold null or
     non-finite components, or differ in length from most others take no part.
@@ -193,15 +249,15 @@ def nearest(
     different = rows.withColumn("_n", F.row_number().over(alike)).where(F.col("_n") <= k + 1).select("id", "vector")
     posted = stored(post(different, graph, settings.copies, settings.boundary, True), "posted")
     visits = stored(post(rows.where("asked").select("id", "vector"), graph, settings.probes, settings.reach, False), "visits")
-
-    blocks = lambda df, name: df.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / settings.block).alias(name))
-    grid = F.broadcast(blocks(posted, "posted_blocks").join(blocks(visits, "visit_blocks"), "list"))
-    own = lambda count: F.pmod(F.xxhash64("id"), F.col(count))
-    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
-    cell = ["list", "p", "v"]
-    there = posted.join(grid, "list").select("list", own("posted_blocks").alias("p"), every("visit_blocks").alias("v"), "id", "vector")
-    here = visits.join(grid, "list").select("list", every("posted_blocks").alias("p"), own("visit_blocks").alias("v"), "id", "vector")
-    found = here.groupBy(*cell).cogroup(there.groupBy(*cell)).applyInArrow(lambda a, b: compare(a, b, k), "query_id long, vec_id long, score double")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    return once.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    first = best(posted, visits, k, settings.block).where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("least"))
+    asked = rows.where("asked").select("id", "vector").join(first, "id", "left").withColumn("least", F.coalesce("least", F.lit(-1.0)))
+
+    home = posted.where("home")
+    width = np.full(len(graph.centroids), -np.inf)  # lists that are nobody's home stay closed
+    for r in home.groupBy("list").agg(F.max("distance").alias("distance")).collect():
+        width[r["list"]] = angle(1 - r["distance"])
+    regions = min(len(width), max(settings.regions, sizes[0]["count"] // settings.region_size))
+    region = np.argmax(graph.centroids @ balanced_centroids(graph.centroids, regions).T, 1)
+    region_of = F.element_at(F.lit(region.tolist()), F.col("list") + 1).cast("int")
+    open_visits = visit_open(stored(asked, "asked"), graph.centroids, width, region)
+    return best(home.withColumn("list", region_of), open_visits, k, settings.region_size)
