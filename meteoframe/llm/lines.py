@@ -98,14 +98,14 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def judge(
-    docs: DataFrame, host: str = "source", text: str = "text", share: float = 0.1, least: int = 20, remaining: float = 0.5, shortest: int = 20
+    docs: DataFrame, host: str = "source", text: str = "text", least: int = 20, remaining: float = 0.5, shortest: int = 20
 ) -> DataFrame:
     """Add word and line statistics, ``base_failed``, ``boilerplate`` and ``kept``; ``text`` is dropped.
 
     A document fails the base rules with under ``shortest`` words or over 30%
     of its words in repeated windows.  ``boilerplate`` lists the hashes of its
-    lines that stand in more than ``least`` documents of its host and in more
-    than ``share`` of them.  It is kept if it passes the base rules and, without
+    lines that stand in more than ``least`` different documents of its host,
+    however many documents the host has.  It is kept if it passes the base rules and, without
     these lines, still has ``shortest`` words and ``remaining`` of all its
     words.  Documents without a host share one.
     """
@@ -113,9 +113,8 @@ def judge(
     keyed = docs.withColumn("_host", F.coalesce(F.concat(F.lit("="), F.col(host)), F.lit(""))).withColumn("_content", content)
     measured = stored(measure(keyed, text).drop(text), "lines")
     lines = measured.select("_host", "_content", F.inline("lines")).where("line != 0")
-    documents = measured.groupBy("_host").agg(F.countDistinct("_content").alias("_documents"))
-    spread = lines.groupBy("_host", "line").agg(F.countDistinct("_content").alias("_standing")).where(F.col("_standing") > least)
-    common = spread.join(documents, "_host").where(F.col("_standing") > share * F.col("_documents")).select("_host", "line")
+    standing = lines.groupBy("_host", "line").agg(F.countDistinct("_content").alias("_standing"))
+    common = standing.where(F.col("_standing") > least).select("_host", "line")
     per_text = lines.groupBy("_host", "_content", "line").agg(F.max("words").alias("words"), F.count(F.lit(1)).alias("n"))
     copies = measured.groupBy("_host", "_content").agg(F.count(F.lit(1)).alias("copies"))
     lost = (
