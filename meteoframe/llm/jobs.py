@@ -110,10 +110,18 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group; rows without an id stay."""
-    prints = stored(simhash.with_fingerprint(docs.select("doc_id", "text")).drop("text"), "simhash")
-    again = simhash.near_duplicates(prints).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(again, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each near-duplicate group, that with the smallest id; rows without an id stay.
+
+    Ids may repeat: rows are numbered, and those with one id are chosen from by fingerprint and a hash of all columns.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    hashed = rows.select("doc_id", "text", "_row", F.xxhash64(*docs.columns).alias("_content"))
+    prints = stored(simhash.with_fingerprint(hashed).drop("text"), "simhash")
+    grouped = stored(simhash.near_duplicates(prints).where("doc_id is not null"), "groups")
+    order = F.struct("doc_id", "fingerprint", "_content", "_row")
+    first = grouped.groupBy("component_print").agg(F.min(order).alias("_first")).select(F.col("_first._row").alias("_row"))
+    again = grouped.join(first, "_row", "left_anti").select("_row")
+    return rows.join(again, "_row", "left_anti").select(*docs.columns)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> toxicity.Model:

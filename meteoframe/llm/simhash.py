@@ -152,11 +152,12 @@ def sorted_links(anchor: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id") -> DataFrame:
-    """Add ``component_id`` to documents with a ``fingerprint``.
+    """Add ``component_id`` and ``component_print`` to documents with a ``fingerprint``.
 
     It is the smallest ``doc_id`` reachable over links of at most 2 differing
     bits, the document's own included; null only if no document reached has
-    an id.  Documents without words share fingerprint 0 and are linked like
+    an id.  ``component_print`` is one fingerprint of the group, which tells
+    groups apart even if ids repeat.  Documents without words share fingerprint 0 and are linked like
     any others.  ``docs`` is read twice, so store it first.
     """
     distinct = stored(docs.groupBy("fingerprint").agg(F.min(doc_id).alias("first_id")), "fingerprints")
@@ -168,8 +169,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id") -> DataFrame:
     groups = connected_components(links)
     named = groups.join(distinct, groups.node == distinct.fingerprint).select("node", "component", "first_id")
     least = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    moved = named.join(least, "component").select(F.col("node").alias("fingerprint"), "component_id")
+    moved = named.join(least, "component").select(F.col("node").alias("fingerprint"), "component", "component_id")
     of_print = distinct.join(moved, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")
+        "fingerprint",
+        F.coalesce("component_id", "first_id").alias("component_id"),
+        F.coalesce("component", "fingerprint").alias("component_print"),
     )
-    return docs.drop("component_id").join(of_print, "fingerprint")
+    return docs.drop("component_id", "component_print").join(of_print, "fingerprint")
