@@ -35,7 +35,7 @@ PATTERNS = {
     "access": re.compile(r"AKIA[A-Z0-9]{14,}"),
     "hex": re.compile(r"[0-9a-f]{16,}"),
     "login": re.compile(r"""\b(?:user(?:name)?|login|account|client_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9._@-]{3,}""", re.ASCII | re.IGNORECASE),
-    "key": re.compile(r"(?<![A-Za-z0-9+/=])(?=[A-Z0-9+/]*[a-z])(?=[a-z0-9+/]*[A-Z])(?=[A-Za-z+/]*[0-9])[A-Za-z0-9+/]{32,64}={0,2}(?![A-Za-z0-9+/=])"),
+    "key": re.compile(r"(?<![A-Za-z0-9+/=])(?=[A-Z0-9+/]*[a-z])(?=[a-z0-9+/]*[A-Z])(?=[A-Za-z+/]*[0-9])[A-Za-z0-9+/]{32,}={0,2}(?![A-Za-z0-9+/=])"),
     "endpoint": re.compile(r"""\b[a-z][a-z0-9+.-]{1,15}://[^\s"'<>]+""", re.ASCII | re.IGNORECASE),
 }
 
