@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoframe.llm import credentials, hosts, language, learning, lines, mixing, neighbours, packing, rulefit, simhash, tokens, toxicity
+from meteoframe.llm import credentials, hosts, language, learning, lines, mixing, neighbours, packing, passages, rulefit, simhash, tokens, toxicity
 from meteoframe.llm.storage import stored
 from meteoframe.llm.words import WORD
 
@@ -22,6 +22,9 @@ SEQUENCE_LENGTH = 2048
 #: Weights of the sources in code point order, repeating.
 SOURCE_WEIGHTS = (5, 2, 1)
 
+#: Bytes from which a passage that occurs again is removed.
+PASSAGE_BYTES = 200
+
 #: Documents of each kind that the toxicity model learns from, at most.
 TOXICITY_SAMPLE = 3_000
 
@@ -209,3 +212,19 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents", "doc_id", "text", "lang")
     found = language.predict(docs.select("doc_id", "text"), language.fit(docs))
     return found.select("doc_id", learning.held_out().alias("held_out"), "lang_pred", "score")
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every byte that lies in 200 bytes which also start anywhere else, in the same document or another.
+
+    One row per document: doc_id, n_bytes, n_removed, n_spans (runs removed)
+    and kept_sha256 (of the bytes left).  A null text counts as an empty one.
+    """
+    docs = table(spark, data_dir, "documents", "doc_id", "text")
+    texts = passages.distinct_texts(docs)
+    cut = passages.without_spans(texts, passages.repeated_spans(texts, PASSAGE_BYTES))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, x: n + x.end - x.start)
+    digests = cut.select("digest", (F.octet_length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
+                         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+    digest = F.md5(F.coalesce("text", F.lit("")).cast("binary")).alias("digest")
+    return docs.select("doc_id", digest).join(stored(digests, "passages", release=True), "digest").drop("digest")

@@ -28,7 +28,7 @@ ODD_VECTORS = [
 
 DOCUMENT_JOBS = [
     jobs.mix_sources, jobs.identify_languages, jobs.score_quality, jobs.near_duplicate_groups,
-    jobs.score_toxicity, jobs.judge_lines, jobs.scan_secrets,
+    jobs.score_toxicity, jobs.judge_lines, jobs.scan_secrets, jobs.remove_repeated_passages,
 ]
 
 
