@@ -188,9 +188,9 @@ def count_windows(pieces: DataFrame, length: int) -> DataFrame:
                     + [pa.array(number, pa.int32()), pa.array(hashes(raw, length)[place].view(np.int64))], kind.names)
 
     kind = StructType([*PIECES.fields[:3], StructField("number", IntegerType()), StructField("window", LongType())])
-    windows = pieces.mapInArrow(run, kind)
+    windows = stored(pieces.mapInArrow(run, kind), "windows")
     repeated = windows.groupBy("gram", "window").agg(F.sum("copied").alias("held")).where("held > 1").select("gram", "window")
-    return windows.join(repeated, ["gram", "window"]).select("gram", "around", F.col("number").alias("first"), F.col("number").alias("last"))
+    return windows.join(stored(repeated, "repeated", release=True), ["gram", "window"]).select("gram", "around", F.col("number").alias("first"), F.col("number").alias("last"))
 
 
 def distinct_texts(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -215,7 +215,8 @@ def repeated_spans(texts: DataFrame, length: int, at_once: int = SORTED_AT_ONCE)
         raise ValueError(f"length must be a multiple of 8 above {GRAM}")
     marks = stored(find_landmarks(texts, length), "landmarks")
     grams = marks.groupBy("gram").agg(F.sum("copied").alias("held"), (F.min("around") != F.max("around")).alias("mixed"))
-    shared = stored(marks.join(grams.where("held > 1").select("gram", "mixed"), "gram"), "shared-landmarks", release=True)
+    repeated = stored(grams.where("held > 1").select("gram", "mixed"), "repeated-landmarks", release=True)  # apart, so that Spark can split the join
+    shared = stored(marks.join(repeated, "gram"), "shared-landmarks", release=True)
     kinds = shared.where("mixed").groupBy("gram", "around").agg(
         F.first("text_id").alias("text_id"), F.first("at").alias("at"), F.first("windows").alias("windows"),
         F.least(F.sum("copied"), F.lit(2)).cast("int").alias("copied"))
