@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteoframe.functions import (
@@ -43,6 +43,21 @@ def with_reporting_day(df: DataFrame, zone=None) -> DataFrame:
     )
 
 
+def daily_measures() -> dict[str, Column]:
+    """The aggregates of a day's readings by name."""
+    return {
+        "avg_temperature": rounded_mean(F.col("temperature")),
+        "max_temperature": F.max("temperature"),
+        "min_temperature": F.min("temperature"),
+        "avg_feels_like": rounded_mean(F.col("feels_like")),
+        "avg_humidity": rounded_mean(F.col("humidity")),
+        "avg_wind_speed": rounded_mean(F.col("wind_speed")),
+        "avg_pressure": rounded_mean(F.col("pressure")),
+        "total_readings": F.count(F.lit(1)),
+        "valid_readings": F.count_if(F.col("data_quality_flag") == VALID),
+    }
+
+
 def daily_stats(valid: DataFrame, now: datetime) -> DataFrame:
     """Gold rows: one per city, country and reporting day of valid readings.
 
@@ -52,17 +67,7 @@ def daily_stats(valid: DataFrame, now: datetime) -> DataFrame:
     covers city and day only, not country.
     """
     dayed = with_reporting_day(valid)
-    stats = dayed.groupBy("city", "country", "reporting_day").agg(
-        rounded_mean(F.col("temperature")).alias("avg_temperature"),
-        F.max("temperature").alias("max_temperature"),
-        F.min("temperature").alias("min_temperature"),
-        rounded_mean(F.col("feels_like")).alias("avg_feels_like"),
-        rounded_mean(F.col("humidity")).alias("avg_humidity"),
-        rounded_mean(F.col("wind_speed")).alias("avg_wind_speed"),
-        rounded_mean(F.col("pressure")).alias("avg_pressure"),
-        F.count(F.lit(1)).alias("total_readings"),
-        F.count_if(F.col("data_quality_flag") == VALID).alias("valid_readings"),
-    )
+    stats = dayed.groupBy("city", "country", "reporting_day").agg(*[c.alias(name) for name, c in daily_measures().items()])
     return (
         stats.withColumn("surrogate_key", day_key(F.col("city"), F.col("reporting_day")))
         .withColumn("aggregated_at", F.lit(now))

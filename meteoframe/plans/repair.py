@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meteoframe.operators.names import closest_names
 from meteoframe.plans import stages
 from meteoframe.plans.derived import Layers
 from meteoframe.plans.readings import normalised_name
@@ -53,3 +54,21 @@ def repair_city_names(spark: SparkSession, data_dir: str, root: str | None = Non
     bronze = write("bronze", repaired.bronze)
     silver = write("silver", stages.silver(bronze, layers.now))
     return write("gold", stages.gold(silver, layers.now))
+
+
+def suggest_cities(readings: DataFrame, zones: DataFrame, most: int = 2) -> DataFrame:
+    """The listed city that each spelling of ``readings.city`` most likely means.
+
+    One row per exact spelling: typed_city, readings, suggested_city, distance
+    and candidates.  Distance is the number of characters to insert, delete or
+    replace, white space around names and case left aside.  Without a listed
+    city within ``most`` there is no suggestion; of several equally near ones
+    (``candidates``) the smallest name is suggested."""
+    typed = readings.where("city is not null").groupBy(F.col("city").alias("typed_city")).agg(F.count(F.lit(1)).alias("readings")).withColumn(
+        "name", normalised_name(F.col("typed_city")))
+    listed = zones.groupBy(normalised_name(F.col("city")).alias("name")).agg(F.min("city").alias("city"), F.count_distinct("city").alias("cities"))
+    nearest = closest_names(typed.select("name").distinct(), listed, most)
+    found = nearest.join(listed.withColumnRenamed("name", "listed_name"), "listed_name").groupBy("name").agg(
+        F.min("city").alias("suggested_city"), F.first("distance").alias("distance"), F.sum("cities").alias("candidates"))
+    return typed.join(found, "name", "left").select(
+        "typed_city", "readings", "suggested_city", "distance", F.coalesce("candidates", F.lit(0)).cast("long").alias("candidates"))

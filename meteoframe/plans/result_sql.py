@@ -124,7 +124,7 @@ SILVER_SQL = "WITH " + SILVER_CTE + "\nSELECT * EXCLUDE (snapshot_date) FROM sil
 
 GOLD_DAILY_SQL = "WITH " + GOLD_CTE + "\nSELECT * FROM gold"
 
-REPAIRED_GOLD_SQL = """WITH alike AS (
+REPAIRED_READINGS_CTE = """alike AS (
   SELECT lower(regexp_replace(city, '^\\s+|\\s+$', '', 'g')) AS name, min(city) AS city FROM city_zones GROUP BY name
 ), named AS (
   SELECT r.* REPLACE (CASE WHEN r.city IN (SELECT city FROM city_zones) THEN r.city ELSE coalesce(a.city, r.city) END AS city)
@@ -132,7 +132,9 @@ REPAIRED_GOLD_SQL = """WITH alike AS (
 ), repaired AS (
   SELECT n.* REPLACE (CASE WHEN z.city IS NULL THEN n.country ELSE z.country END AS country)
   FROM named n LEFT JOIN city_zones z ON n.city = z.city
-), """ + GOLD_CTE.replace("FROM weather_records r", "FROM repaired r") + "\nSELECT * FROM gold"
+)"""
+
+REPAIRED_GOLD_SQL = "WITH " + REPAIRED_READINGS_CTE + ", " + GOLD_CTE.replace("FROM weather_records r", "FROM repaired r") + "\nSELECT * FROM gold"
 
 BI_DAILY_SQL = "WITH " + BI_CTE + "\nSELECT * FROM bi"
 
@@ -746,3 +748,62 @@ SELECT * FROM bi"""))
 
 
 BACKFILL_SQL = backfill_sql("2024-07-15")
+
+
+SENSOR_OUTAGES_SQL = "WITH " + REPAIRED_READINGS_CTE + """,
+instants AS (SELECT DISTINCT city, "timestamp" AS t FROM repaired WHERE city IS NOT NULL AND "timestamp" IS NOT NULL),
+following AS (
+  SELECT *, lead(t) OVER own AS silent_until, lag(t) OVER own AS before, (SELECT max(t) FROM instants) AS now
+  FROM instants WINDOW own AS (PARTITION BY city ORDER BY t)
+),
+sessions AS (
+  SELECT *, max(CASE WHEN before IS NULL OR t - before >= INTERVAL 12 HOUR THEN t END) OVER (PARTITION BY city ORDER BY t) AS session_start
+  FROM following
+)
+SELECT city, t AS silent_from, silent_until,
+       CAST(floor((epoch_us(coalesce(silent_until, now)) - epoch_us(t)) / 3600000000) AS BIGINT) AS silent_hours, session_start,
+       CAST(row_number() OVER (PARTITION BY city, session_start ORDER BY t) AS BIGINT) AS session_instants
+FROM sessions QUALIFY coalesce(silent_until, now) - t >= INTERVAL 12 HOUR"""
+
+FRONT_PASSAGES_SQL = "WITH " + SILVER_CTE + f""",
+readings AS (
+  SELECT city, "timestamp" AS t, pressure FROM silver
+  WHERE data_quality_flag = 'valid' AND "timestamp" IS NOT NULL AND pressure IS NOT NULL AND city IN (SELECT city FROM city_zones)
+),
+falls AS (
+  SELECT city, t, before - pressure AS fall_hpa
+  FROM (SELECT *, lag(pressure) OVER own AS before, lag(t) OVER own AS since FROM readings WINDOW own AS (PARTITION BY city ORDER BY t))
+  WHERE before - pressure >= 5 AND t - since <= INTERVAL 6 HOUR
+),
+places AS (SELECT * FROM city_zones WHERE city IN (SELECT city FROM readings)),
+nearby AS (
+  SELECT a.city, b.city AS neighbour,
+         2 * 6371 * asin(sqrt(sin(radians(b.latitude - a.latitude) / 2) ** 2
+           + cos(radians(a.latitude)) * cos(radians(b.latitude)) * sin(radians(b.longitude - a.longitude) / 2) ** 2)) AS distance_km
+  FROM places a JOIN places b ON a.city <> b.city
+  QUALIFY row_number() OVER (PARTITION BY a.city ORDER BY {_distance('a', 'b')}, b.city) <= 5
+)
+SELECT f.city AS from_city, f.t AS fell_at, f.fall_hpa, n.neighbour AS to_city, min(g.t) AS reached_at, n.distance_km,
+       (epoch_us(min(g.t)) - epoch_us(f.t)) / 3600000000 AS delay_hours
+FROM falls f JOIN nearby n ON n.city = f.city JOIN falls g ON g.city = n.neighbour AND g.t > f.t AND g.t <= f.t + INTERVAL 12 HOUR
+GROUP BY f.city, f.t, f.fall_hpa, n.neighbour, n.distance_km"""
+
+EXTREME_TEMPERATURE_RISK_SQL = "WITH " + GOLD_CTE + """,
+hottest AS (
+  SELECT city, reporting_day AS day, max(max_temperature) AS t FROM gold
+  WHERE city IS NOT NULL AND reporting_day IS NOT NULL AND max_temperature IS NOT NULL GROUP BY ALL
+),
+cities AS (SELECT city, count(*) AS days, list_sort(list(t))[(19 * count(*) + 19) // 20] AS threshold FROM hottest GROUP BY city),
+above AS (
+  SELECT h.*, threshold, CASE WHEN day - lag(day) OVER (PARTITION BY city ORDER BY day) <= 3 THEN 0 ELSE 1 END AS opens
+  FROM hottest h JOIN cities USING (city) WHERE t > threshold
+),
+spells AS (
+  SELECT city, max(t) - any_value(threshold) AS excess
+  FROM (SELECT *, sum(opens) OVER (PARTITION BY city ORDER BY day) AS spell FROM above) GROUP BY city, spell
+),
+peaks AS (SELECT city, count(*) AS peaks, avg(excess) AS mean_excess FROM spells GROUP BY city)
+SELECT city, days, threshold, coalesce(peaks, 0) AS peaks, mean_excess,
+       CASE WHEN peaks >= 5 THEN threshold + mean_excess * ln(365.25 * peaks / days) END AS once_a_year,
+       CASE WHEN peaks >= 5 THEN threshold + mean_excess * ln(3652.5 * peaks / days) END AS once_in_ten_years
+FROM cities LEFT JOIN peaks USING (city)"""

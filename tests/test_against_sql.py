@@ -3,7 +3,7 @@ tables and on a copy full of NULLs, repeated rows and repeated keys."""
 
 import pytest
 
-from meteoframe.plans import deliveries, gold_jobs, pipeline, readings, refresh, repair, silver_jobs
+from meteoframe.plans import climate, deliveries, gold_jobs, pipeline, readings, refresh, repair, silver_jobs, stations
 from meteoframe.plans import result_sql as sql
 from oracle import assert_same_rows, duckdb_over
 
@@ -66,6 +66,9 @@ CASES = {
     "pressure_tendency": (silver_jobs.pressure_tendency, sql.PRESSURE_TENDENCY_SQL),
     "neighbour_station_check": (silver_jobs.neighbour_station_check, sql.NEIGHBOUR_STATION_CHECK_SQL),
     "backfill_run_date": (refresh.backfill_run_date, sql.BACKFILL_SQL),
+    "sensor_outages": (stations.sensor_outages, sql.SENSOR_OUTAGES_SQL),
+    "front_passages": (stations.front_passages, sql.FRONT_PASSAGES_SQL),
+    "extreme_temperature_risk": (climate.extreme_temperature_risk, sql.EXTREME_TEMPERATURE_RISK_SQL),
     "feels_like_offset_monthly": (silver_jobs.feels_like_offset_monthly, sql.FEELS_LIKE_OFFSET_MONTHLY_SQL),
 }
 
@@ -79,7 +82,7 @@ def test_small_tables(spark, small_dir, name):
 ODD_CASES = ["clean_silver", "repair_city_names", "build_gold_daily", "publish_bi_daily", "report_city_summary",
              "first_reading_per_hour", "reading_change_log", "resolve_redelivered_snapshots",
              "ambiguous_key_check", "unmapped_city_report", "condition_frequency", "upsert_change_summary",
-             "neighbour_station_check", "backfill_run_date"]
+             "neighbour_station_check", "backfill_run_date", "sensor_outages", "front_passages", "extreme_temperature_risk"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
