@@ -11,25 +11,26 @@ state of every layer, whatever dates were refreshed before it:
   key, so an earlier winner that loses its hour stays, as with a full
   recompute followed by a merge;
 * gold: the business days whose silver rows changed are recomputed from all
-  valid silver rows of those days and replace their gold rows;
-* the few silver and gold rows without a key are recomputed each time;
+  valid silver rows of those days and replace their gold rows; rows without a
+  key are recomputed with them;
 * bi and the reports are recomputed from gold.
 
-Only the rows a dump touches are re-decided, but as Parquet tables are
-written whole, every refresh rewrites each layer.  Refreshes are numbered in
-the order they run, and ``runs`` records which delivered file each number
-belongs to: a delivery that is complete is not run again, a new delivery of a
-date is, and a refresh that stopped between layers is resumed first, with the
-tables a single complete run gives.
+The layers are partitioned by day, and a refresh reads and rewrites only the
+days that its dump touches.  Refreshes are numbered in the order they run, and
+``runs`` records which delivered file each number belongs to: a delivery that
+is complete is not run again, a new delivery of a date is, and a refresh that
+stopped between or within layers is resumed first, with the tables a single
+complete run gives.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoframe.functions import day_key, hour_bucket
@@ -37,14 +38,17 @@ from meteoframe.operators import first_per_group, upsert, with_reporting_day
 from meteoframe.plans import stages
 from meteoframe.plans.derived import DEFAULT_AS_OF, Layers
 from meteoframe.plans.stages import TIE_BREAK
-from meteoframe.schema import SILVER_COLUMNS
+from meteoframe.schema import GOLD_COLUMNS, SILVER_COLUMNS
 from meteoframe.session import run_instant, scratch_root, use_utc
-from meteoframe.sources import load_tables, snapshot_rows
+from meteoframe.sources import current_files, load_tables, snapshot_rows
+from meteoframe.sources.by_day import DayTable, Days, among, around
+from meteoframe.sources.layers import _exists
 from meteoframe.sources.versioned import VersionedTable
 
 log = logging.getLogger("meteoframe")
 
-LAYERS = ("bronze", "silver", "gold")
+#: The layers in the order in which they are built, with the column that dates their rows.
+LAYERS = {"bronze": "timestamp", "silver": "timestamp", "gold": "reporting_day"}
 
 
 class RefreshInterrupted(RuntimeError):
@@ -57,8 +61,12 @@ class Warehouse:
 
     root: str
 
-    def table(self, layer: str) -> VersionedTable:
-        return VersionedTable(f"{self.root}/{layer}")
+    def table(self, layer: str) -> DayTable:
+        return DayTable(f"{self.root}/{layer}", LAYERS[layer])
+
+    def published(self, name: str) -> VersionedTable:
+        """A table that is written anew from gold: bi or a report."""
+        return VersionedTable(f"{self.root}/{name}")
 
 
 RUN_DAY = "_run_day"  # run date that last wrote a row of a refresh table
@@ -89,60 +97,90 @@ def _keyed(df: DataFrame) -> DataFrame:
     return df.where(F.col("surrogate_key").isNotNull())
 
 
-def _before(spark: SparkSession, table: VersionedTable, version: int) -> DataFrame | None:
-    """The state of a table that a refresh starts from; None for the first one."""
-    earlier = table.latest_before(spark, version)
-    return None if earlier is None else table.read(spark, earlier)
+def _of_run(run_date: str) -> Column:
+    return F.col(RUN_DAY) == F.lit(run_date).cast("date")
 
 
-def _bronze(spark, tables, warehouse: Warehouse, run_date: str, file_id: int, now: datetime, version: int) -> None:
-    dump = tables.records.where((F.col("snapshot_date") == run_date) & (F.col("file_id") == F.lit(file_id)))
-    keyed, keyless = day_source(dump, now, run_date), keyless_source(dump, now, run_date)
-    table = warehouse.table("bronze")
-    base = _before(spark, table, version)
-    if base is not None:
-        keyed = upsert(_keyed(base), keyed, check=False)
-        others = F.col("surrogate_key").isNull() & (F.col(RUN_DAY) != F.lit(run_date).cast("date"))
-        keyless = base.where(others).unionByName(keyless)
-    table.write(keyed.unionByName(keyless), version)
+def _bronze(warehouse: Warehouse, dump: DataFrame, run_date: str, now: datetime, again: bool) -> tuple[DataFrame, Days]:
+    """Bronze of the days that a dump touches: all its rows, and the others whose key it does not hold.
 
+    If the date was delivered before (``again``), its readings without a key go wherever they are."""
+    spark = dump.sparkSession
+    incoming = stages.bronze(dump, now, keep=(F.lit(run_date).cast("date").alias(RUN_DAY),))
+    days = {r[0] for r in incoming.select(F.to_date("timestamp")).distinct().collect()}
+    replaced = F.col("surrogate_key").isNull() & _of_run(run_date)
+    if again:
+        days |= {r[0] for r in warehouse.table("bronze").read(spark).where(replaced).select(F.to_date("timestamp")).distinct().collect()}
+    base = warehouse.table("bronze").read(spark, days)
+    if base is None:
+        return incoming, days
+    return upsert(base.where(~F.coalesce(replaced, F.lit(False))), incoming, check=False), days
 
-def _silver(spark, warehouse: Warehouse, run_date: str, now: datetime, version: int) -> None:
-    """Re-decide the hours the day's bronze rows fall in and merge the winners."""
-    stored = warehouse.table("bronze").read(spark, version)
+
+def _silver(spark: SparkSession, warehouse: Warehouse, run_date: str, now: datetime, days: Days) -> DataFrame:
+    """Silver of the touched days: the hours that the dump's rows fall in are decided anew and merged by key."""
+    stored = warehouse.table("bronze").read(spark, days)
     bronze = _keyed(stored).withColumn("_hour", hour_bucket(F.col("timestamp")))
-    hours = bronze.where(F.col(RUN_DAY) == F.lit(run_date).cast("date")).select("city", "_hour").distinct()
+    hours = bronze.where(_of_run(run_date)).select("city", "_hour").distinct()
     touched = bronze.join(hours, ["city", "_hour"], "left_semi").drop("_hour")
-    decided = stages.silver(touched.drop(RUN_DAY), now)
-    candidates = decided.withColumn(RUN_DAY, F.lit(run_date).cast("date"))
-    table = warehouse.table("silver")
-    base = _before(spark, table, version)
-    merged = candidates if base is None else upsert(_keyed(base), candidates, check=False)
-    table.write(merged.unionByName(keyless_silver(stored, now)), version)
-
-
-def _gold(spark, warehouse: Warehouse, run_date: str, now: datetime, version: int) -> None:
-    """Recompute the city-days whose silver rows changed and replace their
-    gold rows (all countries of a changed city-day, since the key leaves
-    country out; a city-day left without valid readings loses its rows)."""
-    stored = warehouse.table("silver").read(spark, version)
-    silver = with_reporting_day(_keyed(stored))
-    days = silver.where(F.col(RUN_DAY) == F.lit(run_date).cast("date")).select("city", "reporting_day").distinct()
-    touched = silver.join(days, ["city", "reporting_day"], "left_semi").select(*SILVER_COLUMNS)
-    keyless = stored.where(F.col("surrogate_key").isNull()).select(*SILVER_COLUMNS)
-    candidates = stages.gold(touched.unionByName(keyless), now)
-    table = warehouse.table("gold")
-    base = _before(spark, table, version)
+    merged = stages.silver(touched.drop(RUN_DAY), now).withColumn(RUN_DAY, F.lit(run_date).cast("date"))
+    base = warehouse.table("silver").read(spark, days)
     if base is not None:
-        replaced = days.select(day_key(F.col("city"), F.col("reporting_day")).alias("surrogate_key"))
-        candidates = _keyed(base).join(replaced, "surrogate_key", "left_anti").unionByName(candidates)
-    table.write(candidates, version)
+        merged = upsert(_keyed(base), merged, check=False)
+    return merged.unionByName(keyless_silver(stored, now))
+
+
+def _gold(spark: SparkSession, warehouse: Warehouse, run_date: str, now: datetime, days: Days) -> DataFrame:
+    """Gold of ``days``: city-days whose silver rows changed are recomputed and
+    replace their gold rows (all countries of a changed city-day, since the key
+    leaves country out; a city-day left without valid readings loses its rows)."""
+    silver = with_reporting_day(warehouse.table("silver").read(spark, around(days))).where(among(F.col("reporting_day"), days))
+    changed = _keyed(silver).where(_of_run(run_date)).select("city", "reporting_day").distinct()
+    touched = _keyed(silver).join(changed, ["city", "reporting_day"], "left_semi").select(*SILVER_COLUMNS)
+    keyless = silver.where(F.col("city").isNull() | F.col("reporting_day").isNull()).select(*SILVER_COLUMNS)
+    recomputed = stages.gold(touched.unionByName(keyless), now)
+    base = warehouse.table("gold").read(spark, days)
+    if base is None:
+        return recomputed
+    replaced = changed.select(day_key(F.col("city"), F.col("reporting_day")).alias("surrogate_key"))
+    return _keyed(base).join(replaced, "surrogate_key", "left_anti").unionByName(recomputed)
+
+
+RUNS = "number int, run_date string, file_id long"
+
+
+def runs(spark: SparkSession, warehouse: Warehouse) -> dict[int, list[tuple[str, int | None]]]:
+    """Run dates and delivered files of every refresh begun so far, by number.
+
+    0 stands for what the tables began with, negative numbers for files taken out again."""
+    found: dict[int, list] = {}
+    if _exists(spark, f"{warehouse.root}/runs"):
+        for r in spark.read.schema(RUNS).parquet(f"{warehouse.root}/runs").collect():
+            found.setdefault(r["number"], []).append((r["run_date"], r["file_id"]))
+    return found
+
+
+def record_run(spark: SparkSession, warehouse: Warehouse, number: int, files: list[tuple[str, int | None]]) -> None:
+    spark.createDataFrame([(number, *f) for f in files], RUNS).coalesce(1).write.mode("append").parquet(f"{warehouse.root}/runs")
+
 
+def complete_runs(spark: SparkSession, warehouse: Warehouse) -> list[int]:
+    """Numbers of the refreshes whose gold is in place."""
+    return sorted(n for n in runs(spark, warehouse) if n > 0 and warehouse.table("gold").applied(spark, n))
 
-def _runs(spark: SparkSession, warehouse: Warehouse) -> dict[int, tuple[str, int]]:
-    """Run date and delivered file of every refresh begun so far, by number."""
-    table = warehouse.table("runs")
-    return {n: tuple(table.read(spark, n).first()) for n in table.versions(spark)}
+
+def refresh_with(spark: SparkSession, warehouse: Warehouse, asked: tuple[str, int | None], dump_of: Callable[[str, int | None], DataFrame],
+                 stop_after: str | None = None) -> None:
+    """Merge one delivery into all layers, after completing those that stopped earlier."""
+    begun = runs(spark, warehouse)
+    if asked not in [f for files in begun.values() for f in files]:
+        number = 1 + max([0, *begun])
+        record_run(spark, warehouse, number, [asked])
+        begun[number] = [asked]
+    for number, files in sorted(begun.items()):
+        if number > 0 and not warehouse.table("gold").applied(spark, number):
+            day, again = files[0][0], any(f[0] == files[0][0] for n, earlier in begun.items() if n != number for f in earlier)
+            _refresh(spark, warehouse, dump_of(*files[0]), day, number, again, stop_after if files[0] == asked else None)
 
 
 def daily_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse, run_date: str,
@@ -155,32 +193,27 @@ def daily_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse, run_
     use_utc(spark)
     tables = load_tables(spark, data_dir)
     delivered = snapshot_rows(tables, run_date)[1]
-    runs = _runs(spark, warehouse)
-    asked = (run_date, delivered["file_id"])
-    if asked not in runs.values():
-        number = 1 + max([0, *runs, *warehouse.table("bronze").versions(spark)])
-        warehouse.table("runs").write(spark.createDataFrame([asked], "run_date string, file_id long"), number)
-        runs[number] = asked
-    complete = set(warehouse.table("gold").versions(spark))
-    for number, (date, file_id) in sorted(runs.items()):
-        if number not in complete:
-            _refresh(spark, tables, warehouse, date, file_id, number, stop_after if (date, file_id) == asked else None)
-
-
-def _refresh(spark, tables, warehouse: Warehouse, run_date: str, file_id: int, version: int,
-             stop_after: str | None) -> None:
-    """Write the layers of one refresh that are not written yet."""
+    dump_of = lambda day, file_id: tables.records.where((F.col("snapshot_date") == day) & (F.col("file_id") == F.lit(file_id)))
+    refresh_with(spark, warehouse, (run_date, delivered["file_id"]), dump_of, stop_after)
+
+
+def _refresh(spark: SparkSession, warehouse: Warehouse, dump: DataFrame, run_date: str, number: int, again: bool, stop_after: str | None) -> None:
+    """Bring the layers of one refresh into place that are not there yet."""
     now = run_instant()
+    days = lambda: warehouse.table("bronze").prepared_days(spark, number)
     steps = {
-        "bronze": lambda: _bronze(spark, tables, warehouse, run_date, file_id, now, version),
-        "silver": lambda: _silver(spark, warehouse, run_date, now, version),
-        "gold": lambda: _gold(spark, warehouse, run_date, now, version),
+        "bronze": lambda: _bronze(warehouse, dump, run_date, now, again),
+        "silver": lambda: (_silver(spark, warehouse, run_date, now, days()), days()),
+        "gold": lambda: (_gold(spark, warehouse, run_date, now, around(days())), around(days())),
     }
     for layer in LAYERS:
-        if version in warehouse.table(layer).versions(spark):
+        table = warehouse.table(layer)
+        if table.applied(spark, number):
             log.info("refresh %s: %s already written, skipped", run_date, layer)
         else:
-            steps[layer]()
+            if not table.prepared(spark, number):
+                table.prepare(*steps[layer](), number)
+            table.apply(spark, number)
         if stop_after == layer:
             raise RefreshInterrupted(f"refresh of {run_date} stopped after {layer}")
 
@@ -192,13 +225,13 @@ def publish_gold(spark: SparkSession, gold: DataFrame, root: str, as_of: str) ->
     now = run_instant()
     summary, weekly = stages.reports(gold, now)
     for name, rows in (("bi", stages.bi(gold, as_of, now)), ("city_summary", summary), ("weekly_rollup", weekly)):
-        table = Warehouse(root).table(name)
+        table = Warehouse(root).published(name)
         table.write(rows, 1 + max(table.versions(spark), default=-1))
     return gold
 
 
 def publish(spark: SparkSession, warehouse: Warehouse, as_of: str) -> DataFrame:
-    """Write bi and both reports from the latest gold version; returns gold."""
+    """Write bi and both reports from the gold table; returns gold."""
     return publish_gold(spark, warehouse.table("gold").read(spark), warehouse.root, as_of)
 
 
@@ -223,11 +256,12 @@ def replay_daily_refresh_loop(spark: SparkSession, data_dir: str, as_of: str = D
 
 def seed_from_replay(spark: SparkSession, data_dir: str, warehouse: Warehouse, before: str) -> None:
     """Start the layer tables from a one-pass replay of every run date
-    before ``before`` (written as version 0)."""
+    before ``before``."""
     from meteoframe.plans.replay import store_replay
 
     layers = Layers.open(spark, data_dir)
     store_replay(layers, layers.current.where(F.col("snapshot_date") < before), warehouse)
+    record_start(layers, warehouse, F.col("snapshot_date") < before)
 
 
 def restart_interrupted_refresh(spark: SparkSession, data_dir: str, run_date: str = "2024-07-15",
@@ -249,19 +283,24 @@ def restart_interrupted_refresh(spark: SparkSession, data_dir: str, run_date: st
     return publish(spark, warehouse, as_of)
 
 
-def seed_from_rebuild(spark: SparkSession, data_dir: str, warehouse: Warehouse, without: str) -> None:
-    """Start the layer tables from a clean rebuild of every run date but
-    ``without`` (written as version 0)."""
-    layers = Layers.open(spark, data_dir)
-    now, others = layers.now, layers.current.where(F.col("snapshot_date") != without)
+def record_start(layers: Layers, warehouse: Warehouse, chosen: Column) -> None:
+    """Remember the deliveries that the tables began with."""
+    files = current_files(layers.tables.files).where(chosen).select("snapshot_date", "file_id").collect()
+    record_run(layers.spark, warehouse, 0, [tuple(f) for f in files])
+
+
+def seed_from_rebuild(layers: Layers, warehouse: Warehouse, chosen: Column) -> None:
+    """Start the layer tables from a clean rebuild of the ``chosen`` run dates (a condition on ``snapshot_date``)."""
+    spark, now, rows = layers.spark, layers.now, layers.current.where(chosen)
 
     def write(name: str, df: DataFrame) -> DataFrame:
-        warehouse.table(name).write(df, 0)
-        return warehouse.table(name).read(spark, 0)
+        warehouse.table(name).create(df)
+        return warehouse.table(name).read(spark)
 
-    bronze = write("bronze", stages.bronze_history(others, now, keep=(F.to_date("snapshot_date").alias(RUN_DAY),)))
+    bronze = write("bronze", stages.bronze_history(rows, now, keep=(F.to_date("snapshot_date").alias(RUN_DAY),)))
     silver = write("silver", stages.silver(bronze, now).withColumn(RUN_DAY, F.lit(None).cast("date")))
     write("gold", stages.gold(silver.select(*SILVER_COLUMNS), now))
+    record_start(layers, warehouse, chosen)
 
 
 def backfill_run_date(spark: SparkSession, data_dir: str, run_date: str = "2024-07-15",
@@ -277,8 +316,67 @@ def backfill_run_date(spark: SparkSession, data_dir: str, run_date: str = "2024-
     use_utc(spark)
     snapshot_rows(load_tables(spark, data_dir), run_date)
     warehouse = Warehouse(root or scratch_root(spark, "backfill"))
-    if not warehouse.table("gold").versions(spark):
-        seed_from_rebuild(spark, data_dir, warehouse, run_date)
+    if not runs(spark, warehouse):
+        seed_from_rebuild(Layers.open(spark, data_dir), warehouse, F.col("snapshot_date") != run_date)
     daily_refresh(spark, data_dir, warehouse, run_date)
     publish(spark, warehouse, as_of)
-    return warehouse.table("bi").read(spark)
+    return warehouse.published("bi").read(spark)
+
+
+def withdraw_run_date(spark: SparkSession, data_dir: str, run_date: str = "2024-07-15", as_of: str = DEFAULT_AS_OF,
+                      root: str | None = None) -> DataFrame:
+    """Take one faulty dump back out of every layer and return the daily statistics that change.
+
+    The readings it had replaced come back with their values from the latest
+    other dump, those that only it delivered go, and hours and days follow.
+    Only the days that the dump touched are rebuilt, from the deliveries of all
+    other dates; bi and both reports are published anew.
+
+    One row per changed city, country and business day: change (``removed``,
+    ``added`` or ``changed``), and the readings and mean temperature before and
+    after.  The withdrawn file stays out; a new delivery of its date can be merged.  A ``root`` that holds layer tables is corrected as it is; an empty
+    one starts from a rebuild of all run dates.  Raises ``SnapshotMissing``,
+    changing nothing, if the date has no dump."""
+    layers = Layers.open(spark, data_dir)
+    dump, delivered = snapshot_rows(layers.tables, run_date)
+    warehouse = Warehouse(root or scratch_root(spark, "withdraw"))
+    if not runs(spark, warehouse):
+        seed_from_rebuild(layers, warehouse, F.lit(True))
+    begun, now = runs(spark, warehouse), layers.now
+    number = min([0, *begun]) - 1
+    loaded = {day for n, files in begun.items() if n >= 0 for day, _ in files}
+    withdrawn = [file_id for n, files in begun.items() if n < 0 for _, file_id in files] + [delivered["file_id"]]
+    days = {r[0] for r in dump.select(F.to_date("timestamp")).distinct().collect()}
+    gold_days = around(days)
+    path = f"{warehouse.root}/gold_before{number}"  # stored, as its partitions are about to be replaced
+    if not _exists(spark, f"{path}/_SUCCESS"):
+        warehouse.table("gold").read(spark, gold_days).write.mode("overwrite").parquet(path)
+    kept = F.col("snapshot_date").isin(list(loaded)) & ~F.col("file_id").isin(withdrawn)
+    others = layers.current.where(kept & among(F.to_date("timestamp"), days))
+
+    def correct(name: str, rows: DataFrame, days: Days) -> None:
+        warehouse.table(name).prepare(rows, days, number)
+        warehouse.table(name).apply(spark, number)
+
+    correct("bronze", stages.bronze_history(others, now, keep=(F.to_date("snapshot_date").alias(RUN_DAY),)), days)
+    silver = stages.silver(warehouse.table("bronze").read(spark, days), now).withColumn(RUN_DAY, F.lit(None).cast("date"))
+    correct("silver", silver, days)
+    silver = warehouse.table("silver").read(spark, around(gold_days)).select(*SILVER_COLUMNS)
+    correct("gold", stages.gold(silver, now).where(among(F.col("reporting_day"), gold_days)), gold_days)
+    record_run(spark, warehouse, number, [(run_date, delivered["file_id"])])
+    publish(spark, warehouse, as_of)
+    return gold_changes(spark.read.parquet(path), warehouse.table("gold").read(spark, gold_days))
+
+
+def gold_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows that two states of gold do not share; NULL equals NULL."""
+    keys = ["city", "country", "reporting_day"]
+    values = [c for c in GOLD_COLUMNS if c not in (*keys, "surrogate_key", "aggregated_at")]
+    state = lambda df, name: df.select(*keys, F.struct(*values).alias(name))
+    both = state(before, "_before").unionByName(state(after, "_after"), allowMissingColumns=True).groupBy(*keys).agg(
+        F.max("_before").alias("_before"), F.max("_after").alias("_after"))
+    change = F.when(F.col("_after").isNull(), "removed").when(F.col("_before").isNull(), "added").otherwise("changed")
+    readings = lambda side: F.coalesce(f"{side}.total_readings", F.lit(0)).cast("long")
+    return both.where(~F.col("_before").eqNullSafe(F.col("_after"))).select(
+        *keys, change.alias("change"), readings("_before").alias("readings_before"), readings("_after").alias("readings_after"),
+        F.col("_before.avg_temperature").alias("avg_temp_before"), F.col("_after.avg_temperature").alias("avg_temp_after"))

@@ -3,8 +3,8 @@
 Running :func:`meteoframe.plans.refresh.daily_refresh` date after date costs
 a few Spark jobs per date.  The tables it ends with can be stated directly:
 
-* bronze holds, per reading key, the version from the last run date whose
-  dump held the key;
+* bronze holds, per reading key, the rows of the last run date whose dump
+  held the key;
 * silver: an hour is re-decided on every run date whose dump touches it, and
   the winner of an hour is the reading with the earliest instant among the
   keys seen so far.  As keys arrive, that earliest instant can only move
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meteoframe.functions import hour_bucket, quality_flag, quality_notes
-from meteoframe.operators import first_per_group
+from meteoframe.operators import first_per_group, latest_version
 from meteoframe.plans import stages
 from meteoframe.plans.derived import DEFAULT_AS_OF, Layers
 from meteoframe.plans.pipeline import build_gold_daily
@@ -47,7 +47,8 @@ def replay_tables(layers: Layers, current: DataFrame) -> tuple[DataFrame, DataFr
     now = layers.now
     events = day_source(current, now, F.to_date("snapshot_date")).withColumn(
         "_hour", hour_bucket(F.col("timestamp")))
-    bronze = _newest(events).select(*BRONZE_COLUMNS, RUN_DAY)
+    delivered = stages.bronze(current, now, keep=(F.to_date("snapshot_date").alias(RUN_DAY),))
+    bronze = latest_version(delivered.where(F.col("surrogate_key").isNotNull()), "surrogate_key", RUN_DAY)
 
     bucket = ["city", "_hour"]
     first_seen = events.groupBy("surrogate_key", *bucket, "timestamp").agg(F.min(RUN_DAY).alias("_first"))
@@ -70,14 +71,14 @@ def replay_tables(layers: Layers, current: DataFrame) -> tuple[DataFrame, DataFr
 
 
 def store_replay(layers: Layers, current: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Write the replayed tables as the warehouse's first version and return gold.
+    """Write the replayed tables to an empty warehouse and return gold.
 
     Gold is computed from the stored silver, so silver is built once."""
     for name, table in zip(("bronze", "silver"), replay_tables(layers, current)):
-        warehouse.table(name).write(table, 0)
-    silver = warehouse.table("silver").read(layers.spark, 0).select(*SILVER_COLUMNS)
-    warehouse.table("gold").write(stages.gold(silver, layers.now), 0)
-    return warehouse.table("gold").read(layers.spark, 0)
+        warehouse.table(name).create(table)
+    silver = warehouse.table("silver").read(layers.spark).select(*SILVER_COLUMNS)
+    warehouse.table("gold").create(stages.gold(silver, layers.now))
+    return warehouse.table("gold").read(layers.spark)
 
 
 def replay_daily_refresh(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,

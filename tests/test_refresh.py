@@ -86,7 +86,7 @@ def test_late_and_repeated_deliveries_are_merged(spark, tmp_path):
     assert _temperatures(warehouse.table("bronze").read(spark)) == expected
     gold = warehouse.table("gold").read(spark)
     assert sorted(r["avg_temperature"] for r in gold.collect()) == [12.0, 13.0, 15.0, 20.0]
-    assert warehouse.table("gold").versions(spark) == [1, 2, 3, 4]
+    assert refresh.complete_runs(spark, warehouse) == [1, 2, 3, 4]
 
 
 def test_replayed_gold_keeps_readings_without_a_key(spark, small_dir):
