@@ -115,12 +115,12 @@ def judge(
     lines = measured.select("_host", "_content", F.inline("lines")).where("line != 0")
     standing = lines.groupBy("_host", "line").agg(F.countDistinct("_content").alias("_standing"))
     common = standing.where(F.col("_standing") > least).select("_host", "line")
-    per_text = lines.groupBy("_host", "_content", "line").agg(F.max("words").alias("words"), F.count(F.lit(1)).alias("n"))
+    per_text = lines.groupBy("_host", "_content", "line").agg(F.sum("words").alias("words"))
     copies = measured.groupBy("_host", "_content").agg(F.count(F.lit(1)).alias("copies"))
     lost = (
         per_text.join(common, ["_host", "line"])
         .groupBy("_host", "_content")
-        .agg(F.sum(F.col("words") * F.col("n")).alias("_lost"), F.collect_set("line").alias("boilerplate"))
+        .agg(F.sum("words").alias("_lost"), F.collect_set("line").alias("boilerplate"))
         .join(copies, ["_host", "_content"])
         .withColumn("_lost", F.col("_lost") / F.col("copies"))
         .drop("copies")
@@ -145,8 +145,8 @@ def without_lines(docs: DataFrame, text: str = "text", removed: str = "boilerpla
             texts = []
             for x, gone in zip(batch.column(text).to_pylist(), batch.column(removed).to_pylist()):
                 if x and gone:
-                    split = x.split("\n")
-                    x = "\n".join(y for y, key in zip(split, line_keys(pa.array(split)).tolist()) if key not in set(gone))
+                    split, gone = x.split("\n"), set(gone)
+                    x = "\n".join(y for y, key in zip(split, line_keys(pa.array(split)).tolist()) if key not in gone)
                 texts.append(x)
             yield pa.RecordBatch.from_arrays([batch.column(f.name) for f in kept] + [pa.array(texts, pa.string())], [f.name for f in kept] + [text])
 
