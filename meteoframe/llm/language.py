@@ -26,7 +26,7 @@ from meteoframe.llm.words import split_words
 #: Hash buckets of word features, as a power of two.
 BITS = 18
 
-#: Words that are labelled as one chain; longer texts are several chains.
+#: Words worked on at once; texts are blocks of so many words, with messages carried from block to block.
 CHAIN = 64
 
 #: Language of texts without letters.
@@ -75,20 +75,54 @@ def word_scores(weights: np.ndarray, buckets: np.ndarray, owners: np.ndarray, co
     return np.stack([np.bincount(owners, w[buckets], count) for w in weights.T], axis=1).reshape(count, -1)
 
 
-def forward_backward(scores: np.ndarray, there: np.ndarray, changes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def local_odds(scores: np.ndarray, there: np.ndarray) -> np.ndarray:
+    """The odds that each word alone gives the languages."""
+    local = np.exp(np.maximum(scores - scores.max(axis=2, keepdims=True), -30))  # no word rules a language out
+    local[~there] = 1
+    return local
+
+
+def messages(scores: np.ndarray, there: np.ndarray, changes: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the words before and after each block say about the languages at its ends.
+
+    ``blocks`` is the number of blocks of each text, which follow each other.
+    All blocks are first summed up side by side, as a table from the language
+    of their first word to that of their last; then messages go through the
+    texts a block at a time.
+    """
+    step, local = np.exp(changes).astype(scores.dtype), local_odds(scores, there)
+    through = local[0][:, :, None] * np.eye(len(step), dtype=scores.dtype)
+    for t in range(1, len(local)):
+        through = np.where(there[t][:, None, None], (through @ step) * local[t][:, None, :], through)
+        through /= through.sum((1, 2), keepdims=True)
+    before, after = np.ones((2, *local[0].shape), scores.dtype)
+    last = np.cumsum(blocks) - 1
+    first = last - blocks + 1
+    for i in range(1, int(blocks.max(initial=0))):
+        ahead, back = first[blocks > i] + i, last[blocks > i] - i
+        said = np.einsum("cs,csl->cl", before[ahead - 1], through[ahead - 1]) @ step
+        before[ahead] = said / said.sum(1, keepdims=True)
+        said = np.einsum("csl,cl->cs", through[back + 1], after[back + 1]) @ step.T
+        after[back] = said / said.sum(1, keepdims=True)
+    return before, after
+
+
+def forward_backward(
+    scores: np.ndarray, there: np.ndarray, changes: np.ndarray, before: np.ndarray | float = 1.0, after: np.ndarray | float = 1.0
+) -> tuple[np.ndarray, np.ndarray]:
     """Probabilities of each language at each place of many chains, and the expected changes over all.
 
     ``scores`` is (place, chain, language); places where ``there`` is false
-    lie behind a chain's end.
+    lie behind a chain's end.  ``before`` and ``after`` are messages from the
+    words around each chain.
     """
     step = np.exp(changes)
-    local = np.exp(np.maximum(scores - scores.max(axis=2, keepdims=True), -30))  # no word rules a language out
-    local[~there] = 1
+    local = local_odds(scores, there)
     ahead = np.empty_like(local)
     for t in range(len(local)):
-        ahead[t] = local[t] if t == 0 else (ahead[t - 1] @ step) * local[t]
+        ahead[t] = local[t] * before if t == 0 else (ahead[t - 1] @ step) * local[t]
         ahead[t] /= ahead[t].sum(1, keepdims=True)
-    back = np.ones_like(local[0])
+    back = np.ones_like(local[0]) * after
     share = np.empty_like(local)
     pairs = np.zeros_like(step)
     for t in range(len(local) - 1, -1, -1):
@@ -99,7 +133,7 @@ def forward_backward(scores: np.ndarray, there: np.ndarray, changes: np.ndarray)
             both = ahead[t - 1] @ step
             norm = np.where(there[t], (both * after).sum(1), 1)[:, None]
             pairs += step * (ahead[t - 1].T @ (after / norm))
-            back = np.where(there[t][:, None], (local[t] * back) @ step.T, 1.0)
+            back = np.where(there[t][:, None], (local[t] * back) @ step.T, back)
             back /= back.sum(1, keepdims=True)
     return share, pairs
 
@@ -202,7 +236,9 @@ def predict(docs: DataFrame, model: Model | None, text: str = "text") -> DataFra
             return [pa.array([UNKNOWN] * len(texts)), np.zeros(len(texts))]
         scores = word_scores(model.weights, *features(words.vocabulary), len(words.vocabulary)).astype(np.float32)
         places, there = chains(words.bounds)
-        share, _ = forward_backward(scores[words.index[places]], there, model.changes.astype(np.float32))
+        of_place, changes = scores[words.index[places]], model.changes.astype(np.float32)
+        around = messages(of_place, there, changes, -(-np.diff(words.bounds) // CHAIN))
+        share, _ = forward_backward(of_place, there, changes, *around)
         weight = (there & letters[places]).ravel()
         text_of = owner[places].ravel()[weight]
         sums = np.stack([np.bincount(text_of, s.ravel()[weight], len(texts)) for s in np.moveaxis(share, 2, 0)], 1)
