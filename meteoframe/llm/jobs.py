@@ -8,6 +8,7 @@ url) and ``embeddings.parquet`` (vec_id, embedding).
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,11 +94,21 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", taken)
 
 
+def keeping_columns(docs: DataFrame, work: Callable[[DataFrame], DataFrame], *added: str) -> DataFrame:
+    """The outcome of ``work`` with the columns of ``docs``, also those named like the columns that it adds."""
+    aside = {c: f"_own_{c}" for c in added if c in docs.columns}
+    back = {v: k for k, v in aside.items()}
+    return work(docs.withColumnsRenamed(aside)).drop(*added).withColumnsRenamed(back).select(*docs.columns)
+
+
 def mixed(docs: DataFrame) -> DataFrame:
     """Each document as often as the mix takes it, with its columns unchanged."""
-    sized = docs.withColumn("_size", word_count())
-    taken = mixing.mix(sized, SOURCE_WEIGHTS, size="_size").where("copies > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(*docs.columns)
+
+    def take(docs: DataFrame) -> DataFrame:
+        taken = mixing.mix(docs.withColumn("_size", word_count()), SOURCE_WEIGHTS, size="_size").where("copies > 0")
+        return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+
+    return keeping_columns(docs, take, "source_size", "target", "copies")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,8 +178,12 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def masked(docs: DataFrame) -> DataFrame:
     """All documents with each secret in their texts replaced by a mark, and their lengths brought up to date."""
-    found = credentials.scan(docs, redact=SECRET_MARK)
-    return found.withColumn("n_chars", F.when(F.size("spans") > 0, F.length("text")).otherwise(F.col("n_chars"))).select(*docs.columns)
+
+    def mask(docs: DataFrame) -> DataFrame:
+        found = credentials.scan(docs, redact=SECRET_MARK)
+        return found.withColumn("n_chars", F.when(F.size("spans") > 0, F.length("text")).otherwise(F.col("n_chars")))
+
+    return keeping_columns(docs, mask, "spans")
 
 
 def judge_lines(spark: SparkSession, data_dir: str) -> DataFrame:

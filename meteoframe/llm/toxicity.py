@@ -92,7 +92,7 @@ def fit(sample: DataFrame, text: str = "text") -> Model:
     """Learn from a bounded sample of documents with a 0/1 ``label``.
 
     Features are made where the texts are; only bucket numbers reach the
-    driver.  Without any example the model scores every text 0.5.
+    driver.  Without any example nothing counts as toxic: every text scores next to 0.
     """
 
     def compute(texts: pa.Array) -> list:
@@ -104,6 +104,8 @@ def fit(sample: DataFrame, text: str = "text") -> Model:
     rows = add_columns(sample.select("doc_id", text, "label"), text, kind, compute).drop(text)
     table = rows.toArrow().sort_by("doc_id")
     examples = [x.values.to_numpy() for x in table["_buckets"]]
+    if not examples:
+        return Model(np.zeros(0, np.int64), np.zeros(0), -35.0)
     return train(examples, table["label"].to_pylist())
 
 
