@@ -93,17 +93,21 @@ def land_snapshot(spark: SparkSession, data_dir: str, run_date: str | None = DEF
 def load_bronze_upsert(spark: SparkSession, data_dir: str, target_date: str = "2024-04-07",
                        source_date: str = "2024-04-12", root: str | None = None) -> DataFrame:
     """Create bronze from one run date's dump, then upsert a later dump into it
-    by reading key; returns the upserted bronze table."""
+    by reading key; returns the upserted bronze table.
+
+    If ``root`` holds a bronze table already, only the later dump is merged
+    into its latest version."""
     use_utc(spark)
     now = run_instant()
     root = root or scratch_root(spark, "bronze")
     tables = load_tables(spark, data_dir)
-    first, _ = snapshot_rows(tables, target_date)
-    second, _ = snapshot_rows(tables, source_date)
-    require_raw_schema(first)
-    require_raw_schema(second)
-    create_or_upsert(stages.bronze(first, now), None, f"{root}/bronze-1")
-    return create_or_upsert(stages.bronze(second, now), f"{root}/bronze-1", f"{root}/bronze-2")
+    dumps = [snapshot_rows(tables, run_date)[0] for run_date in (target_date, source_date)]
+    table = VersionedTable(f"{root}/bronze")
+    for dump in dumps[1:] if table.versions(spark) else dumps:
+        done = table.versions(spark)
+        current, new = (table.path(done[-1]), done[-1] + 1) if done else (None, 0)
+        create_or_upsert(stages.bronze(require_raw_schema(dump), now), current, table.path(new))
+    return table.read(spark)
 
 
 def _merge_into(spark: SparkSession, source: DataFrame, root: str, name: str) -> DataFrame:

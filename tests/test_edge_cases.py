@@ -1,5 +1,6 @@
 """Bounds, zones, keys, upserts and report rules on rows built by the test."""
 
+import math
 from datetime import date, datetime
 
 import pytest
@@ -23,6 +24,7 @@ from meteoframe.functions import (
     year_week,
 )
 from meteoframe.operators import AmbiguousMatch, first_per_group, upsert
+from meteoframe.plans import pipeline
 from meteoframe.session import use_utc
 
 NAN = float("nan")
@@ -194,3 +196,18 @@ def test_misspelled_cities_take_the_listed_name_and_country(spark):
     rows = with_listed_city(spark.createDataFrame(given, "city string, country string"), zones).collect()
     assert sorted(map(tuple, rows), key=str) == sorted(
         [("Perth", "AU"), ("PERTH", "NZ"), ("PERTH", "NZ"), ("Hobart", "AU"), ("Elsewhere", "x"), (None, "x")], key=str)
+
+
+def test_means_over_infinite_and_huge_values(spark):
+    groups = {"one": [1.0, math.inf], "both": [math.inf, -math.inf], "huge": [1e13, 3.0], "plain": [1.0, 2.005, math.nan], "none": [math.nan, None]}
+    rows = spark.createDataFrame([(g, x) for g, xs in groups.items() for x in xs], "g string, x double")
+    found = {r["g"]: r["m"] for r in rows.groupBy("g").agg(rounded_mean(F.col("x")).alias("m")).collect()}
+    assert math.isnan(found.pop("both"))
+    assert found == {"one": math.inf, "huge": 5e12 + 1.5, "plain": 1.5, "none": None}
+
+
+def test_second_load_merges_into_the_bronze_table(spark, small_dir, tmp_path):
+    first = pipeline.load_bronze_upsert(spark, small_dir, root=str(tmp_path / "t"))
+    keys = lambda df: sorted(r[0] for r in df.where("surrogate_key is not null").select("surrogate_key").collect())
+    before = keys(first)
+    assert keys(pipeline.load_bronze_upsert(spark, small_dir, root=str(tmp_path / "t"))) == before
