@@ -136,22 +136,18 @@ def interpolate_hourly(df: DataFrame, entity: str, ts: str, value: str, max_gap_
         "_next_value": F.lead("_value").over(ordered),
     })
     one_hour = F.expr("INTERVAL 1 HOUR")
-    first_gap = F.col("_hour") + one_hour
     last_gap = F.date_trunc("hour", F.col("_next_ts")) - one_hour
-    gap_hours = F.when(F.col("_next_ts").isNotNull() & (last_gap >= first_gap),
-                       F.sequence(first_gap, last_gap, one_hour)).otherwise(F.array().cast("array<timestamp>"))
-    observed = pairs.select(entity, F.col("_hour").alias("hour_start"), F.col("_value").alias(value),
-                            F.lit(False).alias("interpolated"))
-    gaps = pairs.select(entity, "_ts", "_value", "_next_ts", "_next_value",
-                        F.explode(gap_hours).alias("hour_start"))
+    hours = F.when(last_gap > F.col("_hour"), F.sequence(F.col("_hour"), last_gap, one_hour)).otherwise(F.array("_hour"))
+    series = pairs.withColumn("hour_start", F.explode(hours))
     t0 = F.unix_micros(F.col("_ts"))
     t1 = F.unix_micros(F.col("_next_ts"))
     at = F.unix_micros(F.col("hour_start"))
     linear = F.col("_value") + (F.col("_next_value") - F.col("_value")) * ((at - t0) / (t1 - t0))
     close = (t1 - t0) <= F.lit(int(max_gap_hours * 3600 * 1_000_000))
     filled = F.when(close, F.round(linear.cast("decimal(38,12)"), digits).cast("double"))
-    interpolated = gaps.select(entity, "hour_start", filled.alias(value), F.lit(True).alias("interpolated"))
-    return observed.unionByName(interpolated)
+    observed = F.col("hour_start").eqNullSafe(F.col("_hour"))
+    return series.select(entity, "hour_start", F.when(observed, F.col("_value")).otherwise(filled).alias(value),
+                         (~observed).alias("interpolated"))
 
 
 def value_runs(df: DataFrame, entity: str, ts: str, value: str, alias: str = "run_length") -> DataFrame:

@@ -52,13 +52,13 @@ class Layers:
 
     @cached_property
     def silver(self) -> DataFrame:
-        return stages.silver(self.bronze, self.now)
+        return stages.silver_from_deliveries(self.current, self.now)
 
     @cached_property
     def silver_measures(self) -> DataFrame:
         """Silver with only the measure columns (no descriptions or audit
         columns), for jobs that aggregate or score readings."""
-        return stages.silver(self.bronze, self.now, columns=stages.MEASURE_COLUMNS)
+        return stages.silver_from_deliveries(self.current, self.now, columns=stages.MEASURE_COLUMNS)
 
     @cached_property
     def gold(self) -> DataFrame:

@@ -185,7 +185,7 @@ def late_reading_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     on_time_rows = layers.current.where(
         F.col("timestamp").isNotNull()
         & (F.to_date("snapshot_date") <= F.date_add(F.to_date("timestamp"), 1)))
-    on_time = stages.gold_from_bronze(stages.bronze_history(on_time_rows, layers.now), layers.now)
+    on_time = stages.gold(stages.silver_from_deliveries(on_time_rows, layers.now, columns=stages.MEASURE_COLUMNS), layers.now)
     keys = ["city", "country", "reporting_day"]
     full = layers.gold.select(*keys, "total_readings", "avg_temperature")
     late = on_time.select(*keys, F.col("total_readings").alias("_on_readings"),

@@ -76,14 +76,15 @@ def bronze_history(current: DataFrame, now: datetime, keep: tuple = ()) -> DataF
     return latest.unionByName(bronze(current.where(~has_key), now, keep=keep))
 
 
-def flagged(bronze_rows: DataFrame, now: datetime, rules=DEFAULT_RULES) -> DataFrame:
+def flagged(bronze_rows: DataFrame, now: datetime, rules=DEFAULT_RULES, keep: tuple[str, ...] = ()) -> DataFrame:
     """Bronze rows with ``processed_at``, ``data_quality_flag`` and
-    ``data_quality_notes``; nothing is removed."""
+    ``data_quality_notes``; nothing is removed.  ``keep`` carries extra columns."""
     return bronze_rows.select(
         *BRONZE_COLUMNS,
         F.lit(now).alias("processed_at"),
         quality_flag(rules).alias("data_quality_flag"),
         quality_notes(rules).alias("data_quality_notes"),
+        *keep,
     )
 
 
@@ -104,6 +105,26 @@ def silver(bronze_rows: DataFrame, now: datetime, rules=DEFAULT_RULES, columns=N
     return first.select(*[c for c in SILVER_COLUMNS if columns is None or c in columns])
 
 
+def silver_from_deliveries(current: DataFrame, now: datetime, columns=None) -> DataFrame:
+    """Silver of the bronze history of ``current``, without building that history.
+
+    The earliest instant of a city and hour is the same in every version of
+    its readings, so the reading to keep is the earliest one and, among its
+    versions, the one of the latest run date.  One shuffle settles both, and
+    each task first reduces its own rows to one per city and hour.  Readings
+    without a key have no versions, so their run date does not count.  Keys
+    are made for the kept readings only.  ``current`` and ``columns`` are as
+    for :func:`bronze_history` and :func:`silver`.
+    """
+    wanted = [c for c in SILVER_COLUMNS if columns is None or c in columns]
+    has_key = F.col("city").isNotNull() & F.col("timestamp").isNotNull()
+    newest_first = -F.unix_date(F.when(has_key, F.to_date("snapshot_date")))
+    flags = flagged(bronze(current, now, keep=(newest_first.alias("_newest_first"),)), now, keep=("_newest_first",))
+    rows = flags.select(*[c for c in wanted if c != "surrogate_key"], "_newest_first", hour_bucket(F.col("timestamp")).alias("_hour"))
+    first = first_per_group(rows, ["city", "_hour"], [F.col(c) for c in ("timestamp", "_newest_first", *TIE_BREAK)])
+    return first.withColumn("surrogate_key", reading_key(F.col("city"), F.col("timestamp"))).select(*wanted)
+
+
 # Silver columns the daily statistics and the reading analytics use.
 MEASURE_COLUMNS = ("surrogate_key", "city", "country", "temperature", "feels_like", "humidity", "wind_speed",
                    "wind_direction", "pressure", "timestamp", "data_quality_flag")
@@ -115,12 +136,6 @@ def gold(silver_rows: DataFrame, now: datetime) -> DataFrame:
     return daily_stats(keep_valid(silver_rows), now)
 
 
-def gold_from_bronze(bronze_rows: DataFrame, now: datetime) -> DataFrame:
-    """Gold straight from bronze, carrying only the measure columns through
-    the hourly choice."""
-    return gold(silver(bronze_rows, now, columns=MEASURE_COLUMNS), now)
-
-
 def bi(gold_rows: DataFrame, as_of: date | str, now: datetime) -> DataFrame:
     """Gold rows with range, bands and freshness for BI use."""
     return bi_rows(gold_rows, as_of, now)

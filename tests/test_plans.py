@@ -3,7 +3,7 @@ the scans, one-row-per-group choices combine before the shuffle."""
 
 import pytest
 
-from meteoframe.plans import gold_jobs, pipeline, readings
+from meteoframe.plans import gold_jobs, pipeline, readings, silver_jobs
 from meteoframe.plans.derived import Layers
 from meteoframe.sources import load_tables, snapshot_rows
 from meteoframe.sources.raw import SnapshotMissing
@@ -60,3 +60,13 @@ def test_time_zone_is_pinned(spark, small_dir):
         assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_readings_are_shuffled_once_for_silver(spark, small_dir):
+    plan = _plan(Layers.open(spark, small_dir).silver)  # the delivery log has a small shuffle of its own
+    assert [line.count("(city") for line in plan.splitlines() if "Exchange hashpartitioning" in line and "snapshot_date" not in line] == [1]
+
+
+def test_hourly_series_reads_silver_once(spark, small_dir):
+    plan = _plan(silver_jobs.interpolate_hourly_gaps(spark, small_dir))
+    assert plan.count("Generate") == 1 and "Union" not in plan
