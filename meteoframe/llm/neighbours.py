@@ -2,14 +2,17 @@
 
 Centroids of a bounded sample cut the space into lists of like size.  A
 vector near a boundary is posted to several lists.  Centroids are searched
-through an in-memory graph of their neighbours, and a query first visits the
-lists whose centroids are not much further than its nearest one.
-
-The answers found there bound the angle within which better ones can lie.  By
-the triangle inequality this rules out lists that are too far away for their
-width; the query is compared with all others, however many there are, so the
-answers are those of a comparison with every vector.  Well separated vectors
-leave few lists; evenly spread ones leave nearly all.
+through an in-memory graph of their neighbours.  A query visits every list
+whose centroid is at most a ratio further away than its nearest one, however
+many these are.  The ratio follows from the wanted recall: a few queries are
+compared with every vector, and it is chosen so that it reaches the lists of
+that share of their true neighbours.  Well separated vectors need few lists,
+evenly spread ones many.
+
+With ``exact``, the answers found there bound the angle within which better
+ones can lie.  By the triangle inequality this rules out lists that are too
+far away for their width, and the query is compared with all others.  A query
+that found fewer than ``k`` answers is always searched on like this.
 
 Lists longer than a block are compared block by block, so a crowded region is
 shared by many tasks and nothing is left out.  Candidates are scored exactly,
@@ -37,8 +40,8 @@ class Settings(NamedTuple):
     sample_per_list: int = 32  # vectors that centroids are fitted on, for each list
     copies: int = 2  # lists that one vector is posted to at most
     boundary: float = 1.15  # distance, over the nearest, within which it is posted again
-    probes: int = 80  # lists that a query visits at most for its first answers
-    reach: float = 3.0  # distance, over the nearest, within which it visits these
+    recall: float = 0.97  # share of the true neighbours whose lists are to be visited
+    trials: int = 256  # queries compared with every vector to find how far that is
     block: int = 8192  # vectors of one list compared in one task
     regions: int = 64  # groups of lists that the rest of the search is shared out by, at least
     region_size: int = 65536  # vectors of one region compared in one task
@@ -75,6 +78,34 @@ class Graph(NamedTuple):
             best = found
 
 
+    def within(self, vectors: np.ndarray, ratio: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Rows, centroids and distances of all pairs at most ``ratio`` times as far apart as the row's nearest.
+
+        Spreads from the nearest centroids over fellows until no more lie
+        within that distance.  Pairs that no chain of such fellows leads to
+        are missed: about one in a hundred of evenly spread centroids.
+        """
+        found, distance = self.search(vectors, 8)
+        limit = distance[:, 0] * ratio + 1e-6
+        seen = np.zeros((len(vectors), len(self.centroids)), bool)
+        seen[np.arange(len(vectors))[:, None], found] = True
+        row, at = np.nonzero(distance <= limit[:, None])
+        kept = [(row, found[row, at], distance[row, at])]
+        step = max(1, (1 << 22) // vectors.shape[1])  # bounds the components held at once
+        while len(kept[-1][0]):
+            row, at, _ = kept[-1]
+            new = np.zeros_like(seen)
+            new[row[:, None], self.fellows[at]] = True
+            row, at = np.nonzero(new & ~seen)
+            seen |= new
+            parts = [slice(i, i + step) for i in range(0, len(row), step)]
+            apart = [1 - np.einsum("pd,pd->p", vectors[row[p]], self.centroids[at[p]]) for p in parts]
+            distance = np.maximum(np.concatenate([np.empty(0, np.float32), *apart]), 0)
+            near = distance <= limit[row]
+            kept.append((row[near], at[near], distance[near]))
+        return tuple(np.concatenate(part) for part in zip(*kept))
+
+
 def unit(vectors: np.ndarray) -> np.ndarray:
     """Vectors scaled to length 1."""
     vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
@@ -131,13 +162,13 @@ def fit_graph(rows: DataFrame, count: int, settings: Settings) -> Graph:
     return graph_of(balanced_centroids(unit(matrix(sample)), lists))
 
 
-def post(vectors: DataFrame, graph: Graph, most: int, ratio: float, spread: bool) -> DataFrame:
-    """One row per list that each vector (id, vector) goes to.
+def post(vectors: DataFrame, graph: Graph, most: int, ratio: float) -> DataFrame:
+    """One row per list that each vector (id, vector) is kept in.
 
     These are up to ``most`` lists within ``ratio`` times the distance of the
-    nearest.  With ``spread``, a list is passed over if its centroid is
-    nearer to that of a list already taken than to the vector.  ``home``
-    marks the nearest list, ``distance`` is that to the list's centroid.
+    nearest.  A list is passed over if its centroid is nearer to that of a
+    list already taken than to the vector.  ``home`` marks the nearest list,
+    ``distance`` is that to the list's centroid.
     """
     kept = vectors.columns
 
@@ -145,12 +176,11 @@ def post(vectors: DataFrame, graph: Graph, most: int, ratio: float, spread: bool
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 part = batch.slice(start, 512)
-                found, distance = graph.search(unit(matrix(part.column("vector"))), 2 * most if spread else most)
+                found, distance = graph.search(unit(matrix(part.column("vector"))), 2 * most)
                 taken = distance <= distance[:, :1] * ratio + 1e-6
-                if spread:
-                    for j in range(1, found.shape[1]):
-                        between = 1 - np.einsum("nd,nkd->nk", graph.centroids[found[:, j]], graph.centroids[found[:, :j]])
-                        taken[:, j] &= ~((between < distance[:, j : j + 1]) & taken[:, :j]).any(1) & (taken[:, :j].sum(1) < most)
+                for j in range(1, found.shape[1]):
+                    between = 1 - np.einsum("nd,nkd->nk", graph.centroids[found[:, j]], graph.centroids[found[:, :j]])
+                    taken[:, j] &= ~((between < distance[:, j : j + 1]) & taken[:, :j]).any(1) & (taken[:, :j].sum(1) < most)
                 row, at = np.nonzero(taken)
                 columns = [part.column(c).take(pa.array(row)) for c in kept]
                 made = [pa.array(found[row, at].astype(np.int32)), pa.array(at == 0), pa.array(distance[row, at].astype(np.float64))]
@@ -160,6 +190,48 @@ def post(vectors: DataFrame, graph: Graph, most: int, ratio: float, spread: bool
     return vectors.mapInArrow(run, StructType([*made, *vectors.schema.fields]))
 
 
+def visit(queries: DataFrame, graph: Graph, ratio: float) -> DataFrame:
+    """One row (list, id, vector) per list within ``ratio`` times the distance of each query's nearest."""
+    step = max(1, (1 << 18) // len(graph.centroids))
+
+    def run(batches):
+        for batch in batches:
+            for start in range(0, batch.num_rows, step):
+                part = batch.slice(start, step)
+                row, found, _ = graph.within(unit(matrix(part.column("vector"))), ratio)
+                columns = [part.column(c).take(pa.array(row)) for c in ("id", "vector")]
+                yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), *columns], ["list", "id", "vector"])
+
+    return queries.mapInArrow(run, StructType([StructField("list", IntegerType()), queries.schema["id"], queries.schema["vector"]]))
+
+
+def fit_ratio(posted: DataFrame, queries: DataFrame, graph: Graph, k: int, settings: Settings) -> float:
+    """The distance ratio that reaches the lists of ``settings.recall`` of the true neighbours of some queries.
+
+    A bounded number of queries, chosen by a hash of their ids, is compared
+    with every vector.
+    """
+    trials = queries.orderBy(F.xxhash64(F.lit(31), "id"), "id").limit(settings.trials).toArrow()
+    if not trials.num_rows:
+        return 1.0
+
+    def run(batches):
+        for batch in batches:
+            yield from compare(trials, pa.Table.from_batches([batch]), k).to_batches()
+
+    scored = posted.where("home").select("id", "vector").mapInArrow(run, "query_id long, vec_id long, score double")
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    true = scored.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= k)
+    where = true.join(posted.select(F.col("id").alias("vec_id"), "list"), "vec_id").select("query_id", "vec_id", "list").toPandas()
+    if where.empty:
+        return 1.0
+    distance = np.maximum(1 - unit(matrix(trials["vector"].combine_chunks())) @ graph.centroids.T, 0)
+    row = where["query_id"].map({q: i for i, q in enumerate(trials["id"].to_pylist())}).to_numpy()
+    where["needed"] = distance[row, where["list"]] / np.maximum(distance.min(1)[row], 1e-6)
+    needed = where.groupby(["query_id", "vec_id"])["needed"].min()
+    return float(np.quantile(needed, settings.recall, method="higher")) + 1e-4
+
+
 def angle(cosine: np.ndarray) -> np.ndarray:
     """The angles of cosines that rounding may have moved out of range."""
     return np.arccos(np.clip(cosine, -1, 1))
@@ -228,10 +300,27 @@ def best(posted: DataFrame, visits: DataFrame, k: int, block: int) -> DataFrame:
     return once.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
+def search_on(queries: DataFrame, posted: DataFrame, graph: Graph, count: int, k: int, settings: Settings) -> DataFrame:
+    """(query_id, rank, vec_id, score) of the best ``k`` of all vectors for queries (id, vector, least).
+
+    ``least`` is the score that an answer must reach.  ``count`` is the
+    number of vectors.
+    """
+    home = posted.where("home")
+    width = np.full(len(graph.centroids), -np.inf)  # lists that are nobody's home stay closed
+    for r in home.groupBy("list").agg(F.max("distance").alias("distance")).collect():
+        width[r["list"]] = angle(1 - r["distance"])
+    regions = min(len(width), max(settings.regions, count // settings.region_size))
+    region = np.argmax(graph.centroids @ balanced_centroids(graph.centroids, regions).T, 1)
+    region_of = F.element_at(F.lit(region.tolist()), F.col("list") + 1).cast("int")
+    return best(home.withColumn("list", region_of), visit_open(queries, graph.centroids, width, region), k, settings.region_size)
+
+
 def nearest(
-    vectors: DataFrame, is_query: Column, k: int = 5, vec_id: str = "vec_id", vector: str = "embedding", settings: Settings = Settings()
+    vectors: DataFrame, is_query: Column, k: int = 5, vec_id: str = "vec_id", vector: str = "embedding",
+    settings: Settings = Settings(), exact: bool = False,
 ) -> DataFrame:
-    """(query_id, rank, vec_id, score) of the ``k`` nearest vectors of each query.
+    """(query_id, rank, vec_id, score) of the ``k`` nearest vectors found for each query; with ``exact``, of all.
 
     Ties go to the smaller id.  Vectors that are null or zero, hold null or
     non-finite components, or differ in length from most others take no part.
@@ -243,21 +332,18 @@ def nearest(
     sizes = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").limit(1).collect()
     if not sizes:
         return rows.select(F.col("id").alias("query_id"), F.lit(1).alias("rank"), F.col("id").alias("vec_id"), F.lit(0.0).alias("score"))
-    rows = rows.where(F.size("vector") == sizes[0]["n"])
-    graph = fit_graph(rows, sizes[0]["count"], settings)
+    rows, count = rows.where(F.size("vector") == sizes[0]["n"]), sizes[0]["count"]
+    graph = fit_graph(rows, count, settings)
     alike = Window.partitionBy("vector").orderBy("id")
     different = rows.withColumn("_n", F.row_number().over(alike)).where(F.col("_n") <= k + 1).select("id", "vector")
-    posted = stored(post(different, graph, settings.copies, settings.boundary, True), "posted")
-    visits = stored(post(rows.where("asked").select("id", "vector"), graph, settings.probes, settings.reach, False), "visits")
-    first = best(posted, visits, k, settings.block).where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("least"))
-    asked = rows.where("asked").select("id", "vector").join(first, "id", "left").withColumn("least", F.coalesce("least", F.lit(-1.0)))
-
-    home = posted.where("home")
-    width = np.full(len(graph.centroids), -np.inf)  # lists that are nobody's home stay closed
-    for r in home.groupBy("list").agg(F.max("distance").alias("distance")).collect():
-        width[r["list"]] = angle(1 - r["distance"])
-    regions = min(len(width), max(settings.regions, sizes[0]["count"] // settings.region_size))
-    region = np.argmax(graph.centroids @ balanced_centroids(graph.centroids, regions).T, 1)
-    region_of = F.element_at(F.lit(region.tolist()), F.col("list") + 1).cast("int")
-    open_visits = visit_open(stored(asked, "asked"), graph.centroids, width, region)
-    return best(home.withColumn("list", region_of), open_visits, k, settings.region_size)
+    posted = stored(post(different, graph, settings.copies, settings.boundary), "posted")
+    queries = rows.where("asked").select("id", "vector")
+    visits = stored(visit(queries, graph, fit_ratio(posted, queries, graph, k, settings)), "visits")
+    found = stored(best(posted, visits, k, settings.block), "nearest")
+    last = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("least"))
+    unsure = queries.join(last, "id", "left").where(F.lit(exact) | F.col("least").isNull())
+    unsure = stored(unsure.withColumn("least", F.coalesce("least", F.lit(-1.0))), "unsure")
+    if unsure.isEmpty():
+        return found
+    sure = found.join(unsure.select(F.col("id").alias("query_id")), "query_id", "left_anti")
+    return sure.unionByName(search_on(unsure, posted, graph, count, k, settings))
