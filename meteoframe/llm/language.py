@@ -207,11 +207,17 @@ def passages(docs: DataFrame, text: str, each: int) -> DataFrame:
 def fit(docs: DataFrame, most: int = 400, each: int = 4, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> Model | None:
     """Learn from up to ``each`` passages of up to ``most`` documents of every language; none are held out.
 
+    The documents are the first in a seeded order.  Of a frequent language
+    only the early part of that order, about twice ``most``, is sorted.
     None if no document with text has a language.
     """
     labelled = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull() & ~held_out(doc_id)).select(doc_id, lang)
-    turn = F.row_number().over(Window.partitionBy(lang).orderBy(*seeded(doc_id)))
-    chosen = labelled.withColumn("_turn", turn).where(F.col("_turn") <= most).select(doc_id, F.col(lang).alias("_lang")).distinct()
+    sizes = labelled.groupBy(lang).agg(F.count(F.lit(1)).alias("_rows"))  # a row for each language that the model has weights for
+    order = seeded(doc_id)
+    place = order[0].cast("double") / 2.0**64 + 0.5  # 0 to 1, evenly spread
+    early = labelled.join(F.broadcast(sizes), lang).where(place * F.col("_rows") <= 2 * most + 100)
+    turn = F.row_number().over(Window.partitionBy(lang).orderBy(*order))
+    chosen = early.withColumn("_turn", turn).where(F.col("_turn") <= most).select(doc_id, F.col(lang).alias("_lang")).distinct()
     rows = docs.select(doc_id, text).join(F.broadcast(chosen), doc_id)
     table = passages(rows, text, each).select(doc_id, "_lang", F.explode("_passages").alias("passage")).toArrow()
     if not table.num_rows:

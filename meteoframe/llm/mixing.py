@@ -17,7 +17,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from meteoframe.llm.ranking import number_in_groups
 
@@ -130,29 +129,27 @@ def mix(
     count as length 0.  ``docs`` is read several times, so ``size`` should
     be stored or cheap.  Reruns over the same rows give the same copies.
     """
-    spark = docs.sparkSession
     keyed = docs.withColumn("_source", F.coalesce(F.concat(F.lit("="), F.col(source)), F.lit("")))
     lengths = keyed.groupBy("_source", size).agg(F.count(F.lit(1)).alias("n"))
-    sums = {r[0]: r[1] for r in lengths.groupBy("_source").agg(F.sum(F.col(size) * F.col("n"))).collect()}
+    totals = lengths.groupBy("_source").agg(F.sum(F.col(size) * F.col("n")), F.max("n")).collect()
+    sums = {source: words for source, words, _ in totals}
     names = sorted(sums, key=lambda x: (x == "", x))
     targets = share_targets([sums[x] for x in names], [w for w, _ in zip(cycle(weights), names)], total * sum(sums.values()), most)
-    rows = [(x, int(sums[x]), float(t)) for x, t in zip(names, targets)]
-    kinds = [StructField("_source", StringType()), StructField("source_size", LongType()), StructField("target", DoubleType())]
-    wanted = spark.createDataFrame(rows, StructType(kinds))
-    of_source = {x: (s, t) for x, s, t in rows}
+    of_source = {x: (int(sums[x]), float(t)) for x, t in zip(names, targets)}
 
     def quotas(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         words, target = of_source[key[0]]
         passes = int(target // words) if words else 0
         group = group.sort_values(size)
         extra = fit_budget(group[size].to_numpy(), group["n"].to_numpy(), round(target) - passes * words, seed)
-        return pd.DataFrame({"_source": key[0], size: group[size], "_passes": passes, "_extra": extra})
+        return pd.DataFrame(
+            {"_source": key[0], size: group[size], "_passes": passes, "_extra": extra, "source_size": words, "target": target}
+        )
 
-    quota = lengths.groupBy("_source").applyInPandas(quotas, f"_source string, `{size}` long, _passes long, _extra long")
+    kinds = f"_source string, `{size}` long, _passes long, _extra long, source_size long, target double"
+    quota = lengths.groupBy("_source").applyInPandas(quotas, kinds)
     order = [F.xxhash64(F.lit(seed), F.col(doc_id)), F.col(doc_id)]
-    numbered = number_in_groups(keyed.drop("source_size", "target", "copies"), ["_source", size], order, "_turn", quota)
-    return (
-        numbered.withColumn("copies", F.col("_passes") + (F.col("_turn") < F.col("_extra")).cast("long"))
-        .join(F.broadcast(wanted), "_source")
-        .drop("_source", "_turn", "_passes", "_extra")
-    )
+    largest = max((n for _, _, n in totals), default=0)
+    numbered = number_in_groups(keyed.drop("source_size", "target", "copies"), ["_source", size], order, "_turn", largest, quota)
+    copies = F.col("_passes") + (F.col("_turn") < F.col("_extra")).cast("long")
+    return numbered.withColumn("copies", copies).drop("_source", "_turn", "_passes", "_extra")

@@ -13,6 +13,7 @@ by its number among those of its length.
 
 from __future__ import annotations
 
+import logging
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
@@ -26,6 +27,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from meteoframe.llm.ranking import number_in_groups
 
+log = logging.getLogger("meteoframe")
+
 
 class Kind(NamedTuple):
     """Sequences that hold pieces of the same lengths, longest first."""
@@ -153,21 +156,27 @@ def places(plan: list[Kind]) -> Places:
     return Places(*np.array(sorted(rows), np.int64).reshape(-1, 5).T)
 
 
-def pack(pieces: DataFrame, capacity: int, order: list[Column]) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, order: list[Column], steps: int = 400, nodes: int = 6_000) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` of 1 to ``capacity``.
 
     The pieces of a sequence lie end to end from offset 0 and never exceed
     ``capacity``.  ``order`` numbers the pieces of a length; rows equal in it
     may trade places.  ``pieces`` is read three times, so store it first if
-    it is costly.  An empty table gives an empty result.
+    it is costly.  An empty table gives an empty result.  ``steps`` and
+    ``nodes`` bound the search (see ``plan_sequences``); a packing that may
+    not be the best is logged, so that a caller can search on with more.
     """
     counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
     if any(n is None or not 0 < n <= capacity for n in counts):
         raise ValueError(f"pieces must have a length of 1 to {capacity}")
-    to = places(plan_sequences(counts, capacity))
+    plan = plan_sequences(counts, capacity, steps=steps, nodes=nodes)
+    used, least = sum(kind.repeats for kind in plan), -(-sum(n * c for n, c in counts.items()) // capacity)
+    if used > least:
+        log.warning("packed into %d sequences; the ids alone would need %d", used, least)
+    to = places(plan)
     span = 1 + sum(counts.values())
     keys = to.length * span + to.first
-    numbered = number_in_groups(pieces, ["length"], order, "_number")
+    numbered = number_in_groups(pieces, ["length"], order, "_number", max(counts.values(), default=0))
     kept = [f for f in numbered.schema.fields if f.name not in ("_number", "sequence_id", "offset")]
     new = StructType([StructField("sequence_id", LongType()), StructField("offset", LongType())])
 

@@ -15,9 +15,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 from meteoframe.llm.batches import add_columns
+from meteoframe.llm.storage import stored
 from meteoframe.llm.words import split_words
 
 #: Hash buckets, as a power of two.
@@ -88,11 +90,19 @@ def train(
     return Model(used, weights[used], float(bias))
 
 
-def fit(sample: DataFrame, text: str = "text") -> Model:
+def longest_within(sizes: np.ndarray, most: int) -> int:
+    """The largest size up to which all ``sizes`` together stay within ``most``."""
+    ordered = np.sort(sizes)
+    over = np.searchsorted(np.cumsum(ordered), most, "right")
+    return int(ordered[over]) - 1 if over < len(ordered) else int(ordered.max(initial=0))
+
+
+def fit(sample: DataFrame, text: str = "text", most: int = 40_000_000) -> Model:
     """Learn from a bounded sample of documents with a 0/1 ``label``.
 
     Features are made where the texts are; only bucket numbers reach the
-    driver.  Without any example nothing counts as toxic: every text scores next to 0.
+    driver, ``most`` in all: if the sample has more, its longest documents
+    are not learned from.  Without any example nothing counts as toxic: every text scores next to 0.
     """
 
     def compute(texts: pa.Array) -> list:
@@ -101,8 +111,10 @@ def fit(sample: DataFrame, text: str = "text") -> Model:
         return [pa.ListArray.from_arrays(bounds.astype(np.int32), buckets.astype(np.int32))]
 
     kind = StructType([StructField("_buckets", ArrayType(IntegerType()))])
-    rows = add_columns(sample.select("doc_id", text, "label"), text, kind, compute).drop(text)
-    table = rows.toArrow().sort_by("doc_id")
+    rows = stored(add_columns(sample.select("doc_id", text, "label"), text, kind, compute).drop(text), "toxicity-features")
+    size = F.size("_buckets")
+    sizes = rows.select(size.alias("n")).toArrow()["n"].to_numpy()
+    table = rows.where(size <= longest_within(sizes, most)).toArrow().sort_by("doc_id")
     examples = [x.values.to_numpy() for x in table["_buckets"]]
     if not examples:
         return Model(np.zeros(0, np.int64), np.zeros(0), -35.0)
