@@ -58,9 +58,14 @@ def detect_missing_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _is_current(files: DataFrame) -> DataFrame:
-    current = current_files(files).select("file_id", F.lit(True).alias("_current"))
-    return files.join(current, "file_id", "left").withColumn(
-        "is_current", F.coalesce(F.col("_current"), F.lit(False))).drop("_current")
+    """Add ``is_current`` and the number of ``deliveries`` of the file's run date.
+
+    A window rather than a join: Spark still knows that the result is as small
+    as the log, and so broadcasts it to the readings."""
+    same_date = Window.partitionBy("snapshot_date")
+    latest = F.max(F.struct("landed_at", "file_id")).over(same_date)["file_id"]
+    return files.select("*", F.coalesce(F.col("file_id") == latest, F.lit(False)).alias("is_current"),
+                        F.count(F.lit(1)).over(same_date).alias("deliveries"))
 
 
 def rows_per_source_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,14 +80,12 @@ def rows_per_source_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_redelivered_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current delivery of every run date and what superseded deliveries held.
 
-    ``identical`` compares the multiset of raw rows of each superseded file
-    with the current file's: every distinct row of the superseded file must
-    occur in the current file the same number of times, and both must hold
-    the same number of distinct rows.  Only dates delivered more than once
-    are compared, so only those rows are shuffled.
+    Deliveries are ``identical`` when each holds every distinct raw row the
+    same number of times.  The log alone tells which dates were delivered more
+    than once, so only their rows are shuffled.
     """
     tables = _tables(spark, data_dir)
-    files = _is_current(tables.files).select("file_id", "snapshot_date", "is_current")
+    files = _is_current(tables.files).select("file_id", "snapshot_date", "is_current", "deliveries")
     per_file = tables.records.groupBy("file_id").agg(F.count(F.lit(1)).alias("_rows"))
     sized = files.join(per_file, "file_id", "left").withColumn("_rows", F.coalesce("_rows", F.lit(0)))
     per_date = sized.groupBy("snapshot_date").agg(
@@ -92,34 +95,13 @@ def resolve_redelivered_snapshots(spark: SparkSession, data_dir: str) -> DataFra
         F.sum(F.when(~F.col("is_current"), F.col("_rows")).otherwise(0)).alias("superseded_rows"),
     )
 
-    redelivered = per_date.where(F.col("deliveries") > 1).select("snapshot_date")
-    files_again = files.join(redelivered, "snapshot_date", "left_semi")
-    rows = tables.records.select("file_id", *RAW_COLUMNS).join(files_again, "file_id")
-    multiset = rows.groupBy("snapshot_date", "file_id", "is_current", *RAW_COLUMNS).agg(
+    redelivered = files.where(F.col("deliveries") > 1).drop("is_current")
+    rows = tables.records.select("file_id", *RAW_COLUMNS).join(redelivered, "file_id")
+    per_delivery = rows.groupBy("snapshot_date", "deliveries", "file_id", *RAW_COLUMNS).agg(
         F.count(F.lit(1)).alias("_n"))
-    current_set = multiset.where(F.col("is_current")).drop("file_id", "is_current")
-    superseded_set = multiset.where(~F.col("is_current")).drop("is_current")
-    same = [superseded_set[c].eqNullSafe(current_set[c]) for c in ["snapshot_date", "_n"] + RAW_COLUMNS]
-    cond = same[0]
-    for c in same[1:]:
-        cond = cond & c
-    matched = superseded_set.join(current_set, cond, "left_semi").groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("_matched"))
-    distinct_rows = multiset.groupBy("file_id").agg(F.count(F.lit(1)).alias("_distinct"))
-    current_distinct = files_again.where(F.col("is_current")).join(distinct_rows, "file_id", "left").select(
-        "snapshot_date", F.coalesce("_distinct", F.lit(0)).alias("_current_distinct"))
-    verdict = (
-        files_again.where(~F.col("is_current"))
-        .join(distinct_rows, "file_id", "left")
-        .join(matched, "file_id", "left")
-        .join(current_distinct, "snapshot_date", "left")
-        .select(
-            "snapshot_date",
-            ((F.coalesce("_distinct", F.lit(0)) == F.coalesce("_current_distinct", F.lit(0)))
-             & (F.coalesce("_matched", F.lit(0)) == F.coalesce("_distinct", F.lit(0)))).alias("_same"),
-        )
-        .groupBy("snapshot_date").agg(F.bool_and("_same").alias("_identical"))
-    )
+    everywhere = (F.count(F.lit(1)) == F.col("deliveries")) & (F.min("_n") == F.max("_n"))
+    verdict = per_delivery.groupBy("snapshot_date", "deliveries", *RAW_COLUMNS).agg(everywhere.alias("_same")).groupBy(
+        "snapshot_date").agg(F.bool_and("_same").alias("_identical"))
     return per_date.join(verdict, "snapshot_date", "left").select(
         "snapshot_date", "current_file_id", F.col("deliveries").cast("long"), F.col("current_rows").cast("long"),
         F.col("superseded_rows").cast("long"), F.coalesce("_identical", F.lit(True)).alias("identical"))

@@ -24,7 +24,8 @@ from meteoframe.functions import (
     year_week,
 )
 from meteoframe.operators import AmbiguousMatch, first_per_group, upsert
-from meteoframe.plans import pipeline
+from meteoframe.plans import deliveries, pipeline
+from meteoframe.schema import RAW_FIELDS
 from meteoframe.session import use_utc
 
 NAN = float("nan")
@@ -211,3 +212,37 @@ def test_second_load_merges_into_the_bronze_table(spark, small_dir, tmp_path):
     keys = lambda df: sorted(r[0] for r in df.where("surrogate_key is not null").select("surrogate_key").collect())
     before = keys(first)
     assert keys(pipeline.load_bronze_upsert(spark, small_dir, root=str(tmp_path / "t"))) == before
+
+
+@pytest.fixture
+def delivered_again(spark, tmp_path):
+    """Made-up dumps: one date sent once, one sent three times alike, two sent again with other copies or rows."""
+    sent = {"2024-03-01": [[1, 2]], "2024-03-02": [[1, 1, 2], [2, 1, 1], [1, 2, 1]], "2024-03-03": [[1, 1, 2], [1, 2, 2]],
+            "2024-03-04": [[1, 2], []], "2024-03-05": [[1, None], [1, None]], "2024-03-06": [[], []]}
+    files = [(date, hour, rows) for date, dumps in sent.items() for hour, rows in enumerate(dumps)]
+    records = [(None,) * 3 + (value,) + (None,) * (len(RAW_FIELDS) - 4) + (date, number)
+               for number, (date, _, rows) in enumerate(files) for value in [v and float(v) for v in rows]]
+    schema = ", ".join(f"`{name}` {kind.simpleString()}" for name, kind in RAW_FIELDS) + ", snapshot_date string, file_id long"
+    spark.createDataFrame(records, schema).write.parquet(str(tmp_path / "weather_records.parquet"))
+    log = [(number, date, f"dumps/{date}", datetime(2024, 3, 9, hour), len(rows))
+           for number, (date, hour, rows) in enumerate(files)]
+    spark.createDataFrame(log, "file_id long, snapshot_date string, file_path string, landed_at timestamp, row_count long"
+                          ).coalesce(1).write.parquet(str(tmp_path / "snapshot_files.parquet"))
+    spark.createDataFrame([("Perth",)], "city string").write.parquet(str(tmp_path / "city_zones.parquet"))
+    return str(tmp_path)
+
+
+def test_deliveries_are_identical_when_all_hold_the_same_rows_as_often(spark, delivered_again):
+    rows = deliveries.resolve_redelivered_snapshots(spark, delivered_again).orderBy("snapshot_date").collect()
+    assert [tuple(r)[1:] for r in rows] == [
+        (0, 1, 2, 0, True), (3, 3, 3, 6, True), (5, 2, 3, 3, False), (7, 2, 0, 2, False), (9, 2, 2, 2, True), (11, 2, 0, 0, True)]
+
+
+def test_only_dates_delivered_again_are_shuffled(spark, delivered_again):
+    """The log is broadcast to the readings, however large these are."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    try:
+        plan = deliveries.resolve_redelivered_snapshots(spark, delivered_again)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin [file_id" in plan and "SortMergeJoin [file_id" not in plan
